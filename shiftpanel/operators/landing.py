@@ -154,3 +154,69 @@ def landing_ledger(enrolment: DataFrame) -> DataFrame:
         "filas",
         F.col("actual"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered as views.
+# It states what the landing returns, independently of the plan above, and
+# the tests compare both.
+
+FILE_YEAR_SQL = (
+    "CASE WHEN regexp_matches(substr(file_name, 1, 4), '^[0-9]{4}$') "
+    "THEN CAST(substr(file_name, 1, 4) AS INTEGER) END"
+)
+
+TRIM_SQL = r"'^[\x{09}-\x{0D}\x{85}\p{Z}]+|[\x{09}-\x{0D}\x{85}\p{Z}]+$'"
+
+CURRENT_ENROLMENT_CTES = f"""
+deliveries AS (
+  SELECT file_name, delivered_at, {FILE_YEAR_SQL} AS anio,
+         count(*) AS filas,
+         bool_or(sedealum_cantidad IS NOT NULL) AS layout_a,
+         bool_or(jorntra_cantidad_hombre IS NOT NULL OR jorntra_cantidad_mujer IS NOT NULL) AS layout_b
+  FROM enrolment
+  GROUP BY file_name, delivered_at),
+ledger AS (
+  SELECT d.*,
+         d.anio IS NOT NULL AND d.delivered_at = max(d.delivered_at) OVER (PARTITION BY d.anio) AS actual
+  FROM deliveries d),
+typed_rows AS (
+  SELECT l.anio, e.file_name, e.delivered_at, e.periodo_anio,
+         coalesce(e.sede_codigo, CAST(TRY_CAST(e.sede_codigo_num AS DECIMAL(38,0)) AS VARCHAR)) AS sede_codigo,
+         e.jornada_codigo, e.grado_codigo,
+         CASE WHEN l.layout_a THEN e.sedealum_cantidad
+              ELSE e.jorntra_cantidad_hombre + e.jorntra_cantidad_mujer END AS matricula,
+         e.observacion, l.actual
+  FROM enrolment e
+  JOIN ledger l ON e.file_name = l.file_name AND e.delivered_at = l.delivered_at),
+current_rows AS (
+  SELECT anio, file_name, periodo_anio, sede_codigo, substr(sede_codigo, 2, 5) AS cod_embebido,
+         jornada_codigo, grado_codigo, matricula, observacion
+  FROM typed_rows WHERE actual)"""
+
+DIRECTORY_CTES = f"""
+directory_rows AS (
+  SELECT {FILE_YEAR_SQL} AS anio, file_name, periodo_anio,
+         nullif(regexp_replace(sede_codigo, {TRIM_SQL}, '', 'g'), '') AS sede_codigo,
+         nullif(regexp_replace(codigointernomuni, {TRIM_SQL}, '', 'g'), '') AS muni
+  FROM site_directory),
+clean_directory AS (
+  SELECT anio, file_name, periodo_anio, sede_codigo,
+         CASE WHEN length(muni) < 5 THEN lpad(muni, 5, '0') ELSE muni END AS cod_caratula
+  FROM directory_rows),
+directory AS (
+  SELECT c.anio, c.sede_codigo, c.cod_caratula, coalesce(x.cod_vigente, c.cod_caratula) AS cod_mpio
+  FROM clean_directory c
+  LEFT JOIN code_crosswalk x ON x.cod_original = c.cod_caratula
+  WHERE c.sede_codigo IS NOT NULL AND c.anio IN (SELECT anio FROM ledger WHERE actual))"""
+
+LAND_ENROLMENT_SQL = f"""
+WITH {CURRENT_ENROLMENT_CTES}
+SELECT * FROM current_rows"""
+
+LAND_SITE_DIRECTORY_SQL = f"""
+WITH {CURRENT_ENROLMENT_CTES}, {DIRECTORY_CTES}
+SELECT anio, sede_codigo, cod_caratula, cod_mpio FROM directory"""
+
+LANDING_LEDGER_SQL = f"""
+WITH {CURRENT_ENROLMENT_CTES}
+SELECT file_name, delivered_at AS entregado, anio, filas, actual FROM ledger"""

@@ -244,3 +244,112 @@ def list_codes_not_in_panel(codes: DataFrame, panel: DataFrame) -> DataFrame:
     """Official codes that never appear in the panel."""
     present = panel.select("cod_mpio").distinct()
     return codes.join(present, "cod_mpio", "left_anti").select("cod_mpio", "nom_mpio", "dpto", "tipo_municipio")
+
+
+# Reference SQL (DuckDB dialect): every enrolment row meets the directory row
+# of its year and site, stated at row level without the site-year
+# pre-aggregation of the plan above.
+
+LINKED_CTES = f"""{landing.CURRENT_ENROLMENT_CTES}, {landing.DIRECTORY_CTES},
+linked_rows AS (
+  SELECT r.*, d.cod_caratula, d.cod_mpio,
+         d.sede_codigo IS NOT NULL AS en_caratula,
+         d.sede_codigo IS NOT NULL AND d.cod_mpio IS NOT NULL AS emparejada
+  FROM current_rows r
+  LEFT JOIN directory d ON r.anio = d.anio AND r.sede_codigo = d.sede_codigo)"""
+
+PANEL_CTES = f"""{LINKED_CTES},
+panel_counts AS (
+  SELECT cod_mpio, anio,
+         coalesce(sum(matricula), 0) AS matricula_total,
+         coalesce(sum(CASE WHEN jornada_codigo = 6 THEN matricula END), 0) AS matricula_unica
+  FROM linked_rows WHERE emparejada
+  GROUP BY cod_mpio, anio),
+panel_coverage AS (
+  SELECT *, CASE WHEN matricula_total <> 0 THEN CAST(round(CAST(
+           100.0 * matricula_unica / matricula_total AS DECIMAL(28,10)), 2) AS DOUBLE) END AS cobertura_ju
+  FROM panel_counts),
+panel AS (
+  SELECT cod_mpio, anio, matricula_total, matricula_unica, cobertura_ju,
+         CAST(min(CASE WHEN cobertura_ju >= 5 THEN anio END) OVER (PARTITION BY cod_mpio) AS INTEGER) AS anio_adopcion,
+         CAST(coalesce(min(CASE WHEN cobertura_ju >= 5 THEN anio END) OVER (PARTITION BY cod_mpio), 0) AS INTEGER) AS gname
+  FROM panel_coverage)"""
+
+TREATMENT_PANEL_SQL = f"""
+WITH {PANEL_CTES}
+SELECT * FROM panel"""
+
+JOIN_AUDIT_SQL = f"""
+WITH {LINKED_CTES},
+flags AS (
+  SELECT *, emparejada AND cod_caratula <> cod_embebido AS reasignada,
+         emparejada AND substr(cod_caratula, 1, 2) <> substr(cod_embebido, 1, 2) AS cambia_dpto
+  FROM linked_rows),
+totals AS (
+  SELECT anio, count(DISTINCT sede_codigo) AS sedes, coalesce(sum(matricula), 0) AS year_total
+  FROM current_rows GROUP BY anio)
+SELECT f.anio, t.sedes,
+       count(DISTINCT CASE WHEN NOT f.emparejada THEN f.sede_codigo END) AS sin_mpio,
+       count(DISTINCT CASE WHEN f.reasignada THEN f.sede_codigo END) AS reasignadas,
+       count(DISTINCT CASE WHEN f.cambia_dpto THEN f.sede_codigo END) AS cambian_dpto,
+       t.year_total AS matricula,
+       coalesce(sum(CASE WHEN NOT f.emparejada THEN f.matricula END), 0) AS matr_sin_mpio,
+       coalesce(sum(CASE WHEN f.reasignada THEN f.matricula END), 0) AS matr_reasignada,
+       coalesce(sum(CASE WHEN f.cambia_dpto THEN f.matricula END), 0) AS matr_cambia_dpto
+FROM flags f JOIN totals t ON f.anio = t.anio
+GROUP BY f.anio, t.sedes, t.year_total"""
+
+UNMATCHED_SITES_SQL = f"""
+WITH {LINKED_CTES}
+SELECT anio, sede_codigo, coalesce(sum(matricula), 0) AS matricula,
+       CASE WHEN bool_or(en_caratula) THEN '{NO_MUNICIPALITY}' ELSE '{ABSENT}' END AS motivo
+FROM linked_rows WHERE NOT emparejada
+GROUP BY anio, sede_codigo"""
+
+RECODE_REPORT_SQL = f"""
+WITH {LINKED_CTES}
+SELECT anio, cod_caratula AS cod_original, cod_mpio AS cod_vigente,
+       count(DISTINCT sede_codigo) AS sedes, coalesce(sum(matricula), 0) AS matricula
+FROM linked_rows WHERE emparejada AND cod_mpio <> cod_caratula
+GROUP BY anio, cod_caratula, cod_mpio"""
+
+REASSIGNED_SITES_SQL = f"""
+WITH {LINKED_CTES}
+SELECT anio, sede_codigo, cod_embebido, cod_caratula, cod_mpio,
+       substr(cod_caratula, 1, 2) <> substr(cod_embebido, 1, 2) AS cambia_dpto,
+       coalesce(sum(matricula), 0) AS matricula
+FROM linked_rows WHERE emparejada AND cod_caratula <> cod_embebido
+GROUP BY ALL"""
+
+MASS_BALANCE_CHECK_SQL = f"""
+WITH {PANEL_CTES},
+totals AS (SELECT anio, coalesce(sum(matricula), 0) AS matricula FROM current_rows GROUP BY anio),
+in_panel AS (SELECT anio, sum(matricula_total) AS matricula_panel FROM panel GROUP BY anio),
+unmatched AS (SELECT anio, coalesce(sum(matricula), 0) AS matricula_sin_mpio
+              FROM linked_rows WHERE NOT emparejada GROUP BY anio)
+SELECT t.anio, t.matricula, coalesce(p.matricula_panel, 0) AS matricula_panel,
+       coalesce(u.matricula_sin_mpio, 0) AS matricula_sin_mpio,
+       abs(coalesce(p.matricula_panel, 0) + coalesce(u.matricula_sin_mpio, 0) - t.matricula)
+         <= 1.5e-8 * abs(t.matricula) AS cuadra
+FROM totals t LEFT JOIN in_panel p ON t.anio = p.anio LEFT JOIN unmatched u ON t.anio = u.anio"""
+
+INVALID_CODES_REPORT_SQL = f"""
+WITH {PANEL_CTES}
+SELECT cod_mpio, string_agg(CAST(anio AS VARCHAR), ' ' ORDER BY anio) AS anios,
+       CAST(round(CAST(avg(matricula_total) AS DECIMAL(28,10)), 0) AS DOUBLE) AS matricula_media
+FROM panel WHERE cod_mpio NOT IN (SELECT cod_mpio FROM municipality_codes)
+GROUP BY cod_mpio"""
+
+PANEL_CODES_NOT_IN_LIST_SQL = f"""
+WITH {LINKED_CTES},
+typed AS (SELECT cod_caratula, anio, coalesce(sum(matricula), 0) AS matricula_total
+          FROM linked_rows WHERE emparejada GROUP BY cod_caratula, anio)
+SELECT cod_caratula, string_agg(CAST(anio AS VARCHAR), ' ' ORDER BY anio) AS anios,
+       CAST(round(CAST(avg(matricula_total) AS DECIMAL(28,10)), 0) AS DOUBLE) AS matricula_media
+FROM typed WHERE cod_caratula NOT IN (SELECT cod_mpio FROM municipality_codes)
+GROUP BY cod_caratula"""
+
+LIST_CODES_NOT_IN_PANEL_SQL = f"""
+WITH {PANEL_CTES}
+SELECT cod_mpio, nom_mpio, dpto, tipo_municipio FROM municipality_codes
+WHERE cod_mpio NOT IN (SELECT cod_mpio FROM panel)"""
