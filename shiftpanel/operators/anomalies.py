@@ -17,7 +17,8 @@ from shiftpanel.functions.codes import (
     round_half_up,
     sum_or_zero,
 )
-from shiftpanel.operators.cohorts import wide_by_year
+from shiftpanel.operators.cohorts import DEPARTMENT_CTES, wide_by_year
+from shiftpanel.operators.landing import CURRENT_ENROLMENT_CTES
 
 INFINITY = float("inf")
 
@@ -128,3 +129,75 @@ def department_enrolment_wide(panel: DataFrame, department: str, years: list[int
     """Pupils of every municipality of one department, one column per panel year."""
     rows = panel.filter(department_of("cod_mpio") == F.lit(department))
     return wide_by_year(rows, ["cod_mpio"], "matricula_total", years)
+
+
+# Reference SQL (DuckDB dialect) for the neighbour-year reports.
+
+def _ratio_sql(source: str, unit: str) -> str:
+    return f"""
+  SELECT *,
+         CASE WHEN vecinos IS NULL THEN NULL
+              WHEN vecinos = 0 THEN CASE WHEN matricula_total > 0 THEN CAST('Infinity' AS DOUBLE) END
+              ELSE CAST(round(CAST(matricula_total / vecinos AS DECIMAL(28,10)), 2) AS DOUBLE) END AS razon
+  FROM (
+    SELECT *, (coalesce(p, 0) + coalesce(n, 0))
+              / nullif(CAST(p IS NOT NULL AS INTEGER) + CAST(n IS NOT NULL AS INTEGER), 0) AS vecinos
+    FROM (SELECT *, lag(matricula_total) OVER (PARTITION BY {unit} ORDER BY anio) AS p,
+                    lead(matricula_total) OVER (PARTITION BY {unit} ORDER BY anio) AS n
+          FROM {source}))"""
+
+
+RATIO_CTES = DEPARTMENT_CTES + f""",
+mun_rated AS ({_ratio_sql('panel', 'cod_mpio')}),
+mun_ratio AS (
+  SELECT r.cod_mpio, c.nom_mpio, c.dpto, r.anio, r.matricula_total, r.vecinos, r.razon, r.cobertura_ju
+  FROM mun_rated r LEFT JOIN municipality_codes c ON c.cod_mpio = r.cod_mpio),
+dept_rated AS ({_ratio_sql('dept', 'cod_dpto')}),
+dept_ratio AS (
+  SELECT r.cod_dpto, n.dpto, r.anio, r.matricula_total, r.vecinos, r.razon, r.cobertura_ju
+  FROM dept_rated r LEFT JOIN (SELECT DISTINCT cod_dpto, dpto FROM municipality_codes) n
+    ON n.cod_dpto = r.cod_dpto)"""
+
+NEIGHBOUR_RATIO_MUNICIPAL_SQL = f"WITH {RATIO_CTES}\nSELECT * FROM mun_ratio"
+
+NEIGHBOUR_RATIO_DEPARTMENT_SQL = f"WITH {RATIO_CTES}\nSELECT * FROM dept_ratio"
+
+NEIGHBOUR_RATIO_DEPARTMENT_WIDE_SQL = f"""WITH {RATIO_CTES}
+SELECT * FROM (PIVOT (SELECT cod_dpto, dpto, anio, razon FROM dept_ratio)
+               ON anio USING first(razon) GROUP BY cod_dpto, dpto)"""
+
+DEPARTMENT_OUTLIER_YEARS_SQL = f"""WITH {RATIO_CTES}
+SELECT * FROM dept_ratio WHERE razon < 0.90 OR razon > 1.10"""
+
+NEIGHBOUR_MOVES_BY_YEAR_SQL = f"""WITH {RATIO_CTES}
+SELECT anio, count(*) AS municipios,
+       count(*) FILTER (WHERE razon < 0.70) AS caen_30,
+       count(*) FILTER (WHERE razon > 1.30) AS suben_30,
+       CAST(round(CAST(coalesce(sum(CASE WHEN razon < 0.70 THEN vecinos - matricula_total END), 0)
+                  AS DECIMAL(28,10)), 0) AS DOUBLE) AS alumnos_que_faltan
+FROM mun_ratio GROUP BY anio"""
+
+LARGEST_DROPS_SQL = f"""WITH {RATIO_CTES}
+SELECT *, CAST(round(CAST(vecinos - matricula_total AS DECIMAL(28,10)), 0) AS DOUBLE) AS faltan
+FROM mun_ratio WHERE razon < 0.70
+ORDER BY faltan DESC, cod_mpio, anio LIMIT 25"""
+
+RAW_DEPARTMENT_BY_FILE_SQL = f"""WITH {CURRENT_ENROLMENT_CTES}
+SELECT file_name, max(anio) AS anio,
+       count(DISTINCT CASE WHEN substr(sede_codigo, 2, 2) = '05' THEN sede_codigo END) AS sedes,
+       coalesce(sum(CASE WHEN substr(sede_codigo, 2, 2) = '05' THEN matricula END), 0) AS matricula
+FROM typed_rows GROUP BY file_name"""
+
+UNBALANCED_UNITS_SQL = f"""WITH {RATIO_CTES},
+per_unit AS (
+  SELECT cod_mpio, count(*) AS anios, string_agg(CAST(anio AS VARCHAR), ' ' ORDER BY anio) AS presentes
+  FROM panel GROUP BY cod_mpio)
+SELECT u.cod_mpio, u.anios, u.presentes, c.nom_mpio, c.dpto
+FROM per_unit u LEFT JOIN municipality_codes c ON c.cod_mpio = u.cod_mpio
+WHERE u.anios < (SELECT count(DISTINCT anio) FROM panel)"""
+
+DEPARTMENT_ENROLMENT_WIDE_SQL = f"""WITH {RATIO_CTES}
+SELECT * FROM (PIVOT (SELECT cod_mpio, anio, matricula_total FROM panel)
+               ON anio USING first(matricula_total) GROUP BY cod_mpio)
+WHERE substr(cod_mpio, 1, 2) = '05'"""
+

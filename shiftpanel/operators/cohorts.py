@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftpanel.functions.codes import department_of, percent, round_half_up, sum_or_zero
-from shiftpanel.operators.linkage import DEFAULT_THRESHOLD, adoption_year
+from shiftpanel.operators.linkage import DEFAULT_THRESHOLD, PANEL_CTES, adoption_year
 
 THRESHOLDS = (5.0, 7.5, 10.0, 15.0)
 """Coverage thresholds (percent) of the sensitivity sweep."""
@@ -186,3 +186,99 @@ def cohort_baseline_profile(panel: DataFrame) -> DataFrame:
         F.avg(F.when(F.col("_at_f"), F.col("matricula_total"))).alias("mean_matricula"),
         F.avg(F.when(F.col("_at_f"), F.col("cobertura_ju"))).alias("mean_cobertura"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the cohort queries; the department panel
+# is built from the municipal panel of the linkage SQL.
+
+DEPARTMENT_CTES = PANEL_CTES + """,
+dept_counts AS (
+  SELECT substr(cod_mpio, 1, 2) AS cod_dpto, anio,
+         coalesce(sum(matricula_total), 0) AS matricula_total,
+         coalesce(sum(matricula_unica), 0) AS matricula_unica
+  FROM panel GROUP BY substr(cod_mpio, 1, 2), anio),
+dept_coverage AS (
+  SELECT *, CASE WHEN matricula_total <> 0 THEN CAST(round(CAST(
+           100.0 * matricula_unica / matricula_total AS DECIMAL(28,10)), 2) AS DOUBLE) END AS cobertura_ju
+  FROM dept_counts),
+dept AS (
+  SELECT cod_dpto, anio, matricula_total, matricula_unica, cobertura_ju,
+         CAST(coalesce(min(CASE WHEN cobertura_ju >= 5 THEN anio END) OVER (PARTITION BY cod_dpto), 0) AS INTEGER) AS gname
+  FROM dept_coverage),
+survey_dept AS (
+  SELECT * FROM dept WHERE cod_dpto IN (SELECT cod_dpto FROM survey_departments WHERE en_encuesta)),
+levels AS (SELECT * FROM (VALUES (5.0), (7.5), (10.0), (15.0)) v(umbral)),
+sweep AS (
+  SELECT CAST(l.umbral AS DOUBLE) AS umbral, s.cod_dpto,
+         CAST(coalesce(min(CASE WHEN s.cobertura_ju >= l.umbral THEN s.anio END), 0) AS INTEGER) AS gname
+  FROM survey_dept s, levels l
+  GROUP BY l.umbral, s.cod_dpto)"""
+
+DEPARTMENT_PANEL_SQL = f"WITH {DEPARTMENT_CTES}\nSELECT * FROM dept"
+
+ADOPTION_COHORTS_SQL = f"""WITH {PANEL_CTES}
+SELECT gname, count(DISTINCT cod_mpio) AS municipios FROM panel GROUP BY gname"""
+
+DEPARTMENT_COHORTS_SQL = f"""WITH {DEPARTMENT_CTES}
+SELECT gname, count(DISTINCT cod_dpto) AS departamentos,
+       (SELECT count(DISTINCT cod_dpto) FROM dept) AS total_departamentos
+FROM dept GROUP BY gname"""
+
+YEARLY_EXPANSION_SQL = f"""WITH {PANEL_CTES}
+SELECT anio, count(*) AS municipios, count(*) FILTER (WHERE cobertura_ju > 0) AS con_ju,
+       CAST(round(CAST(avg(cobertura_ju) AS DECIMAL(28,10)), 2) AS DOUBLE) AS cobertura_media
+FROM panel GROUP BY anio"""
+
+THRESHOLD_SWEEP_SQL = f"WITH {DEPARTMENT_CTES}\nSELECT * FROM sweep"
+
+THRESHOLD_SWEEP_WIDE_SQL = f"""WITH {DEPARTMENT_CTES},
+labelled AS (
+  SELECT umbral, CASE WHEN gname = 0 THEN 'nunca' ELSE CAST(gname AS VARCHAR) END AS cohorte FROM sweep)
+SELECT * FROM (PIVOT labelled ON cohorte USING count(*) GROUP BY umbral)"""
+
+NEVER_TREATED_MAX_COVERAGE_SQL = f"""WITH {DEPARTMENT_CTES}
+SELECT s.umbral, s.cod_dpto, sd.dpto,
+       (SELECT max(d.cobertura_ju) FROM dept d WHERE d.cod_dpto = s.cod_dpto) AS cobertura_maxima
+FROM sweep s LEFT JOIN survey_departments sd ON sd.cod_dpto = s.cod_dpto
+WHERE s.gname = 0"""
+
+MUNICIPAL_THRESHOLD_SWEEP_SQL = f"""WITH {DEPARTMENT_CTES}
+SELECT CAST(l.umbral AS DOUBLE) AS umbral, p.cod_mpio,
+       CAST(coalesce(min(CASE WHEN p.cobertura_ju >= l.umbral THEN p.anio END), 0) AS INTEGER) AS gname
+FROM panel p, levels l GROUP BY l.umbral, p.cod_mpio"""
+
+SURVEY_DEPARTMENT_COHORTS_SQL = f"""WITH {DEPARTMENT_CTES}
+SELECT d.cod_dpto, s.dpto, d.gname, coalesce(s.en_encuesta, false) AS en_encuesta
+FROM (SELECT DISTINCT cod_dpto, gname FROM dept) d
+LEFT JOIN survey_departments s ON s.cod_dpto = d.cod_dpto"""
+
+SURVEY_COHORT_COUNTS_SQL = f"""WITH {DEPARTMENT_CTES}
+SELECT gname, count(*) AS departamentos
+FROM (SELECT DISTINCT cod_dpto, gname FROM survey_dept) GROUP BY gname"""
+
+SURVEY_COVERAGE_WIDE_SQL = f"""WITH {DEPARTMENT_CTES},
+named AS (
+  SELECT d.cod_dpto, s.dpto, d.anio, d.cobertura_ju
+  FROM survey_dept d JOIN survey_departments s ON s.cod_dpto = d.cod_dpto)
+SELECT * FROM (PIVOT named ON anio USING first(cobertura_ju) GROUP BY cod_dpto, dpto)"""
+
+NOT_YET_TREATED_CONTROLS_SQL = f"""WITH {DEPARTMENT_CTES},
+units AS (SELECT DISTINCT cod_dpto, gname FROM survey_dept),
+years AS (SELECT DISTINCT anio AS t FROM survey_dept),
+cohort AS (SELECT gname AS g, count(*) AS n_cohort FROM units WHERE gname > 0 GROUP BY gname)
+SELECT c.g, y.t, c.n_cohort,
+       (SELECT count(*) FROM units u WHERE u.gname = 0) AS n_never,
+       (SELECT count(*) FROM units u WHERE u.gname = 0 OR u.gname > y.t) AS n_controls
+FROM cohort c JOIN years y ON y.t >= c.g"""
+
+ADOPTION_REVERSALS_SQL = f"""WITH {PANEL_CTES}
+SELECT cod_mpio, anio, gname, cobertura_ju FROM panel
+WHERE gname > 0 AND anio > gname AND cobertura_ju < 5"""
+
+COHORT_BASELINE_PROFILE_SQL = f"""WITH {PANEL_CTES},
+first_year AS (SELECT min(anio) AS f FROM panel)
+SELECT gname, count(DISTINCT cod_mpio) AS units,
+       count(DISTINCT CASE WHEN anio = (SELECT f FROM first_year) THEN cod_mpio END) AS units_first_year,
+       avg(CASE WHEN anio = (SELECT f FROM first_year) THEN matricula_total END) AS mean_matricula,
+       avg(CASE WHEN anio = (SELECT f FROM first_year) THEN cobertura_ju END) AS mean_cobertura
+FROM panel GROUP BY gname"""

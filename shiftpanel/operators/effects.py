@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftpanel.operators.linkage import PANEL_CTES
+
 DEFAULT_OUTCOME = "matricula_total"
 
 
@@ -99,3 +101,44 @@ def event_time_att(att: DataFrame, panel: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("cohorts"),
         (F.sum(F.col("n_g") * F.col("att")) / F.sum("n_g")).alias("att"),
     )
+
+
+# Reference SQL (DuckDB dialect): the same effects stated with joins on the
+# panel, outcome = matricula_total.
+
+def _att_sql(control: str) -> str:
+    return f"""WITH {PANEL_CTES},
+years AS (SELECT DISTINCT anio FROM panel),
+cohorts AS (
+  SELECT g, (SELECT max(anio) FROM years WHERE anio < g) AS base
+  FROM (SELECT DISTINCT gname AS g FROM panel WHERE gname > 0)),
+grid AS (
+  SELECT c.g, y.anio AS t, c.base FROM cohorts c JOIN years y ON y.anio <> c.base
+  WHERE c.base IS NOT NULL),
+units AS (SELECT DISTINCT cod_mpio, gname FROM panel),
+changes AS (
+  SELECT gr.g, gr.t, gr.base, u.cod_mpio, u.gname, pt.matricula_total - pb.matricula_total AS d
+  FROM grid gr
+  JOIN units u ON u.gname = gr.g OR ({control})
+  JOIN panel pt ON pt.cod_mpio = u.cod_mpio AND pt.anio = gr.t
+  JOIN panel pb ON pb.cod_mpio = u.cod_mpio AND pb.anio = gr.base
+  WHERE pt.matricula_total IS NOT NULL AND pb.matricula_total IS NOT NULL),
+cells AS (
+  SELECT g, t, base,
+         count(*) FILTER (WHERE gname = g) AS n_treated,
+         count(*) FILTER (WHERE gname <> g) AS n_control,
+         avg(d) FILTER (WHERE gname = g) - avg(d) FILTER (WHERE gname <> g) AS att
+  FROM changes GROUP BY g, t, base)
+"""
+
+
+GROUP_TIME_ATT_SQL = _att_sql("u.gname = 0") + """SELECT * FROM cells WHERE n_treated > 0 AND n_control > 0"""
+
+GROUP_TIME_ATT_NOT_YET_SQL = _att_sql("u.gname = 0 OR (u.gname > gr.t AND u.gname > gr.g)") + \
+    """SELECT * FROM cells WHERE n_treated > 0 AND n_control > 0"""
+
+EVENT_TIME_ATT_SQL = _att_sql("u.gname = 0") + """,
+att AS (SELECT * FROM cells WHERE n_treated > 0 AND n_control > 0),
+sizes AS (SELECT gname AS g, count(DISTINCT cod_mpio) AS n_g FROM panel GROUP BY gname)
+SELECT a.t - a.g AS e, count(*) AS cohorts, sum(s.n_g * a.att) / sum(s.n_g) AS att
+FROM att a JOIN sizes s ON s.g = a.g GROUP BY a.t - a.g"""

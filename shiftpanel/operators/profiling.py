@@ -22,6 +22,8 @@ from shiftpanel.functions.codes import (
     site_code,
     sum_or_zero,
 )
+from shiftpanel.operators.landing import CURRENT_ENROLMENT_CTES, FILE_YEAR_SQL
+from shiftpanel.operators.linkage import PANEL_CTES
 
 
 def _distinct_with_null(c: str):
@@ -235,3 +237,101 @@ def approx_sites_per_department(current: DataFrame, relative_error: float = 0.01
         sum_or_zero("matricula").alias("matricula"),
         F.approx_count_distinct("sede_codigo", relative_error).alias("sedes"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the profiles.
+
+CODE_LIST_PROFILE_SQL = """
+SELECT count(*) AS filas,
+       count(DISTINCT cod_mpio) + max(CAST(cod_mpio IS NULL AS INTEGER)) AS codigos,
+       count(*) FILTER (WHERE regexp_matches(cod_mpio, '^[0-9]{5}$')) AS codigos_5_digitos,
+       count(DISTINCT cod_dpto) + max(CAST(cod_dpto IS NULL AS INTEGER)) AS departamentos
+FROM municipality_codes"""
+
+CODE_LIST_TYPES_SQL = "SELECT tipo_municipio, count(*) AS n FROM municipality_codes GROUP BY tipo_municipio"
+
+DEPARTMENT_LIST_ROWS_SQL = """
+SELECT cod_mpio, nom_mpio, tipo_municipio FROM municipality_codes WHERE cod_dpto = '05'"""
+
+DIRECTORY_PROFILE_SQL = f"""
+SELECT {FILE_YEAR_SQL} AS anio, count(*) AS filas,
+       count(DISTINCT sede_codigo) + max(CAST(sede_codigo IS NULL AS INTEGER)) AS sedes_unicas,
+       count(*) FILTER (WHERE codigointernomuni IS NULL OR codigointernomuni = '') AS muni_en_blanco,
+       count(*) FILTER (WHERE length(codigointernomuni) = 5) AS muni_5_caracteres
+FROM site_directory GROUP BY 1"""
+
+_RAW_MISMATCH = f"""
+WITH raw AS (
+  SELECT {FILE_YEAR_SQL} AS anio, substr(sede_codigo, 2, 5) AS cod5,
+         codigointernomuni, codigointernodepto, depto
+  FROM site_directory WHERE codigointernomuni IS NOT NULL AND codigointernomuni <> '')"""
+
+EMBEDDED_VS_DIRECTORY_SQL = _RAW_MISMATCH + """
+SELECT anio, count(*) FILTER (WHERE cod5 = codigointernomuni) AS coinciden,
+       count(*) FILTER (WHERE cod5 <> codigointernomuni) AS difieren,
+       count(*) FILTER (WHERE substr(cod5, 1, 2) <> codigointernodepto) AS cambian_de_dpto
+FROM raw GROUP BY anio"""
+
+MISMATCH_BY_DEPARTMENT_SQL = _RAW_MISMATCH + """
+SELECT anio, codigointernodepto, depto, count(*) AS n
+FROM raw WHERE cod5 <> codigointernomuni GROUP BY anio, codigointernodepto, depto"""
+
+DIRECTORY_NAMES_FOR_CODE_SQL = f"""
+SELECT {FILE_YEAR_SQL} AS anio, codigointernomuni, muni, depto, count(*) AS n
+FROM site_directory WHERE codigointernomuni = '22183' GROUP BY ALL"""
+
+COVERAGE_SUMMARY_SQL = f"""WITH {PANEL_CTES}
+SELECT count(*) AS n, min(cobertura_ju) AS minimo,
+       quantile_cont(cobertura_ju, 0.25) AS q1, quantile_cont(cobertura_ju, 0.5) AS mediana,
+       avg(cobertura_ju) AS media, quantile_cont(cobertura_ju, 0.75) AS q3, max(cobertura_ju) AS maximo
+FROM panel WHERE cobertura_ju IS NOT NULL"""
+
+DEPARTMENTS_PRESENT_SQL = f"""WITH {PANEL_CTES}
+SELECT substr(cod_mpio, 1, 2) AS cod_dpto, count(DISTINCT cod_mpio) AS municipios FROM panel GROUP BY 1"""
+
+CODE_LENGTH_TABLE_SQL = f"""WITH {PANEL_CTES}
+SELECT CAST(length(cod_mpio) AS INTEGER) AS longitud, count(DISTINCT cod_mpio) AS codigos FROM panel GROUP BY 1"""
+
+YEARS_PER_CODE_HISTOGRAM_SQL = f"""WITH {PANEL_CTES}
+SELECT anios, count(*) AS codigos FROM (SELECT cod_mpio, count(*) AS anios FROM panel GROUP BY cod_mpio)
+GROUP BY anios"""
+
+CODES_UNDER_PREFIX_SQL = f"""WITH {PANEL_CTES}
+SELECT DISTINCT cod_mpio FROM panel WHERE starts_with(cod_mpio, '05')"""
+
+PANEL_SLICE_SQL = f"""WITH {PANEL_CTES}
+SELECT * FROM panel WHERE cod_mpio IN ('05001', '94061', '47443')"""
+
+FULL_COVERAGE_UNITS_SQL = f"""WITH {PANEL_CTES}
+SELECT cod_mpio, anio, matricula_total, matricula_unica FROM panel WHERE cobertura_ju = 100"""
+
+INVALID_PREFIX_CODES_SQL = f"""WITH {CURRENT_ENROLMENT_CTES},
+yearly AS (
+  SELECT cod_embebido, anio, coalesce(sum(matricula), 0) AS m FROM current_rows
+  WHERE substr(cod_embebido, 1, 2) NOT IN (SELECT cod_dpto FROM municipality_codes)
+     OR cod_embebido IS NULL
+  GROUP BY cod_embebido, anio)
+SELECT cod_embebido, count(*) AS anios,
+       CAST(round(CAST(avg(m) AS DECIMAL(28,10)), 0) AS DOUBLE) AS matricula_media
+FROM yearly GROUP BY cod_embebido"""
+
+SITE_CODE_LENGTHS_SQL = """
+SELECT file_name,
+       CAST(length(coalesce(sede_codigo, CAST(TRY_CAST(sede_codigo_num AS DECIMAL(38,0)) AS VARCHAR))) AS INTEGER)
+         AS longitud,
+       count(*) AS filas
+FROM enrolment GROUP BY 1, 2"""
+
+SITE_CODE_SAMPLES_SQL = f"""WITH {CURRENT_ENROLMENT_CTES},
+codes AS (SELECT DISTINCT anio, substr(sede_codigo, 2, 2) AS dpto_embebido, sede_codigo
+          FROM current_rows WHERE sede_codigo IS NOT NULL)
+SELECT * FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY anio, dpto_embebido ORDER BY sede_codigo)
+                 AS INTEGER) AS orden
+  FROM codes) WHERE orden <= 5"""
+
+SITE_CODE_TEXT_SQL = """
+SELECT sede_codigo_num, CAST(TRY_CAST(sede_codigo_num AS DECIMAL(38,0)) AS VARCHAR) AS texto,
+       substr(CAST(TRY_CAST(sede_codigo_num AS DECIMAL(38,0)) AS VARCHAR), 2, 5) AS cod_embebido,
+       count(*) AS filas
+FROM enrolment WHERE sede_codigo_num IS NOT NULL GROUP BY sede_codigo_num"""

@@ -18,6 +18,7 @@ from shiftpanel.functions.codes import (
     trim_unicode,
 )
 from shiftpanel.operators import landing
+from shiftpanel.operators.landing import CURRENT_ENROLMENT_CTES, DIRECTORY_CTES, FILE_YEAR_SQL, TRIM_SQL
 
 VIOLATION_COLUMNS = ["regla", "file_name", "n"]
 
@@ -273,3 +274,136 @@ def department_name_variants(site_directory: DataFrame) -> DataFrame:
         .groupBy("cod_dpto").agg(F.count_distinct("depto").alias("variantes"))
         .filter("variantes > 1")
     )
+
+
+# Reference SQL (DuckDB dialect) for the checks.
+
+QUALITY_VIOLATIONS_SQL = f"""WITH {CURRENT_ENROLMENT_CTES}, {DIRECTORY_CTES},
+current_files AS (SELECT * FROM ledger WHERE actual),
+linked_dir AS (SELECT * FROM clean_directory WHERE anio IN (SELECT anio FROM current_files)),
+repeats AS (
+  SELECT anio, sede_codigo FROM linked_dir WHERE sede_codigo IS NOT NULL
+  GROUP BY anio, sede_codigo HAVING count(*) > 1),
+rules AS (
+  SELECT 'enrolment_sin_anio' AS regla, file_name, sum(filas) AS n FROM ledger WHERE anio IS NULL GROUP BY file_name
+  UNION ALL
+  SELECT 'enrolment_anio', file_name, count(*) FILTER (WHERE periodo_anio IS NULL OR periodo_anio <> anio)
+  FROM typed_rows WHERE actual GROUP BY file_name, delivered_at
+  UNION ALL
+  SELECT 'enrolment_codigo', file_name, count(*) FILTER (WHERE sede_codigo IS NULL OR length(sede_codigo) <> 12)
+  FROM typed_rows WHERE actual GROUP BY file_name, delivered_at
+  UNION ALL
+  SELECT 'enrolment_sin_matricula', file_name, 1 FROM current_files WHERE NOT (layout_a OR layout_b)
+  UNION ALL
+  SELECT 'caratula_faltante', file_name, 1 FROM current_files
+  WHERE anio NOT IN (SELECT anio FROM directory_rows WHERE anio IS NOT NULL)
+  UNION ALL
+  SELECT 'caratula_anio', file_name, count(*) FILTER (WHERE periodo_anio IS NOT NULL AND periodo_anio <> anio)
+  FROM linked_dir GROUP BY file_name
+  UNION ALL
+  SELECT 'caratula_repetida', d.file_name, count(DISTINCT d.sede_codigo)
+  FROM linked_dir d JOIN repeats r ON r.anio = d.anio AND r.sede_codigo = d.sede_codigo GROUP BY d.file_name
+  UNION ALL
+  SELECT 'caratula_codigo', file_name,
+         count(*) FILTER (WHERE cod_caratula IS NOT NULL AND NOT regexp_matches(cod_caratula, '^[0-9]{{5}}$'))
+  FROM linked_dir GROUP BY file_name
+  UNION ALL
+  SELECT 'equivalencia_repetida', NULL, count(*) FROM (
+    SELECT cod_original FROM code_crosswalk GROUP BY cod_original HAVING count(*) > 1)
+  UNION ALL
+  SELECT 'equivalencia_destino', NULL, count(*) FROM (
+    SELECT DISTINCT cod_vigente FROM code_crosswalk x
+    WHERE NOT EXISTS (SELECT 1 FROM municipality_codes c WHERE c.cod_mpio IS NOT DISTINCT FROM x.cod_vigente)))
+SELECT regla, file_name, CAST(n AS BIGINT) AS n FROM rules WHERE n > 0"""
+
+CROSSWALK_VALIDATION_SQL = """
+SELECT 'original_repetido' AS regla, cod_original AS codigo, count(*) AS n
+FROM code_crosswalk GROUP BY cod_original HAVING count(*) > 1
+UNION ALL
+SELECT 'vigente_desconocido', cod_vigente, count(*) FROM code_crosswalk x
+WHERE NOT EXISTS (SELECT 1 FROM municipality_codes c WHERE c.cod_mpio IS NOT DISTINCT FROM x.cod_vigente)
+GROUP BY cod_vigente"""
+
+FILE_YEAR_CHECK_SQL = f"""
+WITH names AS (
+  SELECT DISTINCT 'enrolment' AS tabla, file_name FROM enrolment
+  UNION ALL
+  SELECT DISTINCT 'site_directory', file_name FROM site_directory)
+SELECT tabla, {FILE_YEAR_SQL} AS anio, count(*) AS archivos,
+       string_agg(file_name, ' ' ORDER BY file_name) AS nombres
+FROM names GROUP BY tabla, 2
+HAVING {FILE_YEAR_SQL} IS NULL OR count(*) > 1"""
+
+ENROLMENT_YEAR_CHECK_SQL = f"""WITH {CURRENT_ENROLMENT_CTES}
+SELECT file_name, max(anio) AS anio, count(*) AS filas,
+       count(*) FILTER (WHERE periodo_anio IS NULL) AS sin_anio,
+       count(*) FILTER (WHERE periodo_anio <> anio) AS otro_anio,
+       bool_or(actual) AS vigente
+FROM typed_rows GROUP BY file_name"""
+
+ENROLMENT_SITE_CODE_CHECK_SQL = """
+WITH c AS (SELECT file_name, coalesce(sede_codigo, CAST(TRY_CAST(sede_codigo_num AS DECIMAL(38,0)) AS VARCHAR)) AS s
+           FROM enrolment)
+SELECT file_name, count(*) AS filas, count(*) FILTER (WHERE s IS NULL OR length(s) <> 12) AS malas,
+       count(*) FILTER (WHERE s IS NULL OR length(s) <> 12) = 0 AS ok
+FROM c GROUP BY file_name"""
+
+DIRECTORY_YEAR_CHECK_SQL = f"""
+WITH d AS (SELECT file_name, periodo_anio, {FILE_YEAR_SQL} AS anio FROM site_directory),
+per_file AS (
+  SELECT file_name, max(anio) AS anio,
+         string_agg(DISTINCT CAST(periodo_anio AS VARCHAR), ' ' ORDER BY CAST(periodo_anio AS VARCHAR)) AS anios_en_archivo,
+         count(*) FILTER (WHERE periodo_anio IS NOT NULL AND (anio IS NULL OR periodo_anio <> anio)) AS filas_otro_anio
+  FROM d GROUP BY file_name)
+SELECT file_name, anio, anios_en_archivo, filas_otro_anio, filas_otro_anio = 0 AS ok FROM per_file"""
+
+DIRECTORY_DUPLICATE_SITES_SQL = f"""
+WITH d AS (
+  SELECT {FILE_YEAR_SQL} AS anio,
+         nullif(regexp_replace(sede_codigo, {TRIM_SQL}, '', 'g'), '') AS sede_codigo,
+         nullif(regexp_replace(codigointernomuni, {TRIM_SQL}, '', 'g'), '') AS muni
+  FROM site_directory)
+SELECT anio, sede_codigo, count(*) AS veces, count(DISTINCT muni) AS municipios
+FROM d WHERE sede_codigo IS NOT NULL GROUP BY anio, sede_codigo HAVING count(*) > 1"""
+
+DIRECTORY_BAD_CODES_SQL = f"""WITH {CURRENT_ENROLMENT_CTES}, {DIRECTORY_CTES}
+SELECT anio, cod_caratula, count(*) AS filas FROM clean_directory
+WHERE cod_caratula IS NOT NULL AND NOT regexp_matches(cod_caratula, '^[0-9]{{5}}$')
+GROUP BY anio, cod_caratula"""
+
+MEASURE_LAYOUT_BY_FILE_SQL = """
+WITH per_file AS (
+  SELECT file_name,
+         CASE WHEN bool_or(sedealum_cantidad IS NOT NULL) THEN 'A'
+              WHEN bool_or(jorntra_cantidad_hombre IS NOT NULL OR jorntra_cantidad_mujer IS NOT NULL) THEN 'B'
+         END AS layout
+  FROM enrolment GROUP BY file_name)
+SELECT e.file_name, p.layout, count(*) AS filas,
+       count(*) FILTER (WHERE CASE p.layout
+           WHEN 'A' THEN e.sedealum_cantidad IS NULL
+           WHEN 'B' THEN e.jorntra_cantidad_hombre IS NULL OR e.jorntra_cantidad_mujer IS NULL
+           ELSE true END) AS sin_matricula
+FROM enrolment e JOIN per_file p ON p.file_name = e.file_name
+GROUP BY e.file_name, p.layout"""
+
+MISSING_DIRECTORY_YEARS_SQL = f"""WITH {CURRENT_ENROLMENT_CTES}
+SELECT anio, file_name FROM ledger
+WHERE actual AND anio NOT IN (
+  SELECT {FILE_YEAR_SQL} FROM site_directory WHERE {FILE_YEAR_SQL} IS NOT NULL)"""
+
+FILE_MANIFEST_SQL = f"""WITH {CURRENT_ENROLMENT_CTES},
+dir_files AS (
+  SELECT {FILE_YEAR_SQL} AS anio, count(DISTINCT file_name) AS archivos_caratula,
+         min(file_name) AS one_file
+  FROM site_directory GROUP BY 1)
+SELECT l.anio, l.file_name AS archivo_matricula, l.delivered_at AS entregado,
+       coalesce(d.archivos_caratula, 0) AS archivos_caratula,
+       CASE WHEN d.archivos_caratula = 1 THEN d.one_file END AS archivo_caratula
+FROM ledger l LEFT JOIN dir_files d ON d.anio = l.anio
+WHERE l.actual"""
+
+DEPARTMENT_NAME_VARIANTS_SQL = f"""
+WITH d AS (
+  SELECT nullif(regexp_replace(codigointernodepto, {TRIM_SQL}, '', 'g'), '') AS t, depto FROM site_directory),
+p AS (SELECT CASE WHEN length(t) < 2 THEN lpad(t, 2, '0') ELSE t END AS cod_dpto, depto FROM d WHERE t IS NOT NULL)
+SELECT cod_dpto, count(DISTINCT depto) AS variantes FROM p GROUP BY cod_dpto HAVING count(DISTINCT depto) > 1"""
