@@ -55,11 +55,17 @@ def deliveries(enrolment: DataFrame) -> DataFrame:
             F.col("jorntra_cantidad_hombre").isNotNull() | F.col("jorntra_cantidad_mujer").isNotNull()
         ).alias("layout_b"),
     )
+    return mark_current(per_file.withColumn("anio", file_year("file_name")))
+
+
+def mark_current(files: DataFrame) -> DataFrame:
+    """Flag ``actual`` on a table of deliveries: the latest delivery of each year.
+
+    One row per delivered file, so the window over the year is small.
+    """
     latest = F.max("delivered_at").over(Window.partitionBy("anio"))
-    return (
-        per_file.withColumn("anio", file_year("file_name"))
-        .withColumn("actual", F.col("anio").isNotNull() & (F.col("delivered_at") == latest))
-    )
+    actual = F.col("anio").isNotNull() & (F.col("delivered_at") == latest)
+    return files.drop("actual").withColumn("actual", actual)
 
 
 def measure(layout_a: Column) -> Column:

@@ -32,6 +32,13 @@ class Inputs:
     folder: str
     _cache: dict = field(default_factory=dict, repr=False)
 
+    @classmethod
+    def of(cls, spark: SparkSession, **frames: DataFrame) -> "Inputs":
+        """Inputs from DataFrames already at hand (e.g. a subset of deliveries)."""
+        inputs = cls(spark, "")
+        inputs._cache.update(frames)
+        return inputs
+
     def _get(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.folder, name)
