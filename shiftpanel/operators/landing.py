@@ -74,14 +74,43 @@ def measure(layout_a: Column) -> Column:
     return F.when(layout_a, F.col("sedealum_cantidad")).otherwise(both)
 
 
-def with_delivery(enrolment: DataFrame, files: DataFrame) -> DataFrame:
-    """Attach the delivery facts (anio, layout, actual) to every enrolment row.
+MAX_LISTED_FILES = 2000
+"""Deliveries up to this count are applied as literal predicates; beyond it, by a broadcast join."""
 
-    ``files`` has one row per delivered file, so the broadcast is bounded by
-    the number of files.
+
+def _listed(files: DataFrame, limit: int) -> list | None:
+    """The delivery facts as a driver-side list, or None when there are more than ``limit`` files."""
+    rows = files.select(*DELIVERY_KEY, "layout_a", "actual").limit(limit + 1).collect()
+    return None if len(rows) > limit else rows
+
+
+def _is_one_of(rows: list) -> Column:
+    cond = F.lit(False)
+    for r in rows:
+        cond = cond | ((F.col("file_name") == F.lit(r[0])) & (F.col("delivered_at") == F.lit(r[1])))
+    return cond
+
+
+def with_delivery(enrolment: DataFrame, files: DataFrame, limit: int = MAX_LISTED_FILES) -> DataFrame:
+    """Keep the rows of the deliveries in ``files`` and attach their facts (anio, layout, actual).
+
+    ``files`` has one row per delivered file. Up to ``limit`` files, the
+    deliveries become literal predicates: they reach the Parquet scan (row
+    groups of other files are skipped) and no join or extra stage is needed.
+    Beyond that, the delivery table is broadcast-joined; it is still one row per
+    file, never per enrolment row.
     """
-    facts = files.select(*DELIVERY_KEY, "anio", "layout_a", "actual")
-    return enrolment.join(F.broadcast(facts), DELIVERY_KEY, "inner")
+    rows = _listed(files, limit)
+    if rows is None:
+        facts = files.select(*DELIVERY_KEY, "anio", "layout_a", "actual")
+        return enrolment.join(F.broadcast(facts), DELIVERY_KEY, "inner")
+    kept = enrolment.filter(_is_one_of(rows))
+    return kept.select(
+        "*",
+        file_year("file_name").alias("anio"),
+        _is_one_of([r for r in rows if r[2]]).alias("layout_a"),
+        _is_one_of([r for r in rows if r[3]]).alias("actual"),
+    )
 
 
 def typed_rows(rows: DataFrame) -> DataFrame:
