@@ -93,7 +93,7 @@ def reassigned_sites(spark: SparkSession, folder: str) -> DataFrame:
 
 def mass_balance_check(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
-    files = landing.deliveries(i.enrolment)
+    files = landing.Ledger(landing.deliveries(i.enrolment))
     sites = linkage.site_years(landing.current_enrolment(i.enrolment, files))
     directory = landing.clean_directory(i.site_directory, i.code_crosswalk, landing.enrolment_years(files))
     linked = linkage.link(sites, directory)

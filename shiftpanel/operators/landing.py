@@ -78,38 +78,67 @@ MAX_LISTED_FILES = 2000
 """Deliveries up to this count are applied as literal predicates; beyond it, by a broadcast join."""
 
 
-def _listed(files: DataFrame, limit: int) -> list | None:
-    """The delivery facts as a driver-side list, or None when there are more than ``limit`` files."""
-    rows = files.select(*DELIVERY_KEY, "layout_a", "actual").limit(limit + 1).collect()
-    return None if len(rows) > limit else rows
+class Ledger:
+    """The delivered files of a run: the lazy table and, when small, its rows on the driver.
+
+    ``frame`` has one row per delivered file. Up to ``limit`` files its rows are
+    collected once (delivery times as epoch microseconds, free of time-zone
+    conversions) and reused for every predicate and year list built from it.
+    """
+
+    def __init__(self, frame: DataFrame, limit: int = MAX_LISTED_FILES, rows: list | None = None,
+                 listed: bool = False):
+        self.frame = frame
+        if listed:
+            self.rows = rows
+            return
+        picked = frame.select(
+            "file_name", F.unix_micros("delivered_at").alias("us"), "anio", "layout_a", "actual"
+        ).limit(limit + 1).collect()
+        self.rows = None if len(picked) > limit else picked
+
+    def current(self) -> "Ledger":
+        """The latest delivery of every year."""
+        rows = None if self.rows is None else [r for r in self.rows if r["actual"]]
+        return Ledger(self.frame.filter("actual"), rows=rows, listed=True)
+
+    def years(self) -> list[int]:
+        """Distinct years with a current delivery (bounded by the calendar), ascending."""
+        if self.rows is not None:
+            return sorted({r["anio"] for r in self.rows if r["actual"]})
+        return sorted(r[0] for r in self.frame.filter("actual").select("anio").distinct().collect())
+
+
+def as_ledger(files: "DataFrame | Ledger") -> Ledger:
+    return files if isinstance(files, Ledger) else Ledger(files)
 
 
 def _is_one_of(rows: list) -> Column:
     cond = F.lit(False)
     for r in rows:
-        cond = cond | ((F.col("file_name") == F.lit(r[0])) & (F.col("delivered_at") == F.lit(r[1])))
+        stamp = F.timestamp_micros(F.lit(r["us"]))
+        cond = cond | ((F.col("file_name") == F.lit(r["file_name"])) & (F.col("delivered_at") == stamp))
     return cond
 
 
-def with_delivery(enrolment: DataFrame, files: DataFrame, limit: int = MAX_LISTED_FILES) -> DataFrame:
+def with_delivery(enrolment: DataFrame, files: "DataFrame | Ledger") -> DataFrame:
     """Keep the rows of the deliveries in ``files`` and attach their facts (anio, layout, actual).
 
-    ``files`` has one row per delivered file. Up to ``limit`` files, the
-    deliveries become literal predicates: they reach the Parquet scan (row
-    groups of other files are skipped) and no join or extra stage is needed.
-    Beyond that, the delivery table is broadcast-joined; it is still one row per
-    file, never per enrolment row.
+    Up to ``MAX_LISTED_FILES`` files, the deliveries become literal predicates:
+    they reach the Parquet scan (row groups of other files are skipped) and no
+    join or extra stage is needed. Beyond that, the delivery table is
+    broadcast-joined; it is still one row per file, never per enrolment row.
     """
-    rows = _listed(files, limit)
-    if rows is None:
-        facts = files.select(*DELIVERY_KEY, "anio", "layout_a", "actual")
+    ledger = as_ledger(files)
+    if ledger.rows is None:
+        facts = ledger.frame.select(*DELIVERY_KEY, "anio", "layout_a", "actual")
         return enrolment.join(F.broadcast(facts), DELIVERY_KEY, "inner")
-    kept = enrolment.filter(_is_one_of(rows))
+    kept = enrolment.filter(_is_one_of(ledger.rows))
     return kept.select(
         "*",
         file_year("file_name").alias("anio"),
-        _is_one_of([r for r in rows if r[2]]).alias("layout_a"),
-        _is_one_of([r for r in rows if r[3]]).alias("actual"),
+        _is_one_of([r for r in ledger.rows if r["layout_a"]]).alias("layout_a"),
+        _is_one_of([r for r in ledger.rows if r["actual"]]).alias("actual"),
     )
 
 
@@ -130,20 +159,19 @@ def typed_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def current_enrolment(enrolment: DataFrame, files: DataFrame | None = None) -> DataFrame:
+def current_enrolment(enrolment: DataFrame, files: "DataFrame | Ledger | None" = None) -> DataFrame:
     """Rows of the current file of every year, typed: the landed enrolment table.
 
     Repeated rows stay (they count as enrolment). Files whose name carries no
     year are left out.
     """
-    files = deliveries(enrolment) if files is None else files
-    current = files.filter("actual")
-    return typed_rows(with_delivery(enrolment, current)).select(*ENROLMENT_COLUMNS)
+    ledger = as_ledger(deliveries(enrolment) if files is None else files)
+    return typed_rows(with_delivery(enrolment, ledger.current())).select(*ENROLMENT_COLUMNS)
 
 
-def enrolment_years(files: DataFrame) -> DataFrame:
-    """Distinct years that have a current enrolment file (a handful of rows)."""
-    return files.filter("actual").select("anio").distinct()
+def enrolment_years(files: "DataFrame | Ledger") -> list[int]:
+    """Years that have a current enrolment file."""
+    return as_ledger(files).years()
 
 
 def directory_rows(site_directory: DataFrame) -> DataFrame:
@@ -168,15 +196,20 @@ def apply_crosswalk(df: DataFrame, crosswalk: DataFrame, code: str = "cod_caratu
     return joined.withColumn(out, F.coalesce("_new", F.col(code))).drop("_old", "_new")
 
 
-def clean_directory(site_directory: DataFrame, crosswalk: DataFrame, years: DataFrame | None = None) -> DataFrame:
+def in_years(years: list[int]) -> Column:
+    """``anio`` is one of ``years`` (a short list of calendar years)."""
+    return F.col("anio").isin(list(years)) if years else F.lit(False)
+
+
+def clean_directory(site_directory: DataFrame, crosswalk: DataFrame, years: list[int] | None = None) -> DataFrame:
     """The cleaned directory: one row per kept directory row of a year with enrolment.
 
-    Columns: anio, sede_codigo, cod_caratula, cod_mpio. ``years`` (one row per
-    enrolment year) restricts the directory to the years that are linked.
+    Columns: anio, sede_codigo, cod_caratula, cod_mpio. ``years`` restricts the
+    directory to the years that are linked.
     """
     rows = directory_rows(site_directory).filter(F.col("sede_codigo").isNotNull())
     if years is not None:
-        rows = rows.join(F.broadcast(years), "anio", "left_semi")
+        rows = rows.filter(in_years(years))
     return apply_crosswalk(rows, crosswalk).select(*DIRECTORY_COLUMNS)
 
 

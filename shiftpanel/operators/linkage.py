@@ -89,7 +89,7 @@ def link(sites: DataFrame, directory: DataFrame) -> DataFrame:
 
 def linked_sites(enrolment: DataFrame, site_directory: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Current enrolment linked to its year's directory, one row per site-year (and directory row)."""
-    files = landing.deliveries(enrolment)
+    files = landing.Ledger(landing.deliveries(enrolment))
     current = landing.current_enrolment(enrolment, files)
     directory = landing.clean_directory(site_directory, crosswalk, landing.enrolment_years(files))
     return link(site_years(current), directory)

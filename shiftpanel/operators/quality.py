@@ -43,6 +43,7 @@ def enrolment_file_checks(enrolment: DataFrame, files: DataFrame) -> DataFrame:
 
     One pass over enrolment; the result has one row per delivery.
     """
+    files = landing.as_ledger(files)
     rows = landing.with_delivery(enrolment, files)
     code = landing.typed_rows(rows).select("file_name", "delivered_at", "anio", "periodo_anio", "sede_codigo")
     bad_year = F.col("periodo_anio").isNull() | (F.col("periodo_anio") != F.col("anio"))
@@ -51,12 +52,12 @@ def enrolment_file_checks(enrolment: DataFrame, files: DataFrame) -> DataFrame:
         F.count_if(bad_year).alias("anio_malo"),
         F.count_if(bad_code).alias("codigo_malo"),
     )
-    return files.join(checks, ["file_name", "delivered_at"], "left")
+    return files.frame.join(checks, ["file_name", "delivered_at"], "left")
 
 
-def directory_file_checks(site_directory: DataFrame, years: DataFrame) -> DataFrame:
+def directory_file_checks(site_directory: DataFrame, years: list[int]) -> DataFrame:
     """Per directory file of a linked year: rows of another year, bad codes, repeated sites."""
-    rows = landing.directory_rows(site_directory).join(F.broadcast(years), "anio", "left_semi")
+    rows = landing.directory_rows(site_directory).filter(landing.in_years(years))
     other_year = F.col("periodo_anio").isNotNull() & (F.col("periodo_anio") != F.col("anio"))
     bad_code = F.col("cod_caratula").isNotNull() & ~is_digits("cod_caratula", 5)
     per_file = rows.groupBy("file_name").agg(
@@ -95,8 +96,9 @@ def violations(enrolment: DataFrame, site_directory: DataFrame, crosswalk: DataF
                codes: DataFrame) -> DataFrame:
     """Every failing input rule as one row (regla, file_name, n); empty when all pass."""
     files = landing.deliveries(enrolment)
-    current = files.filter("actual")
-    years = landing.enrolment_years(files)
+    ledger = landing.Ledger(files)
+    current = ledger.current()
+    years = ledger.years()
 
     no_year = files.filter(F.col("anio").isNull()).groupBy("file_name").agg(F.sum("filas").alias("n"))
     checks = enrolment_file_checks(enrolment, current)
@@ -104,7 +106,7 @@ def violations(enrolment: DataFrame, site_directory: DataFrame, crosswalk: DataF
         "file_name", F.when(~(F.col("layout_a") | F.col("layout_b")), 1).otherwise(0).alias("n")
     )
     dir_years = landing.directory_rows(site_directory).select("anio").distinct()
-    no_directory = current.join(dir_years, "anio", "left_anti").select("file_name", F.lit(1).alias("n"))
+    no_directory = current.frame.join(dir_years, "anio", "left_anti").select("file_name", F.lit(1).alias("n"))
     dchecks = directory_file_checks(site_directory, years)
     cw = crosswalk_problems(crosswalk, codes)
     cw_repeated = cw.filter(F.col("regla") == "original_repetido").agg(F.count(F.lit(1)).alias("n"))

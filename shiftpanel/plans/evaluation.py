@@ -123,11 +123,11 @@ def evaluate(i: Inputs, output: str, threshold: float = linkage.DEFAULT_THRESHOL
     checkpoint_dir(spark)
     quality.raise_if_any(quality.violations(i.enrolment, i.site_directory, i.code_crosswalk,
                                             i.municipality_codes))
-    files = materialize(landing.deliveries(i.enrolment), "ledger")
+    files = landing.Ledger(materialize(landing.deliveries(i.enrolment), "ledger"))
     sites = materialize(linkage.site_years(landing.current_enrolment(i.enrolment, files)), "site_years")
     directory = materialize(landing.clean_directory(i.site_directory, i.code_crosswalk,
                                                     landing.enrolment_years(files)), "directory")
     frames, _ = build_outputs(sites, directory, i.municipality_codes, threshold)
-    state = {"ledger": files, "site_years": sites, "directory": directory}
+    state = {"ledger": files.frame, "site_years": sites, "directory": directory}
     _, counts = write_outputs(spark, output, frames, state)
     return spark.createDataFrame([(k, counts[k]) for k in OUTPUTS], "salida string, filas bigint")

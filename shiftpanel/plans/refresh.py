@@ -64,8 +64,10 @@ def incremental_year_refresh(spark: SparkSession, output: str, new_enrolment: Da
         old_files.select(*LEDGER_COLUMNS).unionByName(fresh.select(*LEDGER_COLUMNS))
     ), "ledger")
     current = ledger.filter("actual")
-    fresh_current = current.join(fresh.select(*landing.DELIVERY_KEY), landing.DELIVERY_KEY, "left_semi")
-    enrol_years = current.select("anio").distinct()
+    fresh_current = landing.Ledger(
+        current.join(fresh.select(*landing.DELIVERY_KEY), landing.DELIVERY_KEY, "left_semi")
+    )
+    enrol_years = landing.enrolment_years(ledger)
 
     # The same input rules as a full run, over the new files and the merged ledger.
     new_dir_rows = landing.directory_rows(new_directory)
@@ -87,7 +89,7 @@ def incremental_year_refresh(spark: SparkSession, output: str, new_enrolment: Da
     quality.raise_if_any(problems)
 
     # Affected years: a handful of integers.
-    years_e = {r[0] for r in fresh_current.select("anio").distinct().collect()}
+    years_e = set(fresh_current.years())
     new_dir_clean = materialize(landing.clean_directory(new_directory, crosswalk, enrol_years), "directory")
     years_d = {r[0] for r in new_dir_clean.select("anio").distinct().collect()}
     affected = sorted(years_e | years_d)
