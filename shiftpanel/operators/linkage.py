@@ -49,17 +49,23 @@ ABSENT = "sede_ausente_de_la_caratula"
 NO_MUNICIPALITY = "caratula_sin_municipio"
 
 
-def site_years(current: DataFrame) -> DataFrame:
+def site_years(current: DataFrame, with_checks: bool = False) -> DataFrame:
     """One row per (anio, sede_codigo) of current enrolment: rows, pupils, single-shift pupils.
 
     Sums skip nulls and stay null when a site has no counted pupil at all.
+    ``with_checks`` adds ``anio_malo``, the rows whose year column is missing or
+    differs from the file's year, so input checks need no second pass.
     """
     single = F.col("jornada_codigo") == F.lit(SINGLE_SHIFT)
-    return current.groupBy("anio", "sede_codigo").agg(
+    aggs = [
         F.count(F.lit(1)).alias("filas"),
         F.sum("matricula").alias("matricula"),
         F.sum(F.when(single, F.col("matricula"))).alias("matricula_unica"),
-    )
+    ]
+    if with_checks:
+        bad_year = F.col("periodo_anio").isNull() | (F.col("periodo_anio") != F.col("anio"))
+        aggs.append(F.count_if(bad_year).alias("anio_malo"))
+    return current.groupBy("anio", "sede_codigo").agg(*aggs)
 
 
 def link(sites: DataFrame, directory: DataFrame) -> DataFrame:

@@ -95,13 +95,33 @@ def crosswalk_problems(crosswalk: DataFrame, codes: DataFrame) -> DataFrame:
 def violations(enrolment: DataFrame, site_directory: DataFrame, crosswalk: DataFrame,
                codes: DataFrame) -> DataFrame:
     """Every failing input rule as one row (regla, file_name, n); empty when all pass."""
-    files = landing.deliveries(enrolment)
-    ledger = landing.Ledger(files)
+    ledger = landing.Ledger(landing.deliveries(enrolment))
+    checks = enrolment_file_checks(enrolment, ledger.current())
+    return rule_rows(ledger, checks, site_directory, crosswalk, codes)
+
+
+def checks_from_site_years(ledger: landing.Ledger, sites: DataFrame) -> DataFrame:
+    """Per current file: rows with a bad year and rows with a bad site code, from site-year facts.
+
+    ``sites`` carries ``anio_malo`` per (anio, sede_codigo); a site code is bad for
+    all rows of its group. Each year has one current file, so the per-year sums
+    belong to it. This avoids a second pass over the enrolment rows.
+    """
+    bad_code = F.col("sede_codigo").isNull() | (F.length("sede_codigo") != SITE_CODE_LENGTH)
+    per_year = sites.groupBy("anio").agg(
+        F.sum("anio_malo").alias("anio_malo"),
+        F.coalesce(F.sum(F.when(bad_code, F.col("filas"))), F.lit(0)).alias("codigo_malo"),
+    )
+    return ledger.current().frame.join(per_year, "anio", "left").na.fill(0, ["anio_malo", "codigo_malo"])
+
+
+def rule_rows(ledger: landing.Ledger, checks: DataFrame, site_directory: DataFrame, crosswalk: DataFrame,
+              codes: DataFrame) -> DataFrame:
+    """The violations table from the delivery ledger, per-file enrolment checks and the other inputs."""
+    files = ledger.frame
     current = ledger.current()
     years = ledger.years()
-
     no_year = files.filter(F.col("anio").isNull()).groupBy("file_name").agg(F.sum("filas").alias("n"))
-    checks = enrolment_file_checks(enrolment, current)
     no_measure = checks.select(
         "file_name", F.when(~(F.col("layout_a") | F.col("layout_b")), 1).otherwise(0).alias("n")
     )

@@ -2,8 +2,9 @@
 
 Order of work:
 
-1. every input rule is evaluated in one pass per table; any failure stops the
-   run before anything is written, with all failures listed;
+1. every input rule is evaluated first (the per-row enrolment checks ride on
+   the site-year aggregate, so enrolment is not scanned again); any failure
+   stops the run before anything is written, with all failures listed;
 2. the linked site-year table is written to the shared checkpoint folder:
    it feeds five outputs, and cutting its lineage means a lost executor
    recomputes from the checkpoint, not from the raw files;
@@ -118,13 +119,21 @@ def evaluation_run(spark: SparkSession, folder: str, output: str,
 
 
 def evaluate(i: Inputs, output: str, threshold: float = linkage.DEFAULT_THRESHOLD) -> DataFrame:
-    """The evaluation run over tables at hand."""
+    """The evaluation run over tables at hand.
+
+    Enrolment is read twice: once for the delivery ledger (file columns only)
+    and once for the site-year facts, which also carry the per-row input
+    checks; the checks then run on those small facts.
+    """
     spark = i.spark
     checkpoint_dir(spark)
-    quality.raise_if_any(quality.violations(i.enrolment, i.site_directory, i.code_crosswalk,
-                                            i.municipality_codes))
     files = landing.Ledger(materialize(landing.deliveries(i.enrolment), "ledger"))
-    sites = materialize(linkage.site_years(landing.current_enrolment(i.enrolment, files)), "site_years")
+    current = landing.current_enrolment(i.enrolment, files)
+    facts = materialize(linkage.site_years(current, with_checks=True), "site_years")
+    checks = quality.checks_from_site_years(files, facts)
+    quality.raise_if_any(quality.rule_rows(files, checks, i.site_directory, i.code_crosswalk,
+                                           i.municipality_codes))
+    sites = facts.drop("anio_malo")
     directory = materialize(landing.clean_directory(i.site_directory, i.code_crosswalk,
                                                     landing.enrolment_years(files)), "directory")
     frames, _ = build_outputs(sites, directory, i.municipality_codes, threshold)

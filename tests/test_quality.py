@@ -92,3 +92,19 @@ def test_raise_lists_every_failure(spark):
     with pytest.raises(quality.QualityError) as err:
         quality.raise_if_any(found)
     assert len(err.value.failures) == 3
+
+
+def test_checks_from_site_years_match_row_checks(spark):
+    from shiftpanel.operators import landing, linkage
+    from shiftpanel.sources.tables import Inputs
+    from tests.conftest import data_dir
+
+    i = Inputs(spark, data_dir("odd"))
+    direct = {tuple(r) for r in quality.violations(i.enrolment, i.site_directory, i.code_crosswalk,
+                                                   i.municipality_codes).collect()}
+    ledger = landing.Ledger(landing.deliveries(i.enrolment))
+    facts = linkage.site_years(landing.current_enrolment(i.enrolment, ledger), with_checks=True)
+    via_facts = {tuple(r) for r in quality.rule_rows(ledger, quality.checks_from_site_years(ledger, facts),
+                                                     i.site_directory, i.code_crosswalk,
+                                                     i.municipality_codes).collect()}
+    assert direct and direct == via_facts
