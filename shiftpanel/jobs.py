@@ -256,6 +256,11 @@ def event_time_att(spark: SparkSession, folder: str, outcome: str = effects.DEFA
     return effects.event_time_att(effects.group_time_att(panel, outcome), panel)
 
 
+def att_bootstrap_inference(spark: SparkSession, folder: str, outcome: str = effects.DEFAULT_OUTCOME,
+                            draws: int = effects.BOOTSTRAP_DRAWS, seed: int = effects.BOOTSTRAP_SEED) -> DataFrame:
+    return effects.bootstrap_att(_panel(Inputs(spark, folder)), outcome, draws, seed)
+
+
 # Anomalies ----------------------------------------------------------------------
 
 def neighbour_ratio_municipal(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,8 @@ the cells it can take part in, so the work is linear in the number of units.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -142,3 +144,98 @@ att AS (SELECT * FROM cells WHERE n_treated > 0 AND n_control > 0),
 sizes AS (SELECT gname AS g, count(DISTINCT cod_mpio) AS n_g FROM panel GROUP BY gname)
 SELECT a.t - a.g AS e, count(*) AS cohorts, sum(s.n_g * a.att) / sum(s.n_g) AS att
 FROM att a JOIN sizes s ON s.g = a.g GROUP BY a.t - a.g"""
+
+
+# Bootstrap inference ---------------------------------------------------------
+
+BOOTSTRAP_DRAWS = 199
+BOOTSTRAP_SEED = 17
+
+
+def _poisson_one(u: F.Column, top: int = 9) -> F.Column:
+    """Poisson(1) draw from a uniform in [0, 1) by the inverse distribution function."""
+    expr = None
+    cumulative = 0.0
+    for k in range(top):
+        cumulative += math.exp(-1.0) / math.factorial(k)
+        expr = F.when(u < F.lit(cumulative), F.lit(k)) if expr is None else expr.when(u < F.lit(cumulative), F.lit(k))
+    return expr.otherwise(F.lit(top))
+
+
+def unit_weights(units: DataFrame, draws: int, seed: int) -> DataFrame:
+    """Poisson(1) resampling weight of every unit in every draw.
+
+    The uniform comes from a hash of (unit, draw, seed), so a draw is the same
+    wherever and however often it is computed (a lost task recomputes the same
+    weights).
+    """
+    draw = F.explode(F.array(*[F.lit(b) for b in range(draws)])).alias("draw")
+    expanded = units.select("cod_mpio", draw)
+    mask = (1 << 53) - 1
+    hashed = F.xxhash64(F.col("cod_mpio"), F.col("draw"), F.lit(seed))
+    u = hashed.bitwiseAND(F.lit(mask)).cast("double") / F.lit(float(1 << 53))
+    return expanded.withColumn("w", _poisson_one(u).cast("double"))
+
+
+def bootstrap_att(panel: DataFrame, outcome: str = DEFAULT_OUTCOME, draws: int = BOOTSTRAP_DRAWS,
+                  seed: int = BOOTSTRAP_SEED, level: float = 0.95) -> DataFrame:
+    """Standard errors and percentile bands of ATT(g, t) and of the event-time effects.
+
+    Units are resampled with Poisson(1) weights (a distributed form of drawing
+    units with replacement). Each draw recomputes the weighted treated and
+    control mean changes of every (g, t) cell, and the cohort-size weighted
+    event-time averages. Work is units x cells x draws rows; units are panel
+    municipalities, so it does not grow with the enrolment files.
+
+    Columns: kind ('group_time' or 'event_time'), g, t, e, att (point estimate),
+    se (standard deviation over draws), lower, upper (percentile band), draws.
+    """
+    years, cohorts = _years_and_cohorts(panel)
+    grid = cells(years, cohorts)
+    spark = panel.sparkSession
+    schema = ("kind string, g int, t int, e int, att double, se double, lower double, upper double, "
+              "draws int")
+    if not grid:
+        return spark.createDataFrame([], schema)
+    units = unit_outcomes(panel, outcome)
+    changes = _changes(units, grid).filter((F.col("gname") == F.col("g")) | (F.col("gname") == 0))
+    weights = unit_weights(units.select("cod_mpio"), draws, seed)
+    weighted = changes.join(weights, "cod_mpio", "inner")
+    treated = F.col("gname") == F.col("g")
+    control = F.col("gname") == 0
+    per_draw = weighted.groupBy("g", "t", "draw").agg(
+        F.sum(F.when(treated, F.col("w") * F.col("d"))).alias("_st"),
+        F.sum(F.when(treated, F.col("w"))).alias("_wt"),
+        F.sum(F.when(control, F.col("w") * F.col("d"))).alias("_sc"),
+        F.sum(F.when(control, F.col("w"))).alias("_wc"),
+    ).withColumn("att_b", F.try_divide("_st", "_wt") - F.try_divide("_sc", "_wc"))
+
+    sizes = units.join(weights, "cod_mpio", "inner").filter(F.col("gname") > 0).groupBy(
+        F.col("gname").alias("g"), "draw"
+    ).agg(F.sum("w").alias("n_g"))
+    event_draws = (
+        per_draw.filter(F.col("att_b").isNotNull())
+        .join(sizes, ["g", "draw"], "inner")
+        .withColumn("e", F.col("t") - F.col("g"))
+        .groupBy("e", "draw")
+        .agg(F.try_divide(F.sum(F.col("n_g") * F.col("att_b")), F.sum("n_g")).alias("att_b"))
+    )
+
+    lo, hi = (1.0 - level) / 2.0, 1.0 - (1.0 - level) / 2.0
+
+    def summary(df: DataFrame, keys: list[str]) -> DataFrame:
+        q = F.percentile(F.col("att_b"), F.array(F.lit(lo), F.lit(hi)))
+        return df.filter(F.col("att_b").isNotNull()).groupBy(*keys).agg(
+            F.stddev_samp("att_b").alias("se"), q.alias("_q"), F.count(F.lit(1)).cast("int").alias("draws")
+        ).select(*keys, "se", F.col("_q")[0].alias("lower"), F.col("_q")[1].alias("upper"), "draws")
+
+    point = group_time_att(panel, outcome)
+    gt = point.join(summary(per_draw, ["g", "t"]), ["g", "t"], "left").select(
+        F.lit("group_time").alias("kind"), "g", "t", (F.col("t") - F.col("g")).alias("e"),
+        "att", "se", "lower", "upper", "draws",
+    )
+    et = event_time_att(point, panel).join(summary(event_draws, ["e"]), "e", "left").select(
+        F.lit("event_time").alias("kind"), F.lit(None).cast("int").alias("g"), F.lit(None).cast("int").alias("t"),
+        "e", "att", "se", "lower", "upper", "draws",
+    )
+    return gt.unionByName(et)
