@@ -21,6 +21,7 @@ from shiftpanel.operators import (
     linkage,
     profiling,
     quality,
+    regression,
 )
 from shiftpanel.sources.tables import Inputs
 
@@ -261,6 +262,18 @@ def att_bootstrap_inference(spark: SparkSession, folder: str, outcome: str = eff
     return effects.bootstrap_att(_panel(Inputs(spark, folder)), outcome, draws, seed)
 
 
+def twfe_adoption_effect(spark: SparkSession, folder: str,
+                         outcome: str = regression.DEFAULT_OUTCOME) -> DataFrame:
+    """Two-way fixed-effects estimate of adoption on a panel outcome (robustness comparison)."""
+    return regression.twfe_effect(_panel(Inputs(spark, folder)), outcome)
+
+
+def sun_abraham_event_study(spark: SparkSession, folder: str,
+                            outcome: str = regression.DEFAULT_OUTCOME) -> DataFrame:
+    """Interaction-weighted event-study estimates by cohort and relative year."""
+    return regression.sun_abraham(_panel(Inputs(spark, folder)), outcome)
+
+
 # Anomalies ----------------------------------------------------------------------
 
 def neighbour_ratio_municipal(spark: SparkSession, folder: str) -> DataFrame:
