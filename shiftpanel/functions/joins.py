@@ -1,0 +1,28 @@
+"""Join helpers: broadcast a side only when its size is known to be small.
+
+Reference tables read straight from Parquet (municipality codes, crosswalk,
+survey departments) carry no hint at all: the planner compares their file
+size with ``spark.sql.autoBroadcastJoinThreshold`` and broadcasts them, or
+falls back to a sort-merge join when they are larger. Tables derived from the
+enrolment rows (one row per delivered file) have no useful size estimate
+before they run, so their rows are counted, up to a bound, before a
+broadcast is asked for.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 200_000
+"""Largest row count broadcast on request; a few short columns per row keeps this well under 50 MB."""
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The count stops after ``max_rows + 1`` rows. Beyond the bound the join is
+    left to the planner: a sort-merge join on the keys, re-planned by AQE.
+    """
+    seen = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if seen <= max_rows else df

@@ -57,14 +57,14 @@ def department_names(codes: DataFrame) -> DataFrame:
 
 def neighbour_ratio_municipal(panel: DataFrame, codes: DataFrame) -> DataFrame:
     rated = neighbour_ratio(panel, "cod_mpio")
-    return rated.join(F.broadcast(municipal_names(codes)), "cod_mpio", "left").select(
+    return rated.join(municipal_names(codes), "cod_mpio", "left").select(
         "cod_mpio", "nom_mpio", "dpto", "anio", "matricula_total", "vecinos", "razon", "cobertura_ju"
     )
 
 
 def neighbour_ratio_department(dept: DataFrame, codes: DataFrame) -> DataFrame:
     rated = neighbour_ratio(dept, "cod_dpto")
-    return rated.join(F.broadcast(department_names(codes)), "cod_dpto", "left").select(
+    return rated.join(department_names(codes), "cod_dpto", "left").select(
         "cod_dpto", "dpto", "anio", "matricula_total", "vecinos", "razon", "cobertura_ju"
     )
 
@@ -120,7 +120,7 @@ def unbalanced_units(panel: DataFrame, codes: DataFrame) -> DataFrame:
     )
     return (
         per_unit.filter(F.col("anios") < F.lit(n_years))
-        .join(F.broadcast(municipal_names(codes)), "cod_mpio", "left")
+        .join(municipal_names(codes), "cod_mpio", "left")
         .select("cod_mpio", "anios", "presentes", "nom_mpio", "dpto")
     )
 

@@ -98,13 +98,13 @@ def never_treated_max(sweep: DataFrame, dept: DataFrame, names: DataFrame) -> Da
 def published(dept: DataFrame, survey: DataFrame) -> DataFrame:
     """Department panel rows of departments the labour survey publishes."""
     flags = survey.filter(F.col("en_encuesta")).select("cod_dpto")
-    return dept.join(F.broadcast(flags), "cod_dpto", "left_semi")
+    return dept.join(flags, "cod_dpto", "left_semi")
 
 
 def survey_department_cohorts(dept: DataFrame, survey: DataFrame) -> DataFrame:
     """Each department's cohort with its name and the survey flag (false when absent)."""
     units = dept.select("cod_dpto", "gname").distinct()
-    return units.join(F.broadcast(survey.select("cod_dpto", "dpto", "en_encuesta")), "cod_dpto", "left").select(
+    return units.join(survey.select("cod_dpto", "dpto", "en_encuesta"), "cod_dpto", "left").select(
         "cod_dpto", "dpto", "gname", F.coalesce("en_encuesta", F.lit(False)).alias("en_encuesta")
     )
 
@@ -130,7 +130,7 @@ def panel_years(panel: DataFrame) -> list[int]:
 
 def survey_coverage_wide(dept: DataFrame, survey: DataFrame) -> DataFrame:
     years = panel_years(dept)
-    rows = published(dept, survey).join(F.broadcast(survey.select("cod_dpto", "dpto")), "cod_dpto", "left")
+    rows = published(dept, survey).join(survey.select("cod_dpto", "dpto"), "cod_dpto", "left")
     return wide_by_year(rows, ["cod_dpto", "dpto"], "cobertura_ju", years)
 
 

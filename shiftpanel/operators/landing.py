@@ -23,6 +23,7 @@ from shiftpanel.functions.codes import (
     site_code,
     trim_unicode,
 )
+from shiftpanel.functions.joins import broadcast_if_small
 
 DELIVERY_KEY = ["file_name", "delivered_at"]
 
@@ -126,13 +127,14 @@ def with_delivery(enrolment: DataFrame, files: "DataFrame | Ledger") -> DataFram
 
     Up to ``MAX_LISTED_FILES`` files, the deliveries become literal predicates:
     they reach the Parquet scan (row groups of other files are skipped) and no
-    join or extra stage is needed. Beyond that, the delivery table is
-    broadcast-joined; it is still one row per file, never per enrolment row.
+    join or extra stage is needed. Beyond that, the delivery table (one row
+    per file, never per enrolment row) is joined, broadcast while its row
+    count is under the broadcast bound.
     """
     ledger = as_ledger(files)
     if ledger.rows is None:
         facts = ledger.frame.select(*DELIVERY_KEY, "anio", "layout_a", "actual")
-        return enrolment.join(F.broadcast(facts), DELIVERY_KEY, "inner")
+        return enrolment.join(broadcast_if_small(facts), DELIVERY_KEY, "inner")
     kept = enrolment.filter(_is_one_of(ledger.rows))
     return kept.select(
         "*",
@@ -189,10 +191,11 @@ def apply_crosswalk(df: DataFrame, crosswalk: DataFrame, code: str = "cod_caratu
                     out: str = "cod_mpio") -> DataFrame:
     """Replace old municipality codes by their current code; others pass unchanged.
 
-    The crosswalk is a fixed reference list of a few rows.
+    The crosswalk is a reference list of a few rows; the planner broadcasts it
+    by its size.
     """
     pairs = crosswalk.select(F.col("cod_original").alias("_old"), F.col("cod_vigente").alias("_new"))
-    joined = df.join(F.broadcast(pairs), F.col(code) == F.col("_old"), "left")
+    joined = df.join(pairs, F.col(code) == F.col("_old"), "left")
     return joined.withColumn(out, F.coalesce("_new", F.col(code))).drop("_old", "_new")
 
 

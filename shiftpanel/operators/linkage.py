@@ -230,7 +230,7 @@ def codes_missing_from_list(panel: DataFrame, codes: DataFrame, code: str = "cod
     The official list is a fixed reference table (about 1,100 rows).
     """
     listed = codes.select(F.col("cod_mpio").alias("_listed"))
-    missing = panel.join(F.broadcast(listed), F.col(code) == F.col("_listed"), "left_anti")
+    missing = panel.join(listed, F.col(code) == F.col("_listed"), "left_anti")
     return missing.groupBy(code).agg(
         joined_years("anio").alias("anios"),
         round_half_up(F.avg("matricula_total"), 0).alias("matricula_media"),

@@ -159,7 +159,7 @@ def full_coverage_units(panel: DataFrame) -> DataFrame:
 def invalid_prefix_codes(current: DataFrame, codes: DataFrame) -> DataFrame:
     """Embedded municipality codes whose department prefix is not an official department."""
     depts = codes.select(F.col("cod_dpto").alias("_d")).distinct()
-    rows = current.join(F.broadcast(depts), department_of("cod_embebido") == F.col("_d"), "left_anti")
+    rows = current.join(depts, department_of("cod_embebido") == F.col("_d"), "left_anti")
     yearly = rows.groupBy("cod_embebido", "anio").agg(sum_or_zero("matricula").alias("m"))
     return yearly.groupBy("cod_embebido").agg(
         F.count(F.lit(1)).alias("anios"), round_half_up(F.avg("m"), 0).alias("matricula_media")

@@ -85,7 +85,7 @@ def crosswalk_problems(crosswalk: DataFrame, codes: DataFrame) -> DataFrame:
     )
     listed = codes.select(F.col("cod_mpio").alias("_listed"))
     unknown = (
-        crosswalk.join(F.broadcast(listed), F.col("cod_vigente").eqNullSafe(F.col("_listed")), "left_anti")
+        crosswalk.join(listed, F.col("cod_vigente").eqNullSafe(F.col("_listed")), "left_anti")
         .groupBy("cod_vigente").agg(F.count(F.lit(1)).alias("n"))
         .select(F.lit("vigente_desconocido").alias("regla"), F.col("cod_vigente").alias("codigo"), "n")
     )
@@ -241,22 +241,23 @@ def directory_bad_codes(site_directory: DataFrame) -> DataFrame:
 
 
 def measure_layout_by_file(enrolment: DataFrame) -> DataFrame:
-    """Measure layout of each file name and how many of its rows lack a usable measure."""
+    """Measure layout of each file name and how many of its rows lack a usable measure.
+
+    One pass: per file, whether each layout's columns ever carry a value and
+    how many rows miss each layout's measure; the layout then picks its count.
+    """
+    a_missing = F.col("sedealum_cantidad").isNull()
+    b_missing = F.col("jorntra_cantidad_hombre").isNull() | F.col("jorntra_cantidad_mujer").isNull()
     per_file = enrolment.groupBy("file_name").agg(
-        F.max(F.col("sedealum_cantidad").isNotNull()).alias("a"),
+        F.count(F.lit(1)).alias("filas"),
+        F.max(~a_missing).alias("a"),
         F.max(F.col("jorntra_cantidad_hombre").isNotNull() | F.col("jorntra_cantidad_mujer").isNotNull()).alias("b"),
+        F.count_if(a_missing).alias("sin_a"),
+        F.count_if(b_missing).alias("sin_b"),
     )
     layout = F.when(F.col("a"), F.lit("A")).when(F.col("b"), F.lit("B"))
-    per_file = per_file.select("file_name", layout.alias("layout"))
-    rows = enrolment.join(F.broadcast(per_file), "file_name", "inner")
-    a_missing = F.col("sedealum_cantidad").isNull()
-    b_missing = F.col("jorntra_cantidad_hombre").isNull() | F.col("jorntra_cantidad_mujer").isNull()
-    missing = (
-        F.when(F.col("layout") == "A", a_missing).when(F.col("layout") == "B", b_missing).otherwise(F.lit(True))
-    )
-    return rows.groupBy("file_name", "layout").agg(
-        F.count(F.lit(1)).alias("filas"), F.count_if(missing).alias("sin_matricula")
-    )
+    missing = F.when(F.col("a"), F.col("sin_a")).when(F.col("b"), F.col("sin_b")).otherwise(F.col("filas"))
+    return per_file.select("file_name", layout.alias("layout"), "filas", missing.alias("sin_matricula"))
 
 
 def missing_directory_years(enrolment: DataFrame, site_directory: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftpanel.functions.joins import broadcast_if_small
 from shiftpanel.operators import landing, quality
 
 LEDGER_COLUMNS = ["file_name", "delivered_at", "filas", "layout_a", "layout_b", "anio"]
@@ -53,11 +54,11 @@ def land_enrolment_table(spark: SparkSession, enrolment: DataFrame, target: str)
         fresh, known = delivered, None
     else:
         known = recorded.select(*LEDGER_COLUMNS)
-        fresh = delivered.join(F.broadcast(known.select(*landing.DELIVERY_KEY)), landing.DELIVERY_KEY, "left_anti")
+        fresh = delivered.join(broadcast_if_small(known.select(*landing.DELIVERY_KEY)), landing.DELIVERY_KEY, "left_anti")
     merged = landing.mark_current(fresh if known is None else known.unionByName(fresh))
     has_fresh = fresh.limit(1).count() > 0
     changed = landing.Ledger(
-        merged.filter("actual").join(F.broadcast(fresh.select(*landing.DELIVERY_KEY)),
+        merged.filter("actual").join(broadcast_if_small(fresh.select(*landing.DELIVERY_KEY)),
                                      landing.DELIVERY_KEY, "left_semi")
     )
     if changed.years():

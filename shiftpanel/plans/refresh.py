@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftpanel.functions.joins import broadcast_if_small
 from shiftpanel.operators import cohorts, landing, linkage, quality
 from shiftpanel.plans.evaluation import (
     STATE,
@@ -58,7 +59,7 @@ def incremental_year_refresh(spark: SparkSession, output: str, new_enrolment: Da
 
     # Deliveries not seen before; the ledger is one row per delivered file.
     delivered = landing.deliveries(new_enrolment)
-    fresh = delivered.join(F.broadcast(old_files.select(*landing.DELIVERY_KEY)),
+    fresh = delivered.join(broadcast_if_small(old_files.select(*landing.DELIVERY_KEY)),
                            landing.DELIVERY_KEY, "left_anti")
     ledger = materialize(landing.mark_current(
         old_files.select(*LEDGER_COLUMNS).unionByName(fresh.select(*LEDGER_COLUMNS))

@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from shiftpanel.functions.codes import SINGLE_SHIFT, file_year, site_code, sum_or_zero
+from shiftpanel.functions.joins import broadcast_if_small
 
 TOTALS_COLUMNS = ["anio", "file_name", "filas", "sedes", "matricula", "matricula_unica"]
 
@@ -56,7 +57,7 @@ def year_totals(partials: DataFrame) -> DataFrame:
     per_delivery = partials.groupBy("anio", "file_name", "delivered_at").agg(F.max("has_a").alias("layout_a"))
     latest = per_delivery.groupBy("anio").agg(F.max("delivered_at").alias("delivered_at"))
     current = per_delivery.join(latest, ["anio", "delivered_at"], "left_semi")
-    rows = partials.join(F.broadcast(current), ["anio", "file_name", "delivered_at"], "inner")
+    rows = partials.join(broadcast_if_small(current), ["anio", "file_name", "delivered_at"], "inner")
     total = F.when(F.col("layout_a"), F.col("sum_a")).otherwise(F.col("sum_b"))
     unica = F.when(F.col("layout_a"), F.col("unica_a")).otherwise(F.col("unica_b"))
     return rows.groupBy("anio", "file_name").agg(

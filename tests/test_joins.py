@@ -1,0 +1,50 @@
+"""Broadcast only behind a row-count bound; beyond it the planner's join stays."""
+
+from __future__ import annotations
+
+import io
+from contextlib import redirect_stdout
+
+from shiftpanel.functions.joins import broadcast_if_small
+
+
+def _plan(df) -> str:
+    buf = io.StringIO()
+    with redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue()
+
+
+def _joined(spark, small_rows: int, max_rows: int) -> str:
+    big = spark.range(0, 5000).withColumnRenamed("id", "k")
+    small = spark.range(0, small_rows).withColumnRenamed("id", "k")
+    return _plan(big.join(broadcast_if_small(small, max_rows), "k", "left_semi"))
+
+
+def test_small_side_is_broadcast(spark):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in _joined(spark, 10, 10)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_side_over_the_bound_is_not_forced(spark):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _joined(spark, 11, 10)
+        assert "BroadcastHashJoin" not in plan
+        assert "SortMergeJoin" in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_result_is_the_same_either_way(spark):
+    big = spark.range(0, 300).withColumnRenamed("id", "k")
+    small = spark.range(0, 300, 7).withColumnRenamed("id", "k")
+    forced = big.join(broadcast_if_small(small, 1000), "k").orderBy("k").collect()
+    plain = big.join(broadcast_if_small(small, 5), "k").orderBy("k").collect()
+    assert forced == plain
+    assert [r.k for r in forced] == list(range(0, 300, 7))
