@@ -177,6 +177,14 @@ def unit_weights(units: DataFrame, draws: int, seed: int) -> DataFrame:
     return expanded.withColumn("w", _poisson_one(u).cast("double"))
 
 
+def sample_sd(values: F.Column) -> F.Column:
+    """Sample standard deviation of an array of doubles, summed in array order (null below 2 values)."""
+    n = F.size(values).cast("double")
+    mean = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x) / n
+    squares = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean))
+    return F.when(n >= 2, F.sqrt(squares / (n - 1.0)))
+
+
 def bootstrap_att(panel: DataFrame, outcome: str = DEFAULT_OUTCOME, draws: int = BOOTSTRAP_DRAWS,
                   seed: int = BOOTSTRAP_SEED, level: float = 0.95) -> DataFrame:
     """Standard errors and percentile bands of ATT(g, t) and of the event-time effects.
@@ -218,16 +226,30 @@ def bootstrap_att(panel: DataFrame, outcome: str = DEFAULT_OUTCOME, draws: int =
         .join(sizes, ["g", "draw"], "inner")
         .withColumn("e", F.col("t") - F.col("g"))
         .groupBy("e", "draw")
-        .agg(F.try_divide(F.sum(F.col("n_g") * F.col("att_b")), F.sum("n_g")).alias("att_b"))
+        # At most one term per cohort, sorted by cohort, so the weighted sum is
+        # added in the same order on every run.
+        .agg(F.sort_array(F.collect_list(F.struct("g", "n_g", "att_b"))).alias("_c"))
+        .select("e", "draw", F.try_divide(
+            F.aggregate("_c", F.lit(0.0), lambda acc, c: acc + c["n_g"] * c["att_b"]),
+            F.aggregate("_c", F.lit(0.0), lambda acc, c: acc + c["n_g"]),
+        ).alias("att_b"))
     )
 
     lo, hi = (1.0 - level) / 2.0, 1.0 - (1.0 - level) / 2.0
 
     def summary(df: DataFrame, keys: list[str]) -> DataFrame:
+        # A group holds one value per draw (``draws`` of them, a parameter), so
+        # the values are sorted and the standard deviation is summed in that
+        # fixed order: the same seed gives the same bits on every run, whatever
+        # order the partitions arrive in.
         q = F.percentile(F.col("att_b"), F.array(F.lit(lo), F.lit(hi)))
-        return df.filter(F.col("att_b").isNotNull()).groupBy(*keys).agg(
-            F.stddev_samp("att_b").alias("se"), q.alias("_q"), F.count(F.lit(1)).cast("int").alias("draws")
-        ).select(*keys, "se", F.col("_q")[0].alias("lower"), F.col("_q")[1].alias("upper"), "draws")
+        per_key = df.filter(F.col("att_b").isNotNull()).groupBy(*keys).agg(
+            F.sort_array(F.collect_list("att_b")).alias("_v"), q.alias("_q"),
+        )
+        return per_key.select(
+            *keys, sample_sd(F.col("_v")).alias("se"), F.col("_q")[0].alias("lower"),
+            F.col("_q")[1].alias("upper"), F.size("_v").alias("draws"),
+        )
 
     point = group_time_att(panel, outcome)
     gt = point.join(summary(per_draw, ["g", "t"]), ["g", "t"], "left").select(
