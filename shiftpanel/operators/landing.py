@@ -24,6 +24,7 @@ from shiftpanel.functions.codes import (
     trim_unicode,
 )
 from shiftpanel.functions.joins import broadcast_if_small
+from shiftpanel.session import stored_if_possible
 
 DELIVERY_KEY = ["file_name", "delivered_at"]
 
@@ -85,10 +86,13 @@ class Ledger:
     ``frame`` has one row per delivered file. Up to ``limit`` files its rows are
     collected once (delivery times as epoch microseconds, free of time-zone
     conversions) and reused for every predicate and year list built from it.
+    Beyond ``limit`` the table is written once under the shared checkpoint
+    folder (unless ``stored`` says it already is), so the later size check and
+    join read that small table instead of aggregating the enrolment again.
     """
 
     def __init__(self, frame: DataFrame, limit: int = MAX_LISTED_FILES, rows: list | None = None,
-                 listed: bool = False):
+                 listed: bool = False, stored: bool = False):
         self.frame = frame
         if listed:
             self.rows = rows
@@ -97,6 +101,8 @@ class Ledger:
             "file_name", F.unix_micros("delivered_at").alias("us"), "anio", "layout_a", "actual"
         ).limit(limit + 1).collect()
         self.rows = None if len(picked) > limit else picked
+        if self.rows is None and not stored:
+            self.frame = stored_if_possible(frame, "ledger")
 
     def current(self) -> "Ledger":
         """The latest delivery of every year."""

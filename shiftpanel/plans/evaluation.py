@@ -127,7 +127,7 @@ def evaluate(i: Inputs, output: str, threshold: float = linkage.DEFAULT_THRESHOL
     """
     spark = i.spark
     checkpoint_dir(spark)
-    files = landing.Ledger(materialize(landing.deliveries(i.enrolment), "ledger"))
+    files = landing.Ledger(materialize(landing.deliveries(i.enrolment), "ledger"), stored=True)
     current = landing.current_enrolment(i.enrolment, files)
     facts = materialize(linkage.site_years(current, with_checks=True), "site_years")
     checks = quality.checks_from_site_years(files, facts)

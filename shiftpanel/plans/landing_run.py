@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftpanel.functions.joins import broadcast_if_small
+from shiftpanel.session import stored_if_possible
 from shiftpanel.operators import landing, quality
 
 LEDGER_COLUMNS = ["file_name", "delivered_at", "filas", "layout_a", "layout_b", "anio"]
@@ -48,7 +49,8 @@ def land_enrolment_table(spark: SparkSession, enrolment: DataFrame, target: str)
     Rows go to ``target/enrolment`` partitioned by ``anio``; the ledger to
     ``target/ledger``.
     """
-    delivered = landing.deliveries(enrolment).select(*LEDGER_COLUMNS)
+    # One row per delivered file, read by several steps below: written once.
+    delivered = stored_if_possible(landing.deliveries(enrolment).select(*LEDGER_COLUMNS), "deliveries")
     recorded = read_ledger(spark, target)
     if recorded is None:
         fresh, known = delivered, None

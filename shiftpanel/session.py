@@ -42,3 +42,19 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_dir(spark, purpose)
     df.write.mode("error").parquet(path)
     return spark.read.parquet(path)
+
+
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    """Whether the session names a shared checkpoint folder."""
+    return bool(spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir())
+
+
+def stored_if_possible(df: DataFrame, purpose: str) -> DataFrame:
+    """``materialize(df)`` when a shared checkpoint folder is named, else ``df`` unchanged.
+
+    For small derived tables (one row per delivered file) that several later
+    steps read: written once, each later count or join reads a few files
+    instead of re-aggregating the table they came from. Without a checkpoint
+    folder the plan stays lazy and is recomputed by each reader.
+    """
+    return materialize(df, purpose) if has_checkpoint_dir(df.sparkSession) else df

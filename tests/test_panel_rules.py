@@ -140,3 +140,21 @@ def test_mass_balance_holds(spark):
                                                          builders.crosswalk(spark, [])))
     r = linkage.mass_balance(sites, linked, linkage.municipal_panel(linked)).first()
     assert (r.matricula, r.matricula_panel, r.matricula_sin_mpio, r.cuadra) == (12.0, 5.0, 7.0, True)
+
+
+def test_ledger_join_path_matches_literal_predicates(spark):
+    """Past the literal-predicate limit the ledger is stored and joined; the rows are the same."""
+    from shiftpanel.sources.tables import Inputs
+    from tests.conftest import data_dir
+
+    enrolment = Inputs(spark, data_dir("odd")).enrolment
+    listed = landing.Ledger(landing.deliveries(enrolment))
+    joined = landing.Ledger(landing.deliveries(enrolment), limit=0)
+    assert listed.rows is not None and joined.rows is None
+    assert joined.years() == listed.years()
+
+    def rows(ledger):
+        return sorted(landing.current_enrolment(enrolment, ledger).collect(), key=repr)
+
+    expected = rows(listed)
+    assert expected and rows(joined) == expected
