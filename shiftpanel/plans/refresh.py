@@ -57,8 +57,9 @@ def incremental_year_refresh(spark: SparkSession, output: str, new_enrolment: Da
     old_sites = spark.read.parquet(f"{base}/{STATE}/site_years")
     old_dir = spark.read.parquet(f"{base}/{STATE}/directory")
 
-    # Deliveries not seen before; the ledger is one row per delivered file.
-    delivered = landing.deliveries(new_enrolment)
+    # Deliveries not seen before; the ledger is one row per delivered file,
+    # written once because the steps below read it several times.
+    delivered = materialize(landing.deliveries(new_enrolment), "deliveries")
     fresh = delivered.join(broadcast_if_small(old_files.select(*landing.DELIVERY_KEY)),
                            landing.DELIVERY_KEY, "left_anti")
     ledger = materialize(landing.mark_current(
