@@ -44,6 +44,10 @@ class UnknownCodeError(RuntimeError):
     """A panel municipality code is missing from the official list."""
 
 
+SHOWN_FAILURES = 50
+"""Failing rows quoted in an error message; the message also gives how many there are."""
+
+
 def check_balance(balance: DataFrame) -> None:
     """Stop when any year's mass balance fails (one row per year)."""
     bad = [r.asDict() for r in balance.filter(~F.col("cuadra")).collect()]
@@ -52,10 +56,15 @@ def check_balance(balance: DataFrame) -> None:
 
 
 def check_codes(missing: DataFrame) -> None:
-    """Stop when panel codes are missing from the official list (a handful of rows at most)."""
-    rows = [tuple(r) for r in missing.orderBy("cod_mpio").collect()]
-    if rows:
-        raise UnknownCodeError(f"{len(rows)} panel code(s) not in the official list: {rows}")
+    """Stop when panel codes are missing from the official list.
+
+    Only the first ``SHOWN_FAILURES`` codes reach the driver for the message;
+    the total is counted on the cluster.
+    """
+    shown = [tuple(r) for r in missing.orderBy("cod_mpio").limit(SHOWN_FAILURES).collect()]
+    if shown:
+        total = len(shown) if len(shown) < SHOWN_FAILURES else missing.count()
+        raise UnknownCodeError(f"{total} panel code(s) not in the official list, first ones: {shown}")
 
 
 def read_latest(spark: SparkSession, output: str) -> str | None:

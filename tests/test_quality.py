@@ -108,3 +108,17 @@ def test_checks_from_site_years_match_row_checks(spark):
                                                      i.site_directory, i.code_crosswalk,
                                                      i.municipality_codes).collect()}
     assert direct and direct == via_facts
+
+
+def test_code_check_counts_all_and_quotes_the_first(spark):
+    from shiftpanel.plans import evaluation
+
+    evaluation.check_codes(spark.createDataFrame([], "cod_mpio string"))
+    many = spark.range(evaluation.SHOWN_FAILURES + 7).select(F.format_string("%05d", "id").alias("cod_mpio"))
+    with pytest.raises(evaluation.UnknownCodeError) as err:
+        evaluation.check_codes(many)
+    message = str(err.value)
+    assert message.startswith(f"{evaluation.SHOWN_FAILURES + 7} panel code(s)")
+    assert "('00000',)" in message and f"'{evaluation.SHOWN_FAILURES:05d}'" not in message
+    with pytest.raises(evaluation.UnknownCodeError, match="^2 panel code"):
+        evaluation.check_codes(many.limit(2))
