@@ -23,6 +23,7 @@ from shiftpanel.operators import (
     quality,
     regression,
 )
+from shiftpanel.session import stored_if_possible
 from shiftpanel.sources.tables import Inputs
 
 THRESHOLD = linkage.DEFAULT_THRESHOLD
@@ -48,6 +49,20 @@ def _department(i: Inputs, threshold: float = THRESHOLD) -> DataFrame:
     return cohorts.department_panel(_panel(i), threshold)
 
 
+def _shared_panel(i: Inputs, threshold: float = THRESHOLD) -> DataFrame:
+    """The municipal panel for jobs that read it more than once (or list its years first).
+
+    The panel is small (one row per municipality and year) but comes from every
+    current enrolment row; it is written once under the shared checkpoint
+    folder so that each later read does not aggregate the enrolment again.
+    """
+    return stored_if_possible(_panel(i, threshold), "panel")
+
+
+def _shared_department(i: Inputs, threshold: float = THRESHOLD) -> DataFrame:
+    return cohorts.department_panel(_shared_panel(i, threshold), threshold)
+
+
 def _current(i: Inputs) -> DataFrame:
     return landing.current_enrolment(i.enrolment)
 
@@ -95,7 +110,8 @@ def reassigned_sites(spark: SparkSession, folder: str) -> DataFrame:
 def mass_balance_check(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
     files = landing.Ledger(landing.deliveries(i.enrolment))
-    sites = linkage.site_years(landing.current_enrolment(i.enrolment, files))
+    # The site-year facts feed the year totals, the link and the panel: stored once.
+    sites = stored_if_possible(linkage.site_years(landing.current_enrolment(i.enrolment, files)), "site_years")
     directory = landing.clean_directory(i.site_directory, i.code_crosswalk, landing.enrolment_years(files))
     linked = linkage.link(sites, directory)
     return linkage.mass_balance(sites, linked, linkage.municipal_panel(linked))
@@ -190,9 +206,9 @@ def yearly_expansion(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.yearly_expansion(_panel(Inputs(spark, folder)))
 
 
-def _survey_sweep(i: Inputs) -> DataFrame:
-    dept = cohorts.published(_department(i), i.survey_departments)
-    return cohorts.threshold_sweep(dept, "cod_dpto")
+def _survey_sweep(i: Inputs, dept: DataFrame | None = None) -> DataFrame:
+    published = cohorts.published(_department(i) if dept is None else dept, i.survey_departments)
+    return cohorts.threshold_sweep(published, "cod_dpto")
 
 
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,12 +216,14 @@ def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def threshold_sweep_wide(spark: SparkSession, folder: str) -> DataFrame:
-    return cohorts.sweep_wide(_survey_sweep(Inputs(spark, folder)))
+    i = Inputs(spark, folder)
+    return cohorts.sweep_wide(_survey_sweep(i, _shared_department(i)))
 
 
 def never_treated_max_coverage(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
-    return cohorts.never_treated_max(_survey_sweep(i), _department(i), i.survey_departments)
+    dept = _shared_department(i)
+    return cohorts.never_treated_max(_survey_sweep(i, dept), dept, i.survey_departments)
 
 
 def municipal_threshold_sweep(spark: SparkSession, folder: str,
@@ -225,12 +243,12 @@ def survey_cohort_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def survey_coverage_wide(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
-    return cohorts.survey_coverage_wide(_department(i), i.survey_departments)
+    return cohorts.survey_coverage_wide(_shared_department(i), i.survey_departments)
 
 
 def not_yet_treated_controls(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
-    return cohorts.not_yet_treated_controls(_department(i), i.survey_departments)
+    return cohorts.not_yet_treated_controls(_shared_department(i), i.survey_departments)
 
 
 def adoption_reversals(spark: SparkSession, folder: str, threshold: float = THRESHOLD) -> DataFrame:
@@ -244,34 +262,34 @@ def cohort_baseline_profile(spark: SparkSession, folder: str) -> DataFrame:
 # Effects --------------------------------------------------------------------------
 
 def group_time_att(spark: SparkSession, folder: str, outcome: str = effects.DEFAULT_OUTCOME) -> DataFrame:
-    return effects.group_time_att(_panel(Inputs(spark, folder)), outcome)
+    return effects.group_time_att(_shared_panel(Inputs(spark, folder)), outcome)
 
 
 def group_time_att_not_yet(spark: SparkSession, folder: str,
                            outcome: str = effects.DEFAULT_OUTCOME) -> DataFrame:
-    return effects.group_time_att(_panel(Inputs(spark, folder)), outcome, not_yet=True)
+    return effects.group_time_att(_shared_panel(Inputs(spark, folder)), outcome, not_yet=True)
 
 
 def event_time_att(spark: SparkSession, folder: str, outcome: str = effects.DEFAULT_OUTCOME) -> DataFrame:
-    panel = _panel(Inputs(spark, folder))
+    panel = _shared_panel(Inputs(spark, folder))
     return effects.event_time_att(effects.group_time_att(panel, outcome), panel)
 
 
 def att_bootstrap_inference(spark: SparkSession, folder: str, outcome: str = effects.DEFAULT_OUTCOME,
                             draws: int = effects.BOOTSTRAP_DRAWS, seed: int = effects.BOOTSTRAP_SEED) -> DataFrame:
-    return effects.bootstrap_att(_panel(Inputs(spark, folder)), outcome, draws, seed)
+    return effects.bootstrap_att(_shared_panel(Inputs(spark, folder)), outcome, draws, seed)
 
 
 def twfe_adoption_effect(spark: SparkSession, folder: str,
                          outcome: str = regression.DEFAULT_OUTCOME) -> DataFrame:
     """Two-way fixed-effects estimate of adoption on a panel outcome (robustness comparison)."""
-    return regression.twfe_effect(_panel(Inputs(spark, folder)), outcome)
+    return regression.twfe_effect(_shared_panel(Inputs(spark, folder)), outcome)
 
 
 def sun_abraham_event_study(spark: SparkSession, folder: str,
                             outcome: str = regression.DEFAULT_OUTCOME) -> DataFrame:
     """Interaction-weighted event-study estimates by cohort and relative year."""
-    return regression.sun_abraham(_panel(Inputs(spark, folder)), outcome)
+    return regression.sun_abraham(_shared_panel(Inputs(spark, folder)), outcome)
 
 
 # Anomalies ----------------------------------------------------------------------
@@ -288,7 +306,7 @@ def neighbour_ratio_department(spark: SparkSession, folder: str) -> DataFrame:
 
 def neighbour_ratio_department_wide(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
-    dept = _department(i)
+    dept = _shared_department(i)
     rated = anomalies.neighbour_ratio_department(dept, i.municipality_codes)
     return cohorts.wide_by_year(rated, ["cod_dpto", "dpto"], "razon", cohorts.panel_years(dept))
 
@@ -318,7 +336,7 @@ def unbalanced_units(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def department_enrolment_wide(spark: SparkSession, folder: str, department: str = DEPARTMENT) -> DataFrame:
-    panel = _panel(Inputs(spark, folder))
+    panel = _shared_panel(Inputs(spark, folder))
     return anomalies.department_enrolment_wide(panel, department, cohorts.panel_years(panel))
 
 

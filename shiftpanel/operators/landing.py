@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shiftpanel.functions.codes import (
     clean_code,
@@ -85,10 +86,11 @@ class Ledger:
 
     ``frame`` has one row per delivered file. Up to ``limit`` files its rows are
     collected once (delivery times as epoch microseconds, free of time-zone
-    conversions) and reused for every predicate and year list built from it.
-    Beyond ``limit`` the table is written once under the shared checkpoint
-    folder (unless ``stored`` says it already is), so the later size check and
-    join read that small table instead of aggregating the enrolment again.
+    conversions) and reused for every predicate and year list built from it;
+    ``frame`` then becomes a local table of those rows, so later joins and
+    rules read it instead of aggregating the enrolment again. Beyond ``limit``
+    the table is written once under the shared checkpoint folder (unless
+    ``stored`` says it already is), for the same reason.
     """
 
     def __init__(self, frame: DataFrame, limit: int = MAX_LISTED_FILES, rows: list | None = None,
@@ -97,12 +99,19 @@ class Ledger:
         if listed:
             self.rows = rows
             return
-        picked = frame.select(
-            "file_name", F.unix_micros("delivered_at").alias("us"), "anio", "layout_a", "actual"
-        ).limit(limit + 1).collect()
+        as_micros = [F.unix_micros(c).alias("us") if c == "delivered_at" else F.col(c) for c in frame.columns]
+        picked = frame.select(*as_micros).limit(limit + 1).collect()
         self.rows = None if len(picked) > limit else picked
-        if self.rows is None and not stored:
-            self.frame = stored_if_possible(frame, "ledger")
+        if self.rows is None:
+            if not stored:
+                self.frame = stored_if_possible(frame, "ledger")
+            return
+        fields = [T.StructField("us", T.LongType()) if f.name == "delivered_at" else f
+                  for f in frame.schema.fields]
+        local = frame.sparkSession.createDataFrame(picked, T.StructType(fields))
+        self.frame = local.select(
+            *[F.timestamp_micros("us").alias(c) if c == "delivered_at" else F.col(c) for c in frame.columns]
+        )
 
     def current(self) -> "Ledger":
         """The latest delivery of every year."""

@@ -7,7 +7,7 @@ failure together and stop before writing anything.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftpanel.functions.codes import (
@@ -38,6 +38,21 @@ def _rule(df: DataFrame, name: str, n: str = "n") -> DataFrame:
     )
 
 
+def _rules(df: DataFrame, counts: dict[str, Column]) -> DataFrame:
+    """Several rules over one per-file table, in one pass: a row per failing (rule, file).
+
+    Reading the table once keeps its aggregate whole; one select per rule would
+    let column pruning split it into one aggregate (and one scan) per rule.
+    """
+    pairs = F.array(*[F.struct(F.lit(name).alias("regla"), c.cast("bigint").alias("n"))
+                      for name, c in counts.items()])
+    return (
+        df.select(F.col("file_name").cast("string").alias("file_name"), F.inline(pairs))
+        .filter(F.col("n") > 0)
+        .select(*VIOLATION_COLUMNS)
+    )
+
+
 def enrolment_file_checks(enrolment: DataFrame, files: DataFrame) -> DataFrame:
     """Per delivered file: rows, rows with a bad year, rows with a bad site code, measure present.
 
@@ -122,9 +137,7 @@ def rule_rows(ledger: landing.Ledger, checks: DataFrame, site_directory: DataFra
     current = ledger.current()
     years = ledger.years()
     no_year = files.filter(F.col("anio").isNull()).groupBy("file_name").agg(F.sum("filas").alias("n"))
-    no_measure = checks.select(
-        "file_name", F.when(~(F.col("layout_a") | F.col("layout_b")), 1).otherwise(0).alias("n")
-    )
+    no_measure = F.when(~(F.col("layout_a") | F.col("layout_b")), 1).otherwise(0)
     dir_years = landing.directory_rows(site_directory).select("anio").distinct()
     no_directory = current.frame.join(dir_years, "anio", "left_anti").select("file_name", F.lit(1).alias("n"))
     dchecks = directory_file_checks(site_directory, years)
@@ -135,13 +148,11 @@ def rule_rows(ledger: landing.Ledger, checks: DataFrame, site_directory: DataFra
 
     parts = [
         _rule(no_year, "enrolment_sin_anio"),
-        _rule(checks, "enrolment_anio", "anio_malo"),
-        _rule(checks, "enrolment_codigo", "codigo_malo"),
-        _rule(no_measure, "enrolment_sin_matricula"),
+        _rules(checks, {"enrolment_anio": F.col("anio_malo"), "enrolment_codigo": F.col("codigo_malo"),
+                        "enrolment_sin_matricula": no_measure}),
         _rule(no_directory, "caratula_faltante"),
-        _rule(dchecks, "caratula_anio", "otro_anio"),
-        _rule(dchecks, "caratula_repetida", "repetidas"),
-        _rule(dchecks, "caratula_codigo", "codigo_malo"),
+        _rules(dchecks, {"caratula_anio": F.col("otro_anio"), "caratula_repetida": F.col("repetidas"),
+                         "caratula_codigo": F.col("codigo_malo")}),
         _rule(cw_repeated.select(no_file, "n"), "equivalencia_repetida"),
         _rule(cw_unknown.select(no_file, "n"), "equivalencia_destino"),
     ]
