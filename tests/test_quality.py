@@ -122,3 +122,12 @@ def test_code_check_counts_all_and_quotes_the_first(spark):
     assert "('00000',)" in message and f"'{evaluation.SHOWN_FAILURES:05d}'" not in message
     with pytest.raises(evaluation.UnknownCodeError, match="^2 panel code"):
         evaluation.check_codes(many.limit(2))
+
+
+def test_rules_of_one_table_keep_only_positive_counts(spark):
+    table = spark.createDataFrame(
+        [("a.csv", 2, 0), ("b.csv", 0, None), ("c.csv", None, 3)], "file_name string, x int, y int"
+    )
+    found = quality._rules(table, {"regla_x": F.col("x"), "regla_y": F.col("y")})
+    assert found.columns == quality.VIOLATION_COLUMNS
+    assert sorted(tuple(r) for r in found.collect()) == [("regla_x", "a.csv", 2), ("regla_y", "c.csv", 3)]
