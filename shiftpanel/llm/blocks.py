@@ -9,6 +9,7 @@ executors use larger blocks, and the rows stay few.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -17,11 +18,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftpanel.llm.storage import stored
+from shiftpanel.llm.storage import shared_folder
 from shiftpanel.llm.words import buffers
 
 #: Bytes of text in a block, if its documents allow.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
+#: Documents in a block at most, so that block << 16 | row numbers every document.
+BLOCK_ROWS = 1 << 15
 
 
 def pieces(batch: pa.RecordBatch, size: int = BLOCK_BYTES, column: str = "text") -> Iterator[pa.RecordBatch]:
@@ -29,7 +32,7 @@ def pieces(batch: pa.RecordBatch, size: int = BLOCK_BYTES, column: str = "text")
     bounds = buffers(batch.column(column))[1]
     at = 0
     while at < batch.num_rows:
-        to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + size, "right")) - 1)
+        to = min(at + BLOCK_ROWS, max(at + 1, int(np.searchsorted(bounds, bounds[at] + size, "right")) - 1))
         yield batch.slice(at, to - at)
         at = to
 
@@ -47,10 +50,14 @@ def unpack(packed: bytes) -> pa.RecordBatch:
 
 
 def blocks_of(docs: DataFrame, size: int = BLOCK_BYTES) -> DataFrame:
-    """``docs`` (with a column text) as a stored table of blocks: block, documents, text_bytes, rows."""
+    """``docs`` (with a column text) as a stored table of blocks: block, documents, text_bytes, rows.
+
+    The table is bucketed by block, so that what is found out about documents can meet
+    them again without moving their texts.
+    """
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 28
+        number = TaskContext.get().partitionId() << 20
         for batch in batches:
             for part in pieces(batch, size):
                 yield pa.RecordBatch.from_pydict(
@@ -58,7 +65,11 @@ def blocks_of(docs: DataFrame, size: int = BLOCK_BYTES) -> DataFrame:
                 )
                 number += 1
 
-    return stored(docs.mapInArrow(packed, "block long, documents long, text_bytes long, rows binary"), "blocks")
+    spark, name = docs.sparkSession, f"blocks_{uuid.uuid4().hex}"
+    made = docs.mapInArrow(packed, "block long, documents long, text_bytes long, rows binary")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    made.write.bucketBy(parts, "block").option("path", f"{shared_folder(spark)}/{name}").option("compression", "none").saveAsTable(name)
+    return spark.table(name)
 
 
 def corpus_bytes(blocks: DataFrame) -> int:
@@ -66,6 +77,17 @@ def corpus_bytes(blocks: DataFrame) -> int:
     return blocks.agg(F.sum("text_bytes")).first()[0] or 0
 
 
+def with_rows(blocks: DataFrame, about: DataFrame, run: Callable[[pa.RecordBatch, pa.Table], pa.Table], schema: str) -> DataFrame:
+    """``run`` for every block that ``about`` has rows for (by its column block): its documents, those rows."""
+
+    def meet(left: pa.Table, right: pa.Table) -> pa.Table:
+        if not left.num_rows or not right.num_rows:
+            return pa.table({f.split()[0]: [] for f in schema.split(", ")})
+        return run(unpack(left.column("rows")[0].as_buffer()), right)
+
+    return blocks.select("block", "rows").groupBy("block").cogroup(about.groupBy("block")).applyInArrow(meet, schema)
+
+
 def asked(blocks: DataFrame, ask: Callable[[pa.RecordBatch], Iterator[tuple[int, bytes]]]) -> DataFrame:
     """What every block asks: ``ask`` yields (group, packed keys) for the documents of a block."""
 

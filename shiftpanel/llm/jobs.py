@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftpanel.llm import repeats
+from shiftpanel.llm import near_copies, repeats
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,3 +17,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its words, those in passages of 35 words that repeat anywhere, and a digest of the rest."""
     found = repeats.without_repeats(table(spark, folder, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the group of near copies that it belongs to."""
+    return near_copies.near_copies(table(spark, folder, "documents"))

@@ -22,7 +22,7 @@ from shiftpanel.llm import blocks as B
 from shiftpanel.llm.words import Words, ranges, runs, words
 
 #: Suffixes in a group, and prefix lengths to choose from.
-GROUP_SUFFIXES = 2_000_000
+GROUP_SUFFIXES = 1_000_000
 PREFIX_WORDS = (1, 2, 4)
 #: Counters per prefix length; the plan that tasks get has this fixed size.
 SLOTS = 1 << 14
