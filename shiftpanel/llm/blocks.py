@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shiftpanel.llm.storage import shared_folder
 from shiftpanel.llm.words import buffers
@@ -80,9 +82,11 @@ def corpus_bytes(blocks: DataFrame) -> int:
 def with_rows(blocks: DataFrame, about: DataFrame, run: Callable[[pa.RecordBatch, pa.Table], pa.Table], schema: str) -> DataFrame:
     """``run`` for every block that ``about`` has rows for (by its column block): its documents, those rows."""
 
+    empty = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+
     def meet(left: pa.Table, right: pa.Table) -> pa.Table:
         if not left.num_rows or not right.num_rows:
-            return pa.table({f.split()[0]: [] for f in schema.split(", ")})
+            return empty
         return run(unpack(left.column("rows")[0].as_buffer()), right)
 
     return blocks.select("block", "rows").groupBy("block").cogroup(about.groupBy("block")).applyInArrow(meet, schema)
@@ -103,11 +107,17 @@ def asked(blocks: DataFrame, ask: Callable[[pa.RecordBatch], Iterator[tuple[int,
 
 
 def answered(questions: DataFrame, answer: Callable[[list[bytes]], list[bytes]]) -> DataFrame:
-    """The answers of every group: ``answer`` gets the keys of all blocks and returns as many answers."""
+    """The answers of every group: ``answer`` gets the keys of all blocks and returns as many answers.
+
+    One more answer is about the group as a whole, and is kept for block -1.
+    """
 
     def run(table: pa.Table) -> pa.Table:
         found = answer([k.as_buffer() for k in table.column("keys")])
-        return pa.table({"block": table.column("block"), "part": table.column("part"), "found": pa.array(found, pa.binary())})
+        about = [table.column("block").to_pylist(), table.column("part").to_pylist()]
+        if len(found) > table.num_rows:
+            about = [about[0] + [-1], about[1] + about[1][:1]]
+        return pa.table({"block": about[0], "part": about[1], "found": pa.array(found, pa.binary())})
 
     return questions.groupBy("part").applyInArrow(run, "block long, part long, found binary")
 

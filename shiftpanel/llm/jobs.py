@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftpanel.llm import near_copies, repeats
+from shiftpanel.llm import language_model, near_copies, repeats
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,3 +22,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the group of near copies that it belongs to."""
     return near_copies.near_copies(table(spark, folder, "documents"))
+
+
+def text_probability(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text's probability under a language model of six sevenths of the documents."""
+    docs = table(spark, folder, "documents")
+    return language_model.scored(docs, "crc32(cast(doc_id as string)) % 7 = 2")

@@ -117,7 +117,10 @@ def _sets(rows: pa.RecordBatch, index: np.ndarray, k: int) -> tuple[np.ndarray,
 
 
 def _described(blocks: DataFrame, k: int) -> DataFrame:
-    """One row per document: doc (its number), doc_id, n_shingles and a 128-bit digest of its set."""
+    """One row per document: doc (its number), doc_id, n_shingles, a 128-bit digest of its set, and a sample.
+
+    The sample has the quarter of the set in a fixed part of the universe, as 16-bit images.
+    """
 
     def run(batches):
         for batch in batches:
@@ -128,9 +131,12 @@ def _described(blocks: DataFrame, k: int) -> DataFrame:
                 np.cumsum(mixed(sets), out=sums[0][1:])
                 np.cumsum(mixed(sets ^ np.uint64(0x5851F42D4C957F2D)), out=sums[1][1:])
                 one, two = ((s[first[1:]] - s[first[:-1]]).view(np.int64) for s in sums)
-                yield pa.RecordBatch.from_pydict({"doc": (block << 16) + np.arange(rows.num_rows), "doc_id": rows.column("doc_id"), "n_shingles": np.diff(first), "one": one, "two": two})
+                low = sets >> np.uint64(62) == 0
+                image, ends = (sets[low] >> np.uint64(40)).astype(np.uint16), np.concatenate([[0], np.cumsum(low)])[first]
+                samples = pa.array([np.unique(image[a:b]).tobytes() for a, b in zip(ends, ends[1:])], pa.binary())
+                yield pa.RecordBatch.from_pydict({"doc": (block << 16) + np.arange(rows.num_rows), "doc_id": rows.column("doc_id"), "n_shingles": np.diff(first), "one": one, "two": two, "sample": samples})
 
-    return stored(blocks.select("block", "rows").mapInArrow(run, "doc long, doc_id long, n_shingles long, one long, two long"), "sets")
+    return stored(blocks.select("block", "rows").mapInArrow(run, "doc long, doc_id long, n_shingles long, one long, two long, sample binary"), "sets")
 
 
 def _pairs(sigs: np.ndarray, docs: np.ndarray, labels: np.ndarray, probes: np.ndarray | None, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -167,6 +173,24 @@ def _pairs(sigs: np.ndarray, docs: np.ndarray, labels: np.ndarray, probes: np.nd
     return pairs[:, 0], pairs[:, 1], popular
 
 
+def _possible(pairs: DataFrame, described: DataFrame, t: float) -> DataFrame:
+    """The pairs that sizes and samples don't rule out.
+
+    Samples of similar sets differ in no more values than the sets themselves may.
+    """
+    of = lambda end: described.select(F.col("doc").alias(end), F.col("n_shingles").alias(f"n_{end}"), F.col("sample").alias(f"sample_{end}"))
+    allowed = F.floor(F.lit((1 - t) / (1 + t)) * (F.col("n_a") + F.col("n_b")) + 1e-6)
+
+    def run(batches):
+        for batch in batches:
+            samples = [[np.frombuffer(x.as_buffer(), np.uint16) for x in batch.column(c)] for c in ("sample_a", "sample_b")]
+            apart = np.array([len(x) + len(y) - 2 * len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*samples)])
+            yield batch.select(["a", "b"]).filter(pa.array(apart <= batch.column("allowed").to_numpy()))
+
+    sized = pairs.join(of("a"), "a").join(of("b"), "b").where(F.least("n_a", "n_b") >= F.lit(t - 1e-9) * F.greatest("n_a", "n_b"))
+    return stored(sized.select("a", "b", "sample_a", "sample_b", allowed.alias("allowed")).mapInArrow(run, "a long, b long"), "possible")
+
+
 def _verified(blocks: DataFrame, pairs: DataFrame, t: float, k: int) -> DataFrame:
     """The pairs (a, b) whose whole sets have a Jaccard similarity of ``t`` or more."""
 
@@ -264,7 +288,8 @@ def near_copies(docs: DataFrame, t: float = 0.75, k: int = 5, most: int = POPULA
     def link(found: DataFrame) -> DataFrame:
         """Verifies the pairs found and updates the components; returns the popular signatures."""
         nonlocal labels, links
-        new = _verified(blocks, found.where("b is not null").select("a", "b").distinct(), t, k)
+        pairs = found.where("b is not null").select("a", "b").distinct()
+        new = _verified(blocks, _possible(pairs, described, t), t, k)
         if not new.isEmpty():
             links = new if links is None else links.union(new)
             labels = components(links)
