@@ -33,9 +33,9 @@ from shiftpanel.llm.storage import stored
 from shiftpanel.llm.words import mixed, ranges, shingle_sets, words
 
 #: Components that may share a signature before it counts as popular.
-POPULAR = 12
+POPULAR = 3
 #: Text bytes behind a group of signatures.
-GROUP_BYTES = 20 << 20
+GROUP_BYTES = 8 << 20
 BAND = 1.6
 
 
@@ -142,35 +142,48 @@ def _described(blocks: DataFrame, k: int) -> DataFrame:
 def _pairs(sigs: np.ndarray, docs: np.ndarray, labels: np.ndarray, probes: np.ndarray | None, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pairs of documents with a common signature and different labels; and the rows whose signature is popular.
 
-    A signature is popular if more than ``most`` labels have it. With ``probes``, no signature is popular, and a pair has at least one probe.
+    A signature is popular if more than ``most`` labels have it. Its documents, and those of
+    labels too large to pair, are paired with the first of the first label and of the label
+    before theirs: no more pairs than rows, which join what belongs together, so that the
+    next look finds fewer labels. With ``probes``, no signature is popular, and a pair has at
+    least one probe.
     """
     order = np.lexsort((docs, labels, sigs))
     sigs, labels = sigs[order], labels[order]
     new = np.concatenate([[True], sigs[1:] != sigs[:-1]])
-    run = np.cumsum(new) - 1
-    distinct = np.bincount(run, new | np.concatenate([[True], labels[1:] != labels[:-1]])).astype(np.int64)
-    popular = order[distinct[run] > most] if probes is None else order[:0]
-    begin = np.append(np.flatnonzero(new), len(sigs))
+    new_label = new | np.concatenate([[True], labels[1:] != labels[:-1]])
+    begin = np.flatnonzero(new)
+    size = np.diff(np.append(begin, len(sigs)))
+    distinct = np.add.reduceat(new_label, begin, dtype=np.int64)
+    popular = (distinct > most) & (probes is None)
+    few = (distinct > 1) & ~popular & (size <= (8 * most if probes is None else 64))
+    linear = (distinct > 1) & ~few
     a, b = [], []
-    wanted = np.flatnonzero((distinct > 1) & ((distinct <= most) | (probes is not None)))
-    plain = np.diff(begin)[wanted] == 2
-    two = begin[wanted[plain]]
+    for i in range(1, size[few].max(initial=0)):
+        for j in range(i):
+            at = begin[few & (size > i)]
+            at = at[labels[at + i] != labels[at + j]]
+            a.append(order[at + j])
+            b.append(order[at + i])
+    rows = np.flatnonzero(np.repeat(linear, size))
+    start = np.flatnonzero(new_label)
+    group, run = np.cumsum(new_label)[rows] - 1, np.repeat(begin, size)[rows]
+    later = start[group] > run
+    for other in (run[later], start[group[later] - 1]):
+        a.append(order[other])
+        b.append(order[rows[later]])
+    after = start[np.minimum(group[~later] + 1, len(start) - 1)]
+    a.append(order[after])
+    b.append(order[rows[~later]])
+    a, b = np.concatenate(a), np.concatenate(b)
     if probes is not None:
-        two = two[probes[order[two]] | probes[order[two + 1]]]
-    a.append(order[two])
-    b.append(order[two + 1])
-    for r in wanted[~plain]:
-        rows = order[begin[r] : begin[r + 1]]
-        own = labels[begin[r] : begin[r + 1]]
-        for i in range(1, len(rows)):
-            other = rows[: np.searchsorted(own, own[i])]
-            if probes is not None and not probes[rows[i]]:
-                other = other[probes[other]]
-            a.append(other)
-            b.append(np.full(len(other), rows[i]))
-    a, b = docs[np.concatenate(a)], docs[np.concatenate(b)]
-    pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], 1), axis=0) if len(a) else np.zeros((0, 2), np.int64)
-    return pairs[:, 0], pairs[:, 1], popular
+        wanted = probes[a] | probes[b]
+        a, b = a[wanted], b[wanted]
+    low, high = np.minimum(docs[a], docs[b]), np.maximum(docs[a], docs[b])
+    by = np.lexsort((high, low))
+    low, high = low[by], high[by]
+    kept = np.concatenate([[True], (low[1:] != low[:-1]) | (high[1:] != high[:-1])])[: len(low)]
+    return low[kept], high[kept], order[np.repeat(popular, size)]
 
 
 def _possible(pairs: DataFrame, described: DataFrame, t: float) -> DataFrame:
@@ -312,7 +325,9 @@ def near_copies(docs: DataFrame, t: float = 0.75, k: int = 5, most: int = POPULA
         return pa.table({"doc": docs, "size": size, "probe": few.astype(np.int64)})
 
     popular = link(matched(classes.select("doc")))
-    if not popular.isEmpty():
+    before = None
+    while labels is not before and not popular.isEmpty():  # as long as new links join labels
+        before = labels
         again = labelled(popular).withColumn("part", F.pmod("sig", F.lit(parts)))
         popular = link(stored(again.groupBy("part").applyInArrow(rematch, CANDIDATES), "candidates"))
     if not popular.isEmpty():
