@@ -156,7 +156,7 @@ def _pairs(sigs: np.ndarray, docs: np.ndarray, labels: np.ndarray, probes: np.nd
     size = np.diff(np.append(begin, len(sigs)))
     distinct = np.add.reduceat(new_label, begin, dtype=np.int64)
     popular = (distinct > most) & (probes is None)
-    few = (distinct > 1) & ~popular & (size <= (8 * most if probes is None else 64))
+    few = (distinct > 1) & ~popular & (size <= (8 * most if probes is None else 16))
     linear = (distinct > 1) & ~few
     a, b = [], []
     for i in range(1, size[few].max(initial=0)):
@@ -290,7 +290,7 @@ def near_copies(docs: DataFrame, t: float = 0.75, k: int = 5, most: int = POPULA
 
     def rematch(table: pa.Table) -> pa.Table:
         sigs, docs, label = (table.column(c).to_numpy() for c in ("sig", "doc", "label"))
-        return _candidates(sigs.view(np.uint64), docs, label, None, most)
+        return _candidates(sigs.view(np.uint64), docs, label, None, 4 * most)
 
     def labelled(rows: DataFrame) -> DataFrame:
         """``rows`` with the label of their doc, by default the doc itself."""
@@ -335,7 +335,9 @@ def near_copies(docs: DataFrame, t: float = 0.75, k: int = 5, most: int = POPULA
         band = F.floor(F.log2("size"))
         near = [r[0] + d for r in rest.where("probe = 1").select(band).distinct().collect() for d in (-1, 0, 1)]  # one row for each power of two
         if near:
-            link(matched(labelled(rest.where(band.isin(near))).select("doc", "label", "probe")))
+            shared = popular.join(rest.where("probe = 1"), "doc", "left_semi").select("sig").distinct()
+            partners = popular.join(shared, "sig", "left_semi").select("doc").distinct()
+            link(matched(labelled(rest.where(band.isin(near)).join(partners, "doc", "left_semi")).select("doc", "label", "probe")))
     members = described.join(classes.select(*key, F.col("doc").alias("class"), "least_id"), key, "left")
     if labels is None:
         return members.select("doc_id", "n_shingles", F.coalesce("least_id", "doc_id").alias("component_id"))
