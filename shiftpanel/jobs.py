@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shiftpanel.operators import (
     anomalies,
@@ -22,8 +23,11 @@ from shiftpanel.operators import (
     profiling,
     quality,
     regression,
+    survey,
 )
-from shiftpanel.session import stored_if_possible
+from shiftpanel.plans import landing_run
+from shiftpanel.session import materialize, scratch_dir
+from shiftpanel.sources import raw_files
 from shiftpanel.sources.tables import Inputs
 
 THRESHOLD = linkage.DEFAULT_THRESHOLD
@@ -41,6 +45,12 @@ def _linked(i: Inputs) -> DataFrame:
     return linkage.linked_sites(i.enrolment, i.site_directory, i.code_crosswalk)
 
 
+def _sites_and_directory(i: Inputs) -> tuple[DataFrame, DataFrame]:
+    facts, files = landing.stored_facts(i.enrolment)
+    return (linkage.site_years(landing.site_totals(facts, files)),
+            landing.clean_directory(i.site_directory, i.code_crosswalk, landing.enrolment_years(files)))
+
+
 def _panel(i: Inputs, threshold: float = THRESHOLD) -> DataFrame:
     return linkage.municipal_panel(_linked(i), threshold)
 
@@ -56,7 +66,7 @@ def _shared_panel(i: Inputs, threshold: float = THRESHOLD) -> DataFrame:
     current enrolment row; it is written once under the shared checkpoint
     folder so that each later read does not aggregate the enrolment again.
     """
-    return stored_if_possible(_panel(i, threshold), "panel")
+    return materialize(_panel(i, threshold), "panel")
 
 
 def _shared_department(i: Inputs, threshold: float = THRESHOLD) -> DataFrame:
@@ -69,20 +79,45 @@ def _current(i: Inputs) -> DataFrame:
 
 # Landing --------------------------------------------------------------------
 
-def land_enrolment(spark: SparkSession, folder: str) -> DataFrame:
-    """Current rows of every year's latest enrolment file, typed."""
-    return _current(Inputs(spark, folder))
+def land_enrolment(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Land the current rows of every year's latest enrolment file under ``target``, by year.
 
+    A later run with the same ``target`` lands only files that are new to it.
+    Without one, the rows go to a new folder under the shared checkpoint folder.
+    """
+    target = target or scratch_dir(spark, "landed")
+    landing_run.land_enrolment_table(spark, Inputs(spark, folder).enrolment, target)
+    return landing_run.landed_enrolment(spark, target)
 
-def land_site_directory(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned directory rows (trimmed, padded, crosswalk applied) of the years with enrolment."""
+
+def land_site_directory(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Check the directories of the years with enrolment, then land them cleaned (trimmed, padded, recoded)."""
     i = Inputs(spark, folder)
     years = landing.enrolment_years(landing.deliveries(i.enrolment))
-    return landing.clean_directory(i.site_directory, i.code_crosswalk, years)
+    return landing_run.land_directory_table(spark, i.site_directory, i.code_crosswalk, i.municipality_codes, years,
+                                            target or scratch_dir(spark, "landed"))
+
+
+def landing_ledger(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Land the enrolment files as ``land_enrolment`` does; returns the record of all delivered files."""
+    recorded = landing_run.land_enrolment_table(spark, Inputs(spark, folder).enrolment,
+                                                target or scratch_dir(spark, "landed"))
+    return recorded.select("file_name", F.col("delivered_at").alias("entregado"), "anio", "filas", "actual")
+
+
+def land_raw_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of all raw enrolment files, typed and written once."""
+    return materialize(raw_files.land_enrolment_files(Inputs(spark, folder).raw_files), "landed_enrolment")
+
 
+def land_raw_directories(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of all raw site directory files, codes as typed, written once."""
+    return materialize(raw_files.land_directory_files(Inputs(spark, folder).raw_files), "landed_directories")
 
-def landing_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    return landing.landing_ledger(Inputs(spark, folder).enrolment)
+
+def raw_column_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Every required column that a raw file lacks."""
+    return raw_files.missing_columns(Inputs(spark, folder).raw_files)
 
 
 # Panel and its audits ---------------------------------------------------------
@@ -109,14 +144,17 @@ def reassigned_sites(spark: SparkSession, folder: str) -> DataFrame:
 
 def mass_balance_check(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
-    files = landing.Ledger(landing.deliveries(i.enrolment))
-    # The site-year facts feed the year totals, the link and the panel: stored once.
-    sites = stored_if_possible(linkage.site_years(landing.current_enrolment(i.enrolment, files)), "site_years")
-    directory = landing.clean_directory(i.site_directory, i.code_crosswalk, landing.enrolment_years(files))
+    sites, directory = _sites_and_directory(i)
     linked = linkage.link(sites, directory)
     return linkage.mass_balance(sites, linked, linkage.municipal_panel(linked))
 
 
+def enrolment_change_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Each municipality's change of enrolment, by sites that stayed, opened, closed or moved."""
+    sites, directory = _sites_and_directory(Inputs(spark, folder))
+    return linkage.change_sources(sites, materialize(linkage.link(sites, directory), "linked"))
+
+
 def invalid_codes_report(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
     return linkage.codes_missing_from_list(_panel(i), i.municipality_codes)
@@ -256,7 +294,20 @@ def adoption_reversals(spark: SparkSession, folder: str, threshold: float = THRE
 
 
 def cohort_baseline_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return cohorts.cohort_baseline_profile(_panel(Inputs(spark, folder)))
+    return cohorts.cohort_baseline_profile(_shared_panel(Inputs(spark, folder)))
+
+
+# Survey ---------------------------------------------------------------------------
+
+def survey_outcome_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Work of mothers with children of school age, by municipality and year, beside the treatment panel."""
+    i = Inputs(spark, folder)
+    return survey.outcome_panel(i.survey_persons, i.survey_work, _shared_panel(i))
+
+
+def mothers_labour_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Effect of single-shift adoption on each outcome of mothers, by cohort and year."""
+    return survey.adoption_effects(materialize(survey_outcome_panel(spark, folder), "outcomes"))
 
 
 # Effects --------------------------------------------------------------------------
@@ -325,14 +376,12 @@ def largest_drops(spark: SparkSession, folder: str, k: int = 25) -> DataFrame:
 
 def raw_department_by_file(spark: SparkSession, folder: str, department: str = DEPARTMENT) -> DataFrame:
     i = Inputs(spark, folder)
-    files = landing.deliveries(i.enrolment)
-    rows = landing.typed_rows(landing.with_delivery(i.enrolment, files))
-    return anomalies.raw_department_by_file(rows, department)
+    return anomalies.raw_department_by_file(landing.site_totals(*landing.stored_facts(i.enrolment)), department)
 
 
 def unbalanced_units(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
-    return anomalies.unbalanced_units(_panel(i), i.municipality_codes)
+    return anomalies.unbalanced_units(_shared_panel(i), i.municipality_codes)
 
 
 def department_enrolment_wide(spark: SparkSession, folder: str, department: str = DEPARTMENT) -> DataFrame:

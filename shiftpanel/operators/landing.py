@@ -5,27 +5,27 @@ integer in the first four characters of the name. For each year only the
 latest delivery is current; earlier deliveries of that year are superseded
 as a whole (a late correction replaces the early file entirely).
 
-The per-delivery work (which file is current, which measure layout it uses)
-is an aggregate over the file columns: one row per delivered file, so the
-result is bounded by the number of files, not by the rows in them, and it is
-safe to broadcast back onto the rows.
+Panels, audits and input rules need no single enrolment rows. They share one
+aggregate, ``site_facts``: a row per delivered file and site with the sums of
+both measure layouts. Which file is current and which layout it uses follow
+from that aggregate, so a job reads the enrolment once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shiftpanel.functions.codes import (
+    SINGLE_SHIFT,
+    SITE_CODE_LENGTH,
     clean_code,
     embedded_municipality,
     file_year,
     site_code,
     trim_unicode,
 )
-from shiftpanel.functions.joins import broadcast_if_small
-from shiftpanel.session import stored_if_possible
+from shiftpanel.session import materialize
 
 DELIVERY_KEY = ["file_name", "delivered_at"]
 
@@ -44,6 +44,11 @@ ENROLMENT_COLUMNS = [
 DIRECTORY_COLUMNS = ["anio", "sede_codigo", "cod_caratula", "cod_mpio"]
 
 
+def has_sex_count() -> Column:
+    """The row carries a count of boys or of girls."""
+    return F.col("jorntra_cantidad_hombre").isNotNull() | F.col("jorntra_cantidad_mujer").isNotNull()
+
+
 def deliveries(enrolment: DataFrame) -> DataFrame:
     """One row per delivered enrolment file.
 
@@ -54,9 +59,7 @@ def deliveries(enrolment: DataFrame) -> DataFrame:
     per_file = enrolment.groupBy(*DELIVERY_KEY).agg(
         F.count(F.lit(1)).alias("filas"),
         F.max(F.col("sedealum_cantidad").isNotNull()).alias("layout_a"),
-        F.max(
-            F.col("jorntra_cantidad_hombre").isNotNull() | F.col("jorntra_cantidad_mujer").isNotNull()
-        ).alias("layout_b"),
+        F.max(has_sex_count()).alias("layout_b"),
     )
     return mark_current(per_file.withColumn("anio", file_year("file_name")))
 
@@ -77,86 +80,73 @@ def measure(layout_a: Column) -> Column:
     return F.when(layout_a, F.col("sedealum_cantidad")).otherwise(both)
 
 
-MAX_LISTED_FILES = 2000
-"""Deliveries up to this count are applied as literal predicates; beyond it, by a broadcast join."""
+def site_facts(enrolment: DataFrame) -> DataFrame:
+    """One row per delivered file and site: rows, the sums of both measure layouts, rows of a wrong year.
+
+    Partial sums on the map side keep a hot site or municipality small before
+    the exchange.
+    """
+    rows = enrolment.select(
+        file_year("file_name").alias("anio"),
+        *DELIVERY_KEY,
+        site_code("sede_codigo", "sede_codigo_num").alias("sede_codigo"),
+        "periodo_anio",
+        (F.col("jornada_codigo") == F.lit(SINGLE_SHIFT)).alias("single"),
+        measure(F.lit(True)).alias("a"),
+        measure(F.lit(False)).alias("b"),
+        has_sex_count().alias("sexes"),
+    )
+    bad_year = F.col("periodo_anio").isNull() | (F.col("periodo_anio") != F.col("anio"))
+    return rows.groupBy("anio", *DELIVERY_KEY, "sede_codigo").agg(
+        F.count(F.lit(1)).alias("filas"),
+        F.sum("a").alias("sum_a"),
+        F.sum("b").alias("sum_b"),
+        F.sum(F.when(F.col("single"), F.col("a"))).alias("unica_a"),
+        F.sum(F.when(F.col("single"), F.col("b"))).alias("unica_b"),
+        F.max(F.col("a").isNotNull()).alias("has_a"),
+        F.max("sexes").alias("has_b"),
+        F.count_if(bad_year).alias("anio_malo"),
+    )
+
+
+def ledger(facts: DataFrame) -> DataFrame:
+    """The deliveries behind ``facts``, as in ``deliveries``, with their rows of a wrong year or site code."""
+    bad_code = F.col("sede_codigo").isNull() | (F.length("sede_codigo") != SITE_CODE_LENGTH)
+    return mark_current(facts.groupBy("anio", *DELIVERY_KEY).agg(
+        F.sum("filas").alias("filas"),
+        F.max("has_a").alias("layout_a"),
+        F.max("has_b").alias("layout_b"),
+        F.sum("anio_malo").alias("anio_malo"),
+        F.sum(F.when(bad_code, F.col("filas")).otherwise(0)).alias("codigo_malo"),
+    ))
 
 
-class Ledger:
-    """The delivered files of a run: the lazy table and, when small, its rows on the driver.
+def stored_facts(enrolment: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``site_facts`` and their ``ledger``, both written once to the shared folder."""
+    facts = materialize(site_facts(enrolment), "site_facts")
+    return facts, materialize(ledger(facts), "ledger")
 
-    ``frame`` has one row per delivered file. Up to ``limit`` files its rows are
-    collected once (delivery times as epoch microseconds, free of time-zone
-    conversions) and reused for every predicate and year list built from it;
-    ``frame`` then becomes a local table of those rows, so later joins and
-    rules read it instead of aggregating the enrolment again. Beyond ``limit``
-    the table is written once under the shared checkpoint folder (unless
-    ``stored`` says it already is), for the same reason.
+
+def site_totals(facts: DataFrame, files: DataFrame) -> DataFrame:
+    """Per delivered file in ``files`` and site: rows, pupils and single-shift pupils by the file's layout.
+
+    Sums skip nulls and stay null when a site has no counted pupil at all.
     """
+    rows = facts.join(files.select(*DELIVERY_KEY, "layout_a", "actual"), DELIVERY_KEY)
+    return rows.select(
+        "anio", *DELIVERY_KEY, "actual", "sede_codigo", "filas",
+        F.when(F.col("layout_a"), F.col("sum_a")).otherwise(F.col("sum_b")).alias("matricula"),
+        F.when(F.col("layout_a"), F.col("unica_a")).otherwise(F.col("unica_b")).alias("matricula_unica"),
+    )
 
-    def __init__(self, frame: DataFrame, limit: int = MAX_LISTED_FILES, rows: list | None = None,
-                 listed: bool = False, stored: bool = False):
-        self.frame = frame
-        if listed:
-            self.rows = rows
-            return
-        as_micros = [F.unix_micros(c).alias("us") if c == "delivered_at" else F.col(c) for c in frame.columns]
-        picked = frame.select(*as_micros).limit(limit + 1).collect()
-        self.rows = None if len(picked) > limit else picked
-        if self.rows is None:
-            if not stored:
-                self.frame = stored_if_possible(frame, "ledger")
-            return
-        fields = [T.StructField("us", T.LongType()) if f.name == "delivered_at" else f
-                  for f in frame.schema.fields]
-        local = frame.sparkSession.createDataFrame(picked, T.StructType(fields))
-        self.frame = local.select(
-            *[F.timestamp_micros("us").alias(c) if c == "delivered_at" else F.col(c) for c in frame.columns]
-        )
-
-    def current(self) -> "Ledger":
-        """The latest delivery of every year."""
-        rows = None if self.rows is None else [r for r in self.rows if r["actual"]]
-        return Ledger(self.frame.filter("actual"), rows=rows, listed=True)
-
-    def years(self) -> list[int]:
-        """Distinct years with a current delivery (bounded by the calendar), ascending."""
-        if self.rows is not None:
-            return sorted({r["anio"] for r in self.rows if r["actual"]})
-        return sorted(r[0] for r in self.frame.filter("actual").select("anio").distinct().collect())
-
-
-def as_ledger(files: "DataFrame | Ledger") -> Ledger:
-    return files if isinstance(files, Ledger) else Ledger(files)
-
-
-def _is_one_of(rows: list) -> Column:
-    cond = F.lit(False)
-    for r in rows:
-        stamp = F.timestamp_micros(F.lit(r["us"]))
-        cond = cond | ((F.col("file_name") == F.lit(r["file_name"])) & (F.col("delivered_at") == stamp))
-    return cond
-
-
-def with_delivery(enrolment: DataFrame, files: "DataFrame | Ledger") -> DataFrame:
+
+def with_delivery(enrolment: DataFrame, files: DataFrame) -> DataFrame:
     """Keep the rows of the deliveries in ``files`` and attach their facts (anio, layout, actual).
 
-    Up to ``MAX_LISTED_FILES`` files, the deliveries become literal predicates:
-    they reach the Parquet scan (row groups of other files are skipped) and no
-    join or extra stage is needed. Beyond that, the delivery table (one row
-    per file, never per enrolment row) is joined, broadcast while its row
-    count is under the broadcast bound.
+    ``files`` has one row per delivered file; where it is a stored table, the
+    planner knows its size and broadcasts it while it is small.
     """
-    ledger = as_ledger(files)
-    if ledger.rows is None:
-        facts = ledger.frame.select(*DELIVERY_KEY, "anio", "layout_a", "actual")
-        return enrolment.join(broadcast_if_small(facts), DELIVERY_KEY, "inner")
-    kept = enrolment.filter(_is_one_of(ledger.rows))
-    return kept.select(
-        "*",
-        file_year("file_name").alias("anio"),
-        _is_one_of([r for r in ledger.rows if r["layout_a"]]).alias("layout_a"),
-        _is_one_of([r for r in ledger.rows if r["actual"]]).alias("actual"),
-    )
+    return enrolment.join(files.select(*DELIVERY_KEY, "anio", "layout_a", "actual"), DELIVERY_KEY)
 
 
 def typed_rows(rows: DataFrame) -> DataFrame:
@@ -176,19 +166,20 @@ def typed_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def current_enrolment(enrolment: DataFrame, files: "DataFrame | Ledger | None" = None) -> DataFrame:
+def current_enrolment(enrolment: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Rows of the current file of every year, typed: the landed enrolment table.
 
     Repeated rows stay (they count as enrolment). Files whose name carries no
     year are left out.
     """
-    ledger = as_ledger(deliveries(enrolment) if files is None else files)
-    return typed_rows(with_delivery(enrolment, ledger.current())).select(*ENROLMENT_COLUMNS)
+    if files is None:
+        files = materialize(deliveries(enrolment), "ledger")
+    return typed_rows(with_delivery(enrolment, files.filter("actual"))).select(*ENROLMENT_COLUMNS)
 
 
-def enrolment_years(files: "DataFrame | Ledger") -> list[int]:
-    """Years that have a current enrolment file."""
-    return as_ledger(files).years()
+def enrolment_years(files: DataFrame) -> list[int]:
+    """Years that have a current enrolment file (bounded by the calendar), ascending."""
+    return sorted(r[0] for r in files.filter("actual").select("anio").distinct().collect())
 
 
 def directory_rows(site_directory: DataFrame) -> DataFrame:
@@ -231,17 +222,6 @@ def clean_directory(site_directory: DataFrame, crosswalk: DataFrame, years: list
     return apply_crosswalk(rows, crosswalk).select(*DIRECTORY_COLUMNS)
 
 
-def landing_ledger(enrolment: DataFrame) -> DataFrame:
-    """Record of every delivered enrolment file: year, rows and whether it is current."""
-    return deliveries(enrolment).select(
-        "file_name",
-        F.col("delivered_at").alias("entregado"),
-        "anio",
-        "filas",
-        F.col("actual"),
-    )
-
-
 # Reference SQL (DuckDB dialect) over the input tables registered as views.
 # It states what the landing returns, independently of the plan above, and
 # the tests compare both.

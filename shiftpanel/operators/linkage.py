@@ -2,9 +2,9 @@
 
 Plan shape (the same for every output of this module):
 
-1. current enrolment rows are pre-aggregated to one row per (anio, sede_codigo)
-   with partial aggregation on the map side, so a hot site or municipality
-   never reaches one task as raw rows;
+1. enrolment is read once, into stored facts per delivered file and site; the
+   current files' facts give one row per (anio, sede_codigo), so a hot site or
+   municipality never reaches one task as raw rows;
 2. that site-year table is left-joined to the cleaned directory on
    (anio, sede_codigo). The aggregate is already hash-partitioned on exactly
    those keys, so only the directory side is exchanged (or broadcast by AQE
@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftpanel.functions.codes import (
-    SINGLE_SHIFT,
     department_of,
     embedded_municipality,
     joined_years,
@@ -49,23 +48,15 @@ ABSENT = "sede_ausente_de_la_caratula"
 NO_MUNICIPALITY = "caratula_sin_municipio"
 
 
-def site_years(current: DataFrame, with_checks: bool = False) -> DataFrame:
-    """One row per (anio, sede_codigo) of current enrolment: rows, pupils, single-shift pupils.
+def site_years(totals: DataFrame) -> DataFrame:
+    """One row per (anio, sede_codigo) of the current files: rows, pupils, single-shift pupils.
 
-    Sums skip nulls and stay null when a site has no counted pupil at all.
-    ``with_checks`` adds ``anio_malo``, the rows whose year column is missing or
-    differs from the file's year, so input checks need no second pass.
+    ``totals`` is ``landing.site_totals``. Sums skip nulls and stay null when a
+    site has no counted pupil at all.
     """
-    single = F.col("jornada_codigo") == F.lit(SINGLE_SHIFT)
-    aggs = [
-        F.count(F.lit(1)).alias("filas"),
-        F.sum("matricula").alias("matricula"),
-        F.sum(F.when(single, F.col("matricula"))).alias("matricula_unica"),
-    ]
-    if with_checks:
-        bad_year = F.col("periodo_anio").isNull() | (F.col("periodo_anio") != F.col("anio"))
-        aggs.append(F.count_if(bad_year).alias("anio_malo"))
-    return current.groupBy("anio", "sede_codigo").agg(*aggs)
+    return totals.filter("actual").groupBy("anio", "sede_codigo").agg(
+        *[F.sum(c).alias(c) for c in ("filas", "matricula", "matricula_unica")]
+    )
 
 
 def link(sites: DataFrame, directory: DataFrame) -> DataFrame:
@@ -95,10 +86,9 @@ def link(sites: DataFrame, directory: DataFrame) -> DataFrame:
 
 def linked_sites(enrolment: DataFrame, site_directory: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Current enrolment linked to its year's directory, one row per site-year (and directory row)."""
-    files = landing.Ledger(landing.deliveries(enrolment))
-    current = landing.current_enrolment(enrolment, files)
+    facts, files = landing.stored_facts(enrolment)
     directory = landing.clean_directory(site_directory, crosswalk, landing.enrolment_years(files))
-    return link(site_years(current), directory)
+    return link(site_years(landing.site_totals(facts, files)), directory)
 
 
 def adoption_year(panel: DataFrame, threshold: float, unit: str) -> DataFrame:
@@ -224,6 +214,51 @@ def mass_balance(sites: DataFrame, linked: DataFrame, panel: DataFrame) -> DataF
     )
 
 
+def change_sources(sites: DataFrame, linked: DataFrame) -> DataFrame:
+    """Each unit's change of enrolment since its previous panel year, split by what its sites did.
+
+    A site of the unit in both years gives ``permanecen``. One there only now has
+    opened (``abren``) or, if it had enrolment anywhere in the previous year, has
+    moved in (``llegan``); one there only before has closed (``cierran``) or moved
+    out (``salen``). The parts add up to ``cambio``. Every site-year is compared
+    with one other year only, by keys of site and year.
+    """
+    inside = linked.filter("emparejada").groupBy("cod_mpio", "anio", "sede_codigo").agg(
+        sum_or_zero("matricula").alias("m"))
+    by_year = Window.partitionBy("cod_mpio").orderBy("anio")
+    steps = inside.select("cod_mpio", "anio").distinct().select(
+        "cod_mpio", "anio", F.lag("anio").over(by_year).alias("previo"), F.lead("anio").over(by_year).alias("sigue"))
+    zero = F.lit(0.0)
+    views = F.array(
+        F.struct(F.col("anio").alias("al"), F.col("previo").alias("del"), F.col("m").alias("now"),
+                 zero.alias("before"), F.lit(1).alias("is_now"), F.lit(0).alias("was")),
+        F.struct(F.col("sigue").alias("al"), F.col("anio").alias("del"), zero.alias("now"),
+                 F.col("m").alias("before"), F.lit(0).alias("is_now"), F.lit(1).alias("was")),
+    )
+    compared = (
+        inside.join(steps, ["cod_mpio", "anio"]).select("cod_mpio", "sede_codigo", F.inline(views))
+        .filter(F.col("al").isNotNull() & F.col("del").isNotNull())
+        .groupBy("cod_mpio", "al", "del", "sede_codigo")
+        .agg((F.sum("now") - F.sum("before")).alias("d"), F.max("is_now").alias("is_now"), F.max("was").alias("was"))
+    )
+    elsewhere = sites.select(F.col("sede_codigo").alias("_site"), F.col("anio").alias("_year"),
+                             F.lit(True).alias("seen")).distinct()
+    other = F.when(F.col("was") == 0, F.col("del")).when(F.col("is_now") == 0, F.col("al"))
+    known = compared.withColumn("other", other).join(
+        elsewhere, (F.col("sede_codigo") == F.col("_site")) & (F.col("other") == F.col("_year")), "left")
+    seen = F.col("seen").isNotNull()
+    parts = {
+        "permanecen": F.col("other").isNull(),
+        "abren": (F.col("was") == 0) & ~seen,
+        "llegan": (F.col("was") == 0) & seen,
+        "cierran": (F.col("is_now") == 0) & ~seen,
+        "salen": (F.col("is_now") == 0) & seen,
+    }
+    return known.groupBy("cod_mpio", F.col("al").alias("anio"), F.col("del").alias("anio_previo")).agg(
+        F.sum("d").alias("cambio"), *[sum_or_zero(F.when(c, F.col("d"))).alias(n) for n, c in parts.items()]
+    )
+
+
 def codes_missing_from_list(panel: DataFrame, codes: DataFrame, code: str = "cod_mpio") -> DataFrame:
     """Panel codes absent from the official list, with their years and mean yearly pupils.
 

@@ -53,23 +53,6 @@ def _rules(df: DataFrame, counts: dict[str, Column]) -> DataFrame:
     )
 
 
-def enrolment_file_checks(enrolment: DataFrame, files: DataFrame) -> DataFrame:
-    """Per delivered file: rows, rows with a bad year, rows with a bad site code, measure present.
-
-    One pass over enrolment; the result has one row per delivery.
-    """
-    files = landing.as_ledger(files)
-    rows = landing.with_delivery(enrolment, files)
-    code = landing.typed_rows(rows).select("file_name", "delivered_at", "anio", "periodo_anio", "sede_codigo")
-    bad_year = F.col("periodo_anio").isNull() | (F.col("periodo_anio") != F.col("anio"))
-    bad_code = F.col("sede_codigo").isNull() | (F.length("sede_codigo") != SITE_CODE_LENGTH)
-    checks = code.groupBy("file_name", "delivered_at").agg(
-        F.count_if(bad_year).alias("anio_malo"),
-        F.count_if(bad_code).alias("codigo_malo"),
-    )
-    return files.frame.join(checks, ["file_name", "delivered_at"], "left")
-
-
 def directory_file_checks(site_directory: DataFrame, years: list[int]) -> DataFrame:
     """Per directory file of a linked year: rows of another year, bad codes, repeated sites."""
     rows = landing.directory_rows(site_directory).filter(landing.in_years(years))
@@ -110,51 +93,45 @@ def crosswalk_problems(crosswalk: DataFrame, codes: DataFrame) -> DataFrame:
 def violations(enrolment: DataFrame, site_directory: DataFrame, crosswalk: DataFrame,
                codes: DataFrame) -> DataFrame:
     """Every failing input rule as one row (regla, file_name, n); empty when all pass."""
-    ledger = landing.Ledger(landing.deliveries(enrolment))
-    checks = enrolment_file_checks(enrolment, ledger.current())
-    return rule_rows(ledger, checks, site_directory, crosswalk, codes)
+    _, files = landing.stored_facts(enrolment)
+    return rule_rows(files, site_directory, crosswalk, codes)
 
 
-def checks_from_site_years(ledger: landing.Ledger, sites: DataFrame) -> DataFrame:
-    """Per current file: rows with a bad year and rows with a bad site code, from site-year facts.
+def directory_rules(site_directory: DataFrame, years: list[int]) -> DataFrame:
+    """Failing rules of the directory files of ``years``."""
+    return _rules(directory_file_checks(site_directory, years), {
+        "caratula_anio": F.col("otro_anio"), "caratula_repetida": F.col("repetidas"),
+        "caratula_codigo": F.col("codigo_malo")})
 
-    ``sites`` carries ``anio_malo`` per (anio, sede_codigo); a site code is bad for
-    all rows of its group. Each year has one current file, so the per-year sums
-    belong to it. This avoids a second pass over the enrolment rows.
-    """
-    bad_code = F.col("sede_codigo").isNull() | (F.length("sede_codigo") != SITE_CODE_LENGTH)
-    per_year = sites.groupBy("anio").agg(
-        F.sum("anio_malo").alias("anio_malo"),
-        F.coalesce(F.sum(F.when(bad_code, F.col("filas"))), F.lit(0)).alias("codigo_malo"),
+
+def crosswalk_rules(crosswalk: DataFrame, codes: DataFrame) -> DataFrame:
+    """Failing rules of the crosswalk; they name no file."""
+    rule = F.when(F.col("regla") == "original_repetido", "equivalencia_repetida").otherwise("equivalencia_destino")
+    return (
+        crosswalk_problems(crosswalk, codes).groupBy(rule.alias("regla")).agg(F.count(F.lit(1)).alias("n"))
+        .select("regla", F.lit(None).cast("string").alias("file_name"), "n")
     )
-    return ledger.current().frame.join(per_year, "anio", "left").na.fill(0, ["anio_malo", "codigo_malo"])
 
 
-def rule_rows(ledger: landing.Ledger, checks: DataFrame, site_directory: DataFrame, crosswalk: DataFrame,
-              codes: DataFrame) -> DataFrame:
-    """The violations table from the delivery ledger, per-file enrolment checks and the other inputs."""
-    files = ledger.frame
-    current = ledger.current()
-    years = ledger.years()
+def rule_rows(files: DataFrame, site_directory: DataFrame, crosswalk: DataFrame, codes: DataFrame,
+              years: list[int] | None = None, listed_years: list[int] = ()) -> DataFrame:
+    """The violations table of the deliveries in ``files`` (a ``landing.ledger``) and the other inputs.
+
+    ``years`` are those with enrolment, if ``files`` does not hold all of them;
+    ``listed_years`` have a directory already, besides ``site_directory``.
+    """
+    current = files.filter("actual")
     no_year = files.filter(F.col("anio").isNull()).groupBy("file_name").agg(F.sum("filas").alias("n"))
     no_measure = F.when(~(F.col("layout_a") | F.col("layout_b")), 1).otherwise(0)
     dir_years = landing.directory_rows(site_directory).select("anio").distinct()
-    no_directory = current.frame.join(dir_years, "anio", "left_anti").select("file_name", F.lit(1).alias("n"))
-    dchecks = directory_file_checks(site_directory, years)
-    cw = crosswalk_problems(crosswalk, codes)
-    cw_repeated = cw.filter(F.col("regla") == "original_repetido").agg(F.count(F.lit(1)).alias("n"))
-    cw_unknown = cw.filter(F.col("regla") == "vigente_desconocido").agg(F.count(F.lit(1)).alias("n"))
-    no_file = F.lit(None).cast("string").alias("file_name")
-
+    no_directory = current.filter(~landing.in_years(listed_years)).join(dir_years, "anio", "left_anti")
     parts = [
         _rule(no_year, "enrolment_sin_anio"),
-        _rules(checks, {"enrolment_anio": F.col("anio_malo"), "enrolment_codigo": F.col("codigo_malo"),
-                        "enrolment_sin_matricula": no_measure}),
-        _rule(no_directory, "caratula_faltante"),
-        _rules(dchecks, {"caratula_anio": F.col("otro_anio"), "caratula_repetida": F.col("repetidas"),
-                         "caratula_codigo": F.col("codigo_malo")}),
-        _rule(cw_repeated.select(no_file, "n"), "equivalencia_repetida"),
-        _rule(cw_unknown.select(no_file, "n"), "equivalencia_destino"),
+        _rules(current, {"enrolment_anio": F.col("anio_malo"), "enrolment_codigo": F.col("codigo_malo"),
+                         "enrolment_sin_matricula": no_measure}),
+        _rule(no_directory.select("file_name", F.lit(1).alias("n")), "caratula_faltante"),
+        directory_rules(site_directory, landing.enrolment_years(files) if years is None else years),
+        crosswalk_rules(crosswalk, codes),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -188,17 +165,20 @@ def file_year_check(enrolment: DataFrame, site_directory: DataFrame) -> DataFram
     return one(enrolment, "enrolment").unionByName(one(site_directory, "site_directory"))
 
 
+def _other_year() -> Column:
+    """The row names a year, and it is not the file's; in a file without a year every year differs."""
+    return F.col("periodo_anio").isNotNull() & ~F.col("periodo_anio").eqNullSafe(F.col("anio"))
+
+
 def enrolment_year_check(enrolment: DataFrame) -> DataFrame:
     """Per enrolment file name: rows, rows without year, rows of another year, and whether current."""
-    files = landing.deliveries(enrolment)
-    rows = landing.with_delivery(enrolment, files)
-    return rows.groupBy("file_name").agg(
-        F.first("anio").alias("anio"),
+    per_delivery = enrolment.withColumn("anio", file_year("file_name")).groupBy("anio", *landing.DELIVERY_KEY).agg(
         F.count(F.lit(1)).alias("filas"),
         F.count_if(F.col("periodo_anio").isNull()).alias("sin_anio"),
-        F.count_if(F.col("periodo_anio") != F.col("anio")).alias("otro_anio"),
-        F.max("actual").alias("vigente"),
+        F.count_if(_other_year()).alias("otro_anio"),
     )
+    return landing.mark_current(per_delivery).groupBy("file_name", "anio").agg(
+        *[F.sum(c).alias(c) for c in ("filas", "sin_anio", "otro_anio")], F.max("actual").alias("vigente"))
 
 
 def enrolment_site_code_check(enrolment: DataFrame) -> DataFrame:
@@ -215,13 +195,10 @@ def enrolment_site_code_check(enrolment: DataFrame) -> DataFrame:
 def directory_year_check(site_directory: DataFrame) -> DataFrame:
     """Per directory file: its own year values against the year in its name."""
     rows = site_directory.select("file_name", "periodo_anio", file_year("file_name").alias("anio"))
-    other = F.col("periodo_anio").isNotNull() & (
-        F.col("anio").isNull() | (F.col("periodo_anio") != F.col("anio"))
-    )
     out = rows.groupBy("file_name").agg(
         F.first("anio").alias("anio"),
         F.collect_set("periodo_anio").alias("_years"),
-        F.count_if(other).alias("filas_otro_anio"),
+        F.count_if(_other_year()).alias("filas_otro_anio"),
     )
     listed = F.when(F.size("_years") > 0, F.array_join(F.sort_array("_years"), " "))
     return out.select(
@@ -231,11 +208,11 @@ def directory_year_check(site_directory: DataFrame) -> DataFrame:
 
 
 def directory_duplicate_sites(site_directory: DataFrame) -> DataFrame:
-    """Sites listed more than once among the directory files of a year."""
+    """Sites listed more than once among the directory files of a year; a blank municipality is a value."""
     rows = site_directory.select(
         file_year("file_name").alias("anio"),
         F.nullif(trim_unicode("sede_codigo"), F.lit("")).alias("sede_codigo"),
-        F.nullif(trim_unicode("codigointernomuni"), F.lit("")).alias("muni"),
+        trim_unicode("codigointernomuni").alias("muni"),
     ).filter(F.col("sede_codigo").isNotNull())
     return (
         rows.groupBy("anio", "sede_codigo")
@@ -371,7 +348,7 @@ HAVING {FILE_YEAR_SQL} IS NULL OR count(*) > 1"""
 ENROLMENT_YEAR_CHECK_SQL = f"""WITH {CURRENT_ENROLMENT_CTES}
 SELECT file_name, max(anio) AS anio, count(*) AS filas,
        count(*) FILTER (WHERE periodo_anio IS NULL) AS sin_anio,
-       count(*) FILTER (WHERE periodo_anio <> anio) AS otro_anio,
+       count(*) FILTER (WHERE periodo_anio IS NOT NULL AND periodo_anio IS DISTINCT FROM anio) AS otro_anio,
        bool_or(actual) AS vigente
 FROM typed_rows GROUP BY file_name"""
 
@@ -395,7 +372,7 @@ DIRECTORY_DUPLICATE_SITES_SQL = f"""
 WITH d AS (
   SELECT {FILE_YEAR_SQL} AS anio,
          nullif(regexp_replace(sede_codigo, {TRIM_SQL}, '', 'g'), '') AS sede_codigo,
-         nullif(regexp_replace(codigointernomuni, {TRIM_SQL}, '', 'g'), '') AS muni
+         regexp_replace(codigointernomuni, {TRIM_SQL}, '', 'g') AS muni
   FROM site_directory)
 SELECT anio, sede_codigo, count(*) AS veces, count(DISTINCT muni) AS municipios
 FROM d WHERE sede_codigo IS NOT NULL GROUP BY anio, sede_codigo HAVING count(*) > 1"""

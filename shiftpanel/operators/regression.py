@@ -37,6 +37,9 @@ from pyspark.sql import functions as F
 UNIT = "cod_mpio"
 YEAR = "anio"
 COHORT = "gname"
+
+from shiftpanel.session import materialize
+
 DEFAULT_OUTCOME = "matricula_total"
 
 
@@ -83,6 +86,23 @@ def estimation_rows(rows: DataFrame, outcome: str, unit: str = UNIT) -> DataFram
     return kept.withColumn("_rows_of_unit", n).filter(F.col("_rows_of_unit") > 1).drop("_rows_of_unit")
 
 
+def identified_terms(gram: np.ndarray) -> np.ndarray:
+    """Which coefficients the normal equations determine.
+
+    A term that is constant within units, or takes part in a linear dependence
+    with other terms, has no estimate of its own.
+    """
+    size = np.sqrt(np.diag(gram))
+    live = size > 1e-6 * max(size.max(initial=0.0), 1.0)
+    out = live.copy()
+    idx = np.flatnonzero(live)
+    if len(idx):
+        values, vectors = np.linalg.eigh(gram[np.ix_(idx, idx)] / np.outer(size[idx], size[idx]))
+        free = vectors[:, values < 1e-9 * values.max()]
+        out[idx] = np.abs(free).max(axis=1, initial=0.0) < 1e-5
+    return out
+
+
 def fit_fixed_effects(rows: DataFrame, outcome: str, regressors: Sequence[tuple[str, Column]],
                       years: Sequence[int], unit: str = UNIT, year: str = YEAR) -> Fit:
     """OLS of ``outcome`` on ``regressors`` with unit and year effects; clustered by unit.
@@ -103,39 +123,32 @@ def fit_fixed_effects(rows: DataFrame, outcome: str, regressors: Sequence[tuple[
         *[c.cast("double").alias(cols[j]) for j, (_, c) in enumerate(terms)],
     )
     w = Window.partitionBy("_unit")
-    demeaned = sized.select(
+    demeaned = materialize(sized.select(
         "_unit",
         *[(F.col(c) - F.avg(c).over(w)).alias(c) for c in cols + ["_y"]],
-    ).persist()
-    try:
-        gram = _outer_sum(demeaned.select(F.array(*cols, "_y").alias("v")), "v", p + 1)
-        counts = demeaned.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("_unit").alias("g")).first()
-        n_obs, n_units = int(counts["n"]), int(counts["g"])
-        xtx, xty = gram[:p, :p], gram[:p, p]
-        scale = max(float(np.max(np.abs(np.diag(xtx)))) if p else 0.0, 1.0)
-        identified = np.diag(xtx) > 1e-12 * scale
-        coef = np.full(p, np.nan)
-        cov = np.full((p, p), np.nan)
-        idx = np.flatnonzero(identified)
-        if len(idx) and n_obs > 0:
-            bread = np.linalg.pinv(xtx[np.ix_(idx, idx)])
-            b = bread @ xty[idx]
-            coef[idx] = b
-            resid = F.col("_y")
-            for j, bj in zip(idx, b):
-                resid = resid - F.col(cols[j]) * F.lit(float(bj))
-            scores = demeaned.groupBy("_unit").agg(
-                F.array(*[F.sum(F.col(cols[j]) * resid) for j in idx]).alias("s")
-            )
-            meat = _outer_sum(scores, "s", len(idx))
-            rank = int(np.linalg.matrix_rank(xtx[np.ix_(idx, idx)]))
-            dof = n_obs - rank
-            correction = (n_units / (n_units - 1) if n_units > 1 else np.nan) * (
-                (n_obs - 1) / dof if dof > 0 else np.nan
-            )
-            cov[np.ix_(idx, idx)] = correction * bread @ meat @ bread
-    finally:
-        demeaned.unpersist()
+    ), "demeaned")
+    gram = _outer_sum(demeaned.select(F.array(*cols, "_y").alias("v")), "v", p + 1)
+    counts = demeaned.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("_unit").alias("g")).first()
+    n_obs, n_units = int(counts["n"]), int(counts["g"])
+    xtx, xty = gram[:p, :p], gram[:p, p]
+    identified = identified_terms(xtx)
+    coef = np.full(p, np.nan)
+    cov = np.full((p, p), np.nan)
+    if identified.any():
+        bread = np.linalg.pinv(xtx, hermitian=True)
+        b = bread @ xty
+        resid = F.col("_y")
+        for c, bj in zip(cols, b):
+            resid = resid - F.col(c) * F.lit(float(bj))
+        scores = demeaned.groupBy("_unit").agg(F.array(*[F.sum(F.col(c) * resid) for c in cols]).alias("s"))
+        meat = _outer_sum(scores, "s", p)
+        dof = n_obs - int(np.linalg.matrix_rank(xtx, hermitian=True))
+        correction = (n_units / (n_units - 1) if n_units > 1 else np.nan) * (
+            (n_obs - 1) / dof if dof > 0 else np.nan
+        )
+        both = np.ix_(identified, identified)
+        coef[identified] = b[identified]
+        cov[both] = (correction * bread @ meat @ bread)[both]
     return Fit(names, coef, cov, identified, n_obs, n_units)
 
 
@@ -154,14 +167,11 @@ def adopted(cohort: str = COHORT, year: str = YEAR) -> Column:
 def twfe_effect(panel: DataFrame, outcome: str = DEFAULT_OUTCOME) -> DataFrame:
     """Two-way fixed-effects estimate of adoption on ``outcome``, with unit-clustered standard error.
 
-    Columns: outcome, estimate, std_error, t_stat, n_obs, n_units, n_years.
+    Columns: outcome, estimate, std_error, t_stat, n_obs, n_units, n_years. The estimate is null
+    where the panel does not determine it, as without units that adopt at another time or never.
     """
-    panel = panel.persist()
-    try:
-        years, _ = _years_and_cohorts(panel)
-        fit = fit_fixed_effects(panel, outcome, [("adopted", adopted())], years)
-    finally:
-        panel.unpersist()
+    years, _ = _years_and_cohorts(panel)
+    fit = fit_fixed_effects(panel, outcome, [("adopted", adopted())], years)
     est, var = float(fit.coef[0]), float(fit.cov[0, 0])
     se = float(np.sqrt(var)) if np.isfinite(var) and var >= 0 else None
     est_out = est if np.isfinite(est) else None
@@ -182,6 +192,11 @@ def _cohort_bases(years: list[int], cohorts: list[int]) -> dict[int, int]:
     return bases
 
 
+def _known(value: float) -> float | None:
+    """The estimate, or null where the panel does not determine it."""
+    return float(value) if np.isfinite(value) else None
+
+
 SUN_ABRAHAM_SCHEMA = ("g int, e int, t int, base int, n_obs bigint, catt double, catt_se double, "
                       "weight double, iw_att double, iw_se double")
 
@@ -196,45 +211,42 @@ def sun_abraham(panel: DataFrame, outcome: str = DEFAULT_OUTCOME) -> DataFrame:
     coefficient of cohort g at relative year e = t - g. ``iw_att`` averages the
     cohorts' ``catt`` at e with ``weight`` = the cohort's share of the units
     observed at e (``n_obs``); ``iw_se`` treats the weights as fixed.
+    Estimates that the panel does not determine are null, as are averages that need them.
     """
     spark = panel.sparkSession
-    panel = panel.persist()
-    try:
-        years, cohorts = _years_and_cohorts(panel)
-        bases = _cohort_bases(years, cohorts)
-        if not bases:
-            return spark.createDataFrame([], SUN_ABRAHAM_SCHEMA)
-        sample = panel.filter((F.col(COHORT) == 0) | F.col(COHORT).isin(list(bases)))
-        cells = [(g, t) for g in bases for t in years if t != bases[g]]
-        regressors = [
-            (f"cohort_{g}_year_{t}", ((F.col(COHORT) == g) & (F.col(YEAR) == t)).cast("double"))
-            for g, t in cells
-        ]
-        fit = fit_fixed_effects(sample, outcome, regressors, years)
-        observed = {
-            (r[COHORT], r[YEAR]): r["n"]
-            for r in estimation_rows(sample, outcome).filter(F.col(COHORT) > 0)
-            .groupBy(COHORT, YEAR).agg(F.count(F.lit(1)).alias("n")).collect()
-        }
-    finally:
-        panel.unpersist()
+    years, cohorts = _years_and_cohorts(panel)
+    bases = _cohort_bases(years, cohorts)
+    if not bases:
+        return spark.createDataFrame([], SUN_ABRAHAM_SCHEMA)
+    sample = panel.filter((F.col(COHORT) == 0) | F.col(COHORT).isin(list(bases)))
+    cells = [(g, t) for g in bases for t in years if t != bases[g]]
+    regressors = [
+        (f"cohort_{g}_year_{t}", ((F.col(COHORT) == g) & (F.col(YEAR) == t)).cast("double"))
+        for g, t in cells
+    ]
+    fit = fit_fixed_effects(sample, outcome, regressors, years)
+    observed = {
+        (r[COHORT], r[YEAR]): r["n"]
+        for r in estimation_rows(sample, outcome).filter(F.col(COHORT) > 0)
+        .groupBy(COHORT, YEAR).agg(F.count(F.lit(1)).alias("n")).collect()
+    }
 
     by_e: dict[int, list[int]] = {}
     for j, (g, t) in enumerate(cells):
-        if fit.identified[j] and observed.get((g, t), 0) > 0:
+        if observed.get((g, t), 0) > 0:
             by_e.setdefault(t - g, []).append(j)
 
     rows = []
     for e, js in sorted(by_e.items()):
         n = np.array([observed[cells[j]] for j in js], dtype=float)
         w = n / n.sum()
-        iw = float(w @ fit.coef[js])
+        iw = _known(w @ fit.coef[js])
         v = float(w @ fit.cov[np.ix_(js, js)] @ w)
         iw_se = float(np.sqrt(v)) if np.isfinite(v) and v >= 0 else None
         for k, j in enumerate(js):
             g, t = cells[j]
             cv = float(fit.cov[j, j])
-            rows.append((g, e, t, bases[g], int(n[k]), float(fit.coef[j]),
+            rows.append((g, e, t, bases[g], int(n[k]), _known(fit.coef[j]),
                          float(np.sqrt(cv)) if np.isfinite(cv) and cv >= 0 else None,
                          float(w[k]), iw, iw_se))
     return spark.createDataFrame(rows, SUN_ABRAHAM_SCHEMA)

@@ -14,33 +14,24 @@ delivery). A run lands only deliveries the ledger has not recorded:
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftpanel.functions.joins import broadcast_if_small
-from shiftpanel.session import stored_if_possible
 from shiftpanel.operators import landing, quality
+from shiftpanel.session import materialize, read_if_there
 
 LEDGER_COLUMNS = ["file_name", "delivered_at", "filas", "layout_a", "layout_b", "anio"]
+LEDGER_SCHEMA = ("file_name string, delivered_at timestamp, filas bigint, layout_a boolean, layout_b boolean, "
+                 "anio int, actual boolean, version bigint")
+LANDED_SCHEMA = ("file_name string, periodo_anio int, sede_codigo string, cod_embebido string, "
+                 "jornada_codigo double, grado_codigo int, matricula double, observacion string, anio int")
 
 
-def read_ledger(spark: SparkSession, target: str) -> DataFrame | None:
-    """The newest recorded ledger version under ``target``, or None before the first landing."""
-    try:
-        versions = spark.read.parquet(f"{target}/ledger")
-    except AnalysisException:
-        return None
-    newest = versions.agg(F.max("version")).first()[0]
-    return versions.filter(F.col("version") == F.lit(newest)).drop("version")
-
-
-def _next_version(spark: SparkSession, target: str) -> int:
-    try:
-        newest = spark.read.parquet(f"{target}/ledger").agg(F.max("version")).first()[0]
-    except AnalysisException:
-        return 0
-    return 0 if newest is None else newest + 1
+def read_ledger(spark: SparkSession, target: str) -> tuple[DataFrame, int]:
+    """The newest recorded ledger under ``target`` and its number; empty and 0 before the first landing."""
+    versions = read_if_there(spark, f"{target}/ledger", LEDGER_SCHEMA)
+    newest = versions.agg(F.max("version")).first()[0] or 0
+    return versions.filter(F.col("version") == newest).drop("version"), newest
 
 
 def land_enrolment_table(spark: SparkSession, enrolment: DataFrame, target: str) -> DataFrame:
@@ -49,29 +40,26 @@ def land_enrolment_table(spark: SparkSession, enrolment: DataFrame, target: str)
     Rows go to ``target/enrolment`` partitioned by ``anio``; the ledger to
     ``target/ledger``.
     """
-    # One row per delivered file, read by several steps below: written once.
-    delivered = stored_if_possible(landing.deliveries(enrolment).select(*LEDGER_COLUMNS), "deliveries")
-    recorded = read_ledger(spark, target)
-    if recorded is None:
-        fresh, known = delivered, None
-    else:
-        known = recorded.select(*LEDGER_COLUMNS)
-        fresh = delivered.join(broadcast_if_small(known.select(*landing.DELIVERY_KEY)), landing.DELIVERY_KEY, "left_anti")
-    merged = landing.mark_current(fresh if known is None else known.unionByName(fresh))
-    has_fresh = fresh.limit(1).count() > 0
-    changed = landing.Ledger(
-        merged.filter("actual").join(broadcast_if_small(fresh.select(*landing.DELIVERY_KEY)),
-                                     landing.DELIVERY_KEY, "left_semi")
-    )
-    if changed.years():
+    delivered = landing.deliveries(enrolment).select(*LEDGER_COLUMNS)
+    recorded, number = read_ledger(spark, target)
+    fresh = materialize(
+        delivered.join(recorded.select(*landing.DELIVERY_KEY), landing.DELIVERY_KEY, "left_anti"), "deliveries")
+    merged = materialize(landing.mark_current(recorded.select(*LEDGER_COLUMNS).unionByName(fresh)), "ledger")
+    changed = materialize(merged.filter("actual").join(fresh.select(*landing.DELIVERY_KEY), landing.DELIVERY_KEY,
+                                                       "left_semi"), "changed")
+    if not changed.isEmpty():
         rows = landing.current_enrolment(enrolment, changed)
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("anio").parquet(f"{target}/enrolment"))
-    if has_fresh:
-        version = _next_version(spark, target)
-        (merged.select(*LEDGER_COLUMNS, "actual").withColumn("version", F.lit(version))
+    if not fresh.isEmpty():
+        (merged.select(*LEDGER_COLUMNS, "actual").withColumn("version", F.lit(number + 1))
          .write.mode("append").partitionBy("version").parquet(f"{target}/ledger"))
-    return read_ledger(spark, target)
+    return read_ledger(spark, target)[0]
+
+
+def landed_enrolment(spark: SparkSession, target: str) -> DataFrame:
+    """The rows landed under ``target``."""
+    return read_if_there(spark, f"{target}/enrolment", LANDED_SCHEMA).select(*landing.ENROLMENT_COLUMNS)
 
 
 def files_without_year(ledger: DataFrame) -> DataFrame:
@@ -85,19 +73,11 @@ def land_directory_table(spark: SparkSession, site_directory: DataFrame, crosswa
 
     Nothing is written when any rule fails; every failure is listed.
     """
-    checks = quality.directory_file_checks(site_directory, years)
-    problems = (
-        checks.select(F.lit("caratula_anio").alias("regla"), "file_name", F.col("otro_anio").alias("n"))
-        .unionByName(checks.select(F.lit("caratula_repetida").alias("regla"), "file_name",
-                                   F.col("repetidas").alias("n")))
-        .unionByName(checks.select(F.lit("caratula_codigo").alias("regla"), "file_name",
-                                   F.col("codigo_malo").alias("n")))
-        .unionByName(quality.crosswalk_problems(crosswalk, codes)
-                     .select("regla", F.col("codigo").alias("file_name"), "n"))
-        .filter(F.col("n") > 0)
-    )
-    quality.raise_if_any(problems)
+    quality.raise_if_any(quality.directory_rules(site_directory, years)
+                         .unionByName(quality.crosswalk_rules(crosswalk, codes)))
     cleaned = landing.clean_directory(site_directory, crosswalk, years)
     (cleaned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("anio").parquet(f"{target}/directory"))
-    return spark.read.parquet(f"{target}/directory")
+    landed = read_if_there(spark, f"{target}/directory", "sede_codigo string, cod_caratula string, "
+                           "cod_mpio string, anio int")
+    return landed.select(*landing.DIRECTORY_COLUMNS)

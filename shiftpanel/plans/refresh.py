@@ -20,24 +20,21 @@ the same delivery twice gives the same panel.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shiftpanel.functions.joins import broadcast_if_small
 from shiftpanel.operators import cohorts, landing, linkage, quality
 from shiftpanel.plans.evaluation import (
-    STATE,
     check_balance,
     check_codes,
     read_latest,
+    read_state,
+    state_years,
     write_outputs,
 )
 from shiftpanel.session import checkpoint_dir, materialize
 
-LEDGER_COLUMNS = ["file_name", "delivered_at", "filas", "layout_a", "layout_b", "anio"]
 
-
-def _in_years(df: DataFrame, years: list[int], keep: bool) -> DataFrame:
-    cond = F.col("anio").isin(years) if years else F.lit(False)
+def _in_years(df: DataFrame, years: set[int], keep: bool) -> DataFrame:
+    cond = landing.in_years(sorted(years))
     return df.filter(cond if keep else ~cond)
 
 
@@ -53,69 +50,44 @@ def incremental_year_refresh(spark: SparkSession, output: str, new_enrolment: Da
     if version is None:
         raise RuntimeError(f"no evaluation run found under {output}")
     base = f"{output}/{version}"
-    old_files = spark.read.parquet(f"{base}/{STATE}/ledger")
-    old_sites = spark.read.parquet(f"{base}/{STATE}/site_years")
-    old_dir = spark.read.parquet(f"{base}/{STATE}/directory")
-
-    # Deliveries not seen before; the ledger is one row per delivered file,
-    # written once because the steps below read it several times.
-    delivered = materialize(landing.deliveries(new_enrolment), "deliveries")
-    fresh = delivered.join(broadcast_if_small(old_files.select(*landing.DELIVERY_KEY)),
-                           landing.DELIVERY_KEY, "left_anti")
-    ledger = materialize(landing.mark_current(
-        old_files.select(*LEDGER_COLUMNS).unionByName(fresh.select(*LEDGER_COLUMNS))
-    ), "ledger")
-    current = ledger.filter("actual")
-    fresh_current = landing.Ledger(
-        current.join(fresh.select(*landing.DELIVERY_KEY), landing.DELIVERY_KEY, "left_semi")
-    )
-    enrol_years = landing.enrolment_years(ledger)
-
-    # The same input rules as a full run, over the new files and the merged ledger.
-    new_dir_rows = landing.directory_rows(new_directory)
-    stored_dir_years = old_dir.select("anio").distinct()
-    dir_years = new_dir_rows.select("anio").unionByName(stored_dir_years).distinct()
-    no_directory = current.join(dir_years, "anio", "left_anti").select("file_name", F.lit(1).alias("n"))
-    checks = quality.enrolment_file_checks(new_enrolment, fresh_current)
-    problems = (
-        quality.directory_file_checks(new_directory, enrol_years)
-        .select(F.lit("caratula").alias("regla"), "file_name",
-                (F.col("otro_anio") + F.col("codigo_malo") + F.col("repetidas")).alias("n"))
-        .unionByName(checks.select(F.lit("enrolment").alias("regla"), "file_name",
-                                   (F.col("anio_malo") + F.col("codigo_malo")).alias("n")))
-        .unionByName(no_directory.select(F.lit("caratula_faltante").alias("regla"), "file_name", "n"))
-        .unionByName(quality.crosswalk_problems(crosswalk, codes)
-                     .select("regla", F.col("codigo").alias("file_name"), "n"))
-        .filter(F.col("n") > 0)
-    )
-    quality.raise_if_any(problems)
+    held = state_years(spark, output, version)
+    old_files = spark.read.parquet(f"{base}/ledger")
+
+    # Deliveries not seen before; both ledgers have one row per delivered file.
+    facts, delivered = landing.stored_facts(new_enrolment)
+    fresh = delivered.join(old_files.select(*landing.DELIVERY_KEY), landing.DELIVERY_KEY, "left_anti")
+    ledger = materialize(landing.mark_current(old_files.unionByName(fresh)), "ledger")
+    fresh_files = materialize(
+        ledger.join(fresh.select(*landing.DELIVERY_KEY), landing.DELIVERY_KEY, "left_semi"), "fresh_files")
+    years = landing.enrolment_years(ledger)
+
+    # The rules of a full run, over the new files.
+    quality.raise_if_any(quality.rule_rows(fresh_files, new_directory, crosswalk, codes, years,
+                                           sorted(held["directory"])))
 
     # Affected years: a handful of integers.
-    years_e = set(fresh_current.years())
-    new_dir_clean = materialize(landing.clean_directory(new_directory, crosswalk, enrol_years), "directory")
-    years_d = {r[0] for r in new_dir_clean.select("anio").distinct().collect()}
-    affected = sorted(years_e | years_d)
-
-    new_sites = linkage.site_years(
-        landing.typed_rows(landing.with_delivery(new_enrolment, fresh_current))
-    )
-    sites_aff = new_sites.unionByName(
-        _in_years(old_sites, sorted(years_d - years_e), keep=True).select(*new_sites.columns)
-    )
-    sites = _in_years(old_sites.select(*new_sites.columns), affected, keep=False).unionByName(sites_aff)
-    sites = materialize(sites, "site_years")
-    directory = _in_years(old_dir.select(*landing.DIRECTORY_COLUMNS), sorted(years_d), keep=False).unionByName(
-        new_dir_clean.select(*landing.DIRECTORY_COLUMNS)
-    )
-
-    # Affected years are re-linked; the others keep their stored rows.
-    linked_aff = materialize(linkage.link(_in_years(sites, affected, keep=True), directory), "linked")
-    counts_aff = linkage.municipal_panel(linked_aff, threshold).drop("anio_adopcion", "gname")
-    old_panel = spark.read.parquet(f"{base}/panel_municipal")
-    counts = _in_years(old_panel.drop("anio_adopcion", "gname"), affected, keep=False).unionByName(counts_aff)
-    panel = materialize(linkage.adoption_year(counts, threshold, "cod_mpio").select(*linkage.PANEL_COLUMNS), "panel")
-    check_balance(linkage.mass_balance(_in_years(sites, affected, keep=True), linked_aff,
-                                       _in_years(panel, affected, keep=True)))
+    new_sites = materialize(linkage.site_years(landing.site_totals(facts, fresh_files)), "site_years")
+    new_dir = materialize(landing.clean_directory(new_directory, crosswalk, years), "directory")
+    enrolment_changed = set(landing.enrolment_years(fresh_files))
+    directory_changed = {r.anio for r in new_dir.select("anio").distinct().collect()}
+    affected = enrolment_changed | directory_changed
+
+    def stored_years(name: str, changed: set[int]) -> DataFrame:
+        """The stored rows of affected years that no new file replaces."""
+        return read_state(spark, output, name,
+                          {y: v for y, v in held[name].items() if y in affected - changed})
+
+    sites = new_sites.unionByName(stored_years("site_years", enrolment_changed))
+    directory = new_dir.unionByName(stored_years("directory", directory_changed))
+
+    # Affected years are linked again; the others keep their stored rows.
+    linked = materialize(linkage.link(sites, directory), "linked")
+    counts = linkage.municipal_panel(linked, threshold).drop("anio_adopcion", "gname")
+    old_panel = spark.read.parquet(f"{base}/panel_municipal").drop("anio_adopcion", "gname")
+    merged_counts = _in_years(old_panel, affected, keep=False).unionByName(counts)
+    panel = materialize(
+        linkage.adoption_year(merged_counts, threshold, "cod_mpio").select(*linkage.PANEL_COLUMNS), "panel")
+    check_balance(linkage.mass_balance(sites, linked, _in_years(panel, affected, keep=True)))
     check_codes(linkage.codes_missing_from_list(panel, codes))
 
     def merged(name: str, fresh_rows: DataFrame) -> DataFrame:
@@ -125,10 +97,14 @@ def incremental_year_refresh(spark: SparkSession, output: str, new_enrolment: Da
     frames = {
         "panel_municipal": panel,
         "panel_departamento": cohorts.department_panel(panel, threshold),
-        "auditoria": merged("auditoria", linkage.join_audit(linked_aff)),
-        "sedes_sin_municipio": merged("sedes_sin_municipio", linkage.unmatched_sites(linked_aff)),
-        "recodificados": merged("recodificados", linkage.recode_report(linked_aff)),
+        "auditoria": merged("auditoria", linkage.join_audit(linked)),
+        "sedes_sin_municipio": merged("sedes_sin_municipio", linkage.unmatched_sites(linked)),
+        "recodificados": merged("recodificados", linkage.recode_report(linked)),
+    }
+    kept = {
+        "site_years": {y: v for y, v in held["site_years"].items() if y not in enrolment_changed},
+        "directory": {y: v for y, v in held["directory"].items() if y not in directory_changed},
     }
-    state = {"ledger": ledger, "site_years": sites, "directory": directory}
-    new_version, _ = write_outputs(spark, output, frames, state)
+    new_version, _ = write_outputs(spark, output, frames, ledger, {"site_years": new_sites, "directory": new_dir},
+                                   kept)
     return spark.read.parquet(f"{output}/{new_version}/panel_municipal")

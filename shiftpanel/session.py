@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -12,15 +14,19 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; also made the context's checkpoint dir.
 
-    Lineage is cut there (``DataFrame.checkpoint``), never on executor-local
-    disks, so a lost executor does not lose the materialised data.
+    Lineage is cut there, never on executor-local disks, so a lost executor
+    does not lose the materialised data. A session on one machine that names no
+    folder gets a temporary one; a cluster has to name it.
     """
     folder = spark.conf.get(CHECKPOINT_CONF, None)
     sc = spark.sparkContext
     if not folder:
         folder = sc.getCheckpointDir()
     if not folder:
-        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; name a shared folder for checkpoints")
+        if sc.master != "local" and not sc.master.startswith("local["):
+            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; name a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="shiftpanel-")
+        spark.conf.set(CHECKPOINT_CONF, folder)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(folder)
     return folder
@@ -44,17 +50,11 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def has_checkpoint_dir(spark: SparkSession) -> bool:
-    """Whether the session names a shared checkpoint folder."""
-    return bool(spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir())
-
-
-def stored_if_possible(df: DataFrame, purpose: str) -> DataFrame:
-    """``materialize(df)`` when a shared checkpoint folder is named, else ``df`` unchanged.
-
-    For small derived tables (one row per delivered file) that several later
-    steps read: written once, each later count or join reads a few files
-    instead of re-aggregating the table they came from. Without a checkpoint
-    folder the plan stays lazy and is recomputed by each reader.
-    """
-    return materialize(df, purpose) if has_checkpoint_dir(df.sparkSession) else df
+def read_if_there(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``; without rows while nothing has been written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -1,63 +1,56 @@
-"""Read yearly raw files of mixed formats into one typed table.
-
-Files arrive as delimited Latin-1 text (``.csv``/``.txt``, any case, with a
-separator that varies by year) or as statistical-package binaries (``.dta``).
-Only the top level of the folder is read; other extensions are ignored.
-
-* Text files are read by Spark's CSV reader, every column as text (codes keep
-  their leading zeros); each file is read on its own because headers differ
-  between years, and the separator is taken from its header line.
-* ``.dta`` files are decoded in the executors: ``binaryFile`` gives one row per
-  file and ``mapInPandas`` turns it into rows chunk by chunk. A file is one
-  task, so a single binary must fit in a task's memory (about 2 GB).
-
-Column names are normalised (ASCII, lower case, words joined by ``_``) and
-mapped onto the enrolment layout; columns outside it are kept as text in the
-``extra`` map. Known measures and codes are cast leniently (bad text becomes
-null).
+"""Read yearly raw files of mixed formats into typed tables.
+
+Input is a table of delivered files: ``file_name``, ``delivered_at`` and the
+bytes as ``content``. A file is delimited Latin-1 text (``.csv``, ``.txt``) or
+a statistical-package binary (``.dta``) and covers one batch of sites, so the
+number of files grows with the data and not their size; each is decoded by one
+task, many at a time. Everything after the decoding is columns and joins.
+
+Column names are normalised (ASCII, lower case, words joined by ``_``). The
+columns of the registry get their types; bad text becomes null. Other columns
+are kept as text in ``otras``. Empty text is null, text of spaces stays. Cells
+beyond the header line are left out; missing ones are null.
+
+A file that lacks a required column gives no rows, only rows of
+``missing_columns``.
 """
 
 from __future__ import annotations
 
+import csv
 import io
 import re
 import unicodedata
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DoubleType,
-    IntegerType,
-    MapType,
-    StringType,
-    StructField,
-    StructType,
-)
-
-RAW_FILE_GLOB = "*.[cCtTdD][sSxXtT][vVtTaA]"
-RAW_EXTENSIONS = (".csv", ".txt", ".dta")
+
+from shiftpanel.functions.codes import file_year
+
 SEPARATORS = (";", ",", "\t", "|")
 """Field separators recognised in text files, in order of preference on ties."""
 
-COLUMN_TYPES = {
-    "periodo_anio": IntegerType(),
-    "sede_codigo": StringType(),
-    "sede_codigo_num": DoubleType(),
-    "jornada_codigo": DoubleType(),
-    "grado_codigo": IntegerType(),
-    "sedealum_cantidad": DoubleType(),
-    "jorntra_cantidad_hombre": DoubleType(),
-    "jorntra_cantidad_mujer": DoubleType(),
-    "observacion": StringType(),
+ENROLMENT_TYPES = {
+    "periodo_anio": "int",
+    "sede_codigo": "string",
+    "jornada_codigo": "double",
+    "grado_codigo": "int",
+    "sedealum_cantidad": "double",
+    "jorntra_cantidad_hombre": "double",
+    "jorntra_cantidad_mujer": "double",
+    "observacion": "string",
 }
-
-RAW_SCHEMA = StructType(
-    [StructField("file_name", StringType())]
-    + [StructField(name, StringType()) for name in COLUMN_TYPES]
-    + [StructField("extra", MapType(StringType(), StringType()))]
-)
+DIRECTORY_TYPES = {
+    "periodo_anio": "int",
+    "sede_codigo": "string",
+    "codigointernomuni": "string",
+    "codigointernodepto": "string",
+    "depto": "string",
+    "muni": "string",
+}
+ROWS_SCHEMA = "file_name string, delivered_at timestamp, cells map<string,string>"
 
 
 def normalise_name(name: str) -> str:
@@ -68,128 +61,114 @@ def normalise_name(name: str) -> str:
 
 
 def normalise_names(names: list[str]) -> list[str]:
-    """Normalised names made unique by a numeric suffix."""
-    seen: dict[str, int] = {}
-    out = []
-    for name in names:
-        base = normalise_name(name)
-        seen[base] = seen.get(base, 0) + 1
-        out.append(base if seen[base] == 1 else f"{base}_{seen[base]}")
+    """Normalised names; one that is taken already gets the first free number from 2 as suffix."""
+    out: list[str] = []
+    for base in map(normalise_name, names):
+        name, n = base, 2
+        while name in out:
+            name, n = f"{base}_{n}", n + 1
+        out.append(name)
     return out
 
 
-def list_raw_files(spark: SparkSession, folder: str) -> list[str]:
-    """Paths of the raw files at the top level of ``folder`` (contents are not read)."""
-    listing = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", RAW_FILE_GLOB)
-        .option("recursiveFileLookup", "false")
-        .load(folder)
-        .select("path")
-    )
-    return sorted(r[0] for r in listing.collect() if r[0].lower().endswith(RAW_EXTENSIONS))
-
-
 def sniff_separator(header: str) -> str:
     """The separator that splits the header line into the most fields."""
-    counts = {sep: header.count(sep) for sep in SEPARATORS}
-    best = max(SEPARATORS, key=lambda s: (counts[s], -SEPARATORS.index(s)))
-    return best if counts[best] > 0 else ","
-
-
-def _canonical(df: DataFrame, file_name: F.Column) -> DataFrame:
-    """Map normalised columns onto the raw layout; other columns go to ``extra``."""
-    known = [c for c in df.columns if c in COLUMN_TYPES]
-    others = [c for c in df.columns if c not in COLUMN_TYPES]
-    extra = (
-        F.create_map(*[x for c in others for x in (F.lit(c), F.col(f"`{c}`").cast("string"))])
-        if others else F.create_map().cast(MapType(StringType(), StringType()))
-    )
-    cols = [file_name.alias("file_name")]
-    for name in COLUMN_TYPES:
-        cols.append(F.col(f"`{name}`").cast("string").alias(name) if name in known
-                    else F.lit(None).cast("string").alias(name))
-    cols.append(extra.alias("extra"))
-    return df.select(*cols)
-
-
-def read_delimited(spark: SparkSession, path: str) -> DataFrame:
-    """One Latin-1 delimited file, every column as text, names normalised."""
-    header = spark.read.option("encoding", "ISO-8859-1").text(path).first()
-    sep = sniff_separator(header[0] if header else "")
-    df = (
-        spark.read.option("header", True)
-        .option("encoding", "ISO-8859-1")
-        .option("sep", sep)
-        .option("inferSchema", False)
-        .option("nullValue", "")
-        .csv(path)
-    )
-    df = df.toDF(*normalise_names(df.columns))
-    return _canonical(df, F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1))
+    return max(SEPARATORS, key=lambda s: (header.count(s), -SEPARATORS.index(s)))
+
+
+def _as_text(value) -> str | None:
+    """Text of a decoded cell; whole numbers are written without a decimal point."""
+    if value is None or value != value or value == "":
+        return None
+    if isinstance(value, float) and value.is_integer():
+        return str(int(value))
+    return str(value)
+
+
+def file_rows(file_name: str, content: bytes) -> Iterator[list]:
+    """The header of one file, then the cells of each of its rows; nothing for an empty file."""
+    if not content:
+        return
+    if file_name.lower().endswith(".dta"):
+        table = pd.read_stata(io.BytesIO(content), convert_categoricals=False, convert_dates=False)
+        yield [str(c) for c in table.columns]
+        yield from ([_as_text(v) for v in row] for row in table.itertuples(index=False, name=None))
+        return
+    text = content.decode("latin-1")
+    rows = csv.reader(io.StringIO(text, newline=""), delimiter=sniff_separator(text.split("\n", 1)[0]))
+    yield from ([_as_text(v) for v in row] for row in rows if row)
 
 
-def _stata_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Decode each binary file row into canonical rows, chunk by chunk."""
-    names = [f.name for f in RAW_SCHEMA.fields]
+def _decoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            file_name = path.rstrip("/").split("/")[-1]
-            reader = pd.read_stata(io.BytesIO(content), convert_categoricals=False,
-                                   convert_dates=False, chunksize=50_000)
-            with reader:
-                for chunk in reader:
-                    chunk.columns = normalise_names([str(c) for c in chunk.columns])
-                    out = pd.DataFrame({"file_name": [file_name] * len(chunk)})
-                    for name in COLUMN_TYPES:
-                        out[name] = chunk[name].map(_as_text) if name in chunk.columns else None
-                    others = [c for c in chunk.columns if c not in COLUMN_TYPES]
-                    out["extra"] = [
-                        {c: _as_text(v) for c, v in zip(others, values)}
-                        for values in chunk[others].itertuples(index=False, name=None)
-                    ] if others else [{} for _ in range(len(chunk))]
-                    yield out[names]
+        for name, delivered, content in batch.itertuples(index=False, name=None):
+            rows = file_rows(name, content)
+            header = normalise_names([c or "" for c in next(rows, [])])
+            cells = [dict(zip(header, row + [None] * (len(header) - len(row)))) for row in rows]
+            if cells:
+                yield pd.DataFrame({"file_name": name, "delivered_at": delivered, "cells": cells})
 
 
-def _as_text(value) -> str | None:
-    """Text of a decoded cell; whole numbers are written without a decimal point.
+def _headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        headers = [normalise_names([c or "" for c in next(file_rows(name, content), [])])
+                   for name, content in batch.itertuples(index=False, name=None)]
+        yield pd.DataFrame({"file_name": batch["file_name"], "names": headers})
+
+
+def _is(kind: str) -> Column:
+    return F.lower("file_name").contains(kind)
+
+
+def _missing(names: Column) -> Column:
+    """The required columns that are not among ``names``, by the kind of file; ``matricula`` is any measure."""
+    def absent(required: list[str]) -> Column:
+        return F.array_except(F.array(*map(F.lit, required)), names)
+
+    sexes = [F.array_contains(names, f"jorntra_cantidad_{s}") for s in ("hombre", "mujer")]
+    measured = F.array_contains(names, "sedealum_cantidad") | (sexes[0] & sexes[1])
+    no_measure = F.when(measured, F.array().cast("array<string>")).otherwise(F.array(F.lit("matricula")))
+    enrolment = F.concat(absent(["periodo_anio", "sede_codigo", "jornada_codigo"]), no_measure)
+    return (F.when(_is("matricula"), enrolment)
+            .when(_is("caratula"), absent(["sede_codigo", "codigointernomuni"]))
+            .otherwise(F.array().cast("array<string>")))
+
+
+def missing_columns(files: DataFrame) -> DataFrame:
+    """One row per file and required column that it lacks: (file_name, columna, anio)."""
+    headers = files.select("file_name", "content").mapInPandas(_headers, "file_name string, names array<string>")
+    return headers.select("file_name", F.explode(_missing(F.col("names"))).alias("columna"),
+                          file_year("file_name").alias("anio"))
+
 
-    The binary format has no missing text value: an empty string is missing.
+def _typed(files: DataFrame, kind: str, types: dict[str, str]) -> DataFrame:
+    rows = files.filter(_is(kind)).select("file_name", "delivered_at", "content").mapInPandas(_decoded, ROWS_SCHEMA)
+    complete = rows.filter(F.size(_missing(F.map_keys("cells"))) == 0)
+
+    def cell(name: str, to: str) -> Column:
+        text = F.col("cells")[name]
+        return (text if to == "string" else text.try_cast("double").try_cast(to)).alias(name)
+
+    others = F.map_filter("cells", lambda name, _: ~name.isin(list(types)))
+    return complete.select(
+        "file_name", "delivered_at", *[cell(name, to) for name, to in types.items()],
+        F.map_entries(others).cast("array<struct<columna:string,valor:string>>").alias("otras"),
+        F.map_contains_key("cells", "sedealum_cantidad").alias("_one_count"),
+    )
+
+
+def land_enrolment_files(files: DataFrame) -> DataFrame:
+    """The rows of all enrolment files, with the columns of the enrolment table and ``otras``.
+
+    A file that has the single count is measured by it alone, even where it is null.
     """
-    if value is None or (isinstance(value, float) and value != value) or value == "":
-        return None
-    if isinstance(value, float) and value.is_integer() and abs(value) < 1e17:
-        return str(int(value))
-    return str(value)
+    rows = _typed(files, "matricula", ENROLMENT_TYPES)
+    for sex in ("hombre", "mujer"):
+        name = f"jorntra_cantidad_{sex}"
+        rows = rows.withColumn(name, F.when(~F.col("_one_count"), F.col(name)))
+    return rows.withColumn("sede_codigo_num", F.lit(None).cast("double")).drop("_one_count")
 
 
-def read_stata(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """``.dta`` files decoded in the executors, one task per file."""
-    files = spark.read.format("binaryFile").load(paths).select("path", "content")
-    return files.mapInPandas(_stata_rows, RAW_SCHEMA)
-
-
-def typed(df: DataFrame) -> DataFrame:
-    """Cast the known columns to their types; bad text becomes null."""
-    cols = [F.col("file_name")]
-    for name, dtype in COLUMN_TYPES.items():
-        c = F.col(name)
-        cols.append((c if isinstance(dtype, StringType) else c.try_cast(dtype)).alias(name))
-    cols.append(F.col("extra"))
-    return df.select(*cols)
-
-
-def land_raw_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every raw file at the top level of ``folder`` as one typed table."""
-    paths = list_raw_files(spark, folder)
-    stata = [p for p in paths if p.lower().endswith(".dta")]
-    text = [p for p in paths if not p.lower().endswith(".dta")]
-    parts = [read_delimited(spark, p) for p in text]
-    if stata:
-        parts.append(read_stata(spark, stata))
-    if not parts:
-        return spark.createDataFrame([], RAW_SCHEMA).transform(typed)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return typed(out)
+def land_directory_files(files: DataFrame) -> DataFrame:
+    """The rows of all site directory files, codes as typed."""
+    return _typed(files, "caratula", DIRECTORY_TYPES).drop("_one_count")

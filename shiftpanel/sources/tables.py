@@ -11,8 +11,9 @@ SITE_DIRECTORY = "site_directory"
 MUNICIPALITY_CODES = "municipality_codes"
 CODE_CROSSWALK = "code_crosswalk"
 SURVEY_DEPARTMENTS = "survey_departments"
-
-TABLES = (ENROLMENT, SITE_DIRECTORY, MUNICIPALITY_CODES, CODE_CROSSWALK, SURVEY_DEPARTMENTS)
+RAW_FILES = "raw_files"
+SURVEY_PERSONS = "survey_persons"
+SURVEY_WORK = "survey_work"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -63,3 +64,15 @@ class Inputs:
     @property
     def survey_departments(self) -> DataFrame:
         return self._get(SURVEY_DEPARTMENTS)
+
+    @property
+    def raw_files(self) -> DataFrame:
+        return self._get(RAW_FILES)
+
+    @property
+    def survey_persons(self) -> DataFrame:
+        return self._get(SURVEY_PERSONS)
+
+    @property
+    def survey_work(self) -> DataFrame:
+        return self._get(SURVEY_WORK)

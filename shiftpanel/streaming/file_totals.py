@@ -1,105 +1,75 @@
 """Running per-year enrolment totals while delivered files stream in.
 
 The stream reads delivered files (Parquet, enrolment schema) in arrival
-order. Each micro-batch is folded, with an ordinary distributed aggregate,
-into site-level partial facts per delivery, written under the state folder at
-a path named by the batch id: a replayed batch overwrites its own partials, so
-a restart never counts a file twice. The totals of the years touched by the
-batch are then recomputed from the partials of each year's latest delivery,
-which retracts the contribution of a superseded file. The totals table (one
-row per year) is written per batch id as well; the newest batch holds the
-current totals.
-
-Partials keep the two measure layouts apart (``sum_a`` for the single count,
-``sum_b`` for boys plus girls) and whether the delivery carries the single
-count, so the layout of a delivery is exact even when it spans batches.
+order. Each micro-batch is reduced to facts per delivered file and site and
+written under the state folder at a path named by the batch id: a replayed
+batch overwrites its own facts, so a restart never counts a file twice. The
+totals of the years touched by the batch are then recomputed from the facts of
+each year's latest delivery, which retracts the contribution of a superseded
+file. The totals table (one row per year) is written per batch id as well; a
+batch starts from the newest totals before its own, so a replay gives the same
+table again.
+
+Facts keep the two measure layouts apart, so the layout of a delivery is exact
+even when it spans batches. Files whose name has no year count nowhere.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from shiftpanel.functions.codes import SINGLE_SHIFT, file_year, site_code, sum_or_zero
-from shiftpanel.functions.joins import broadcast_if_small
-
-TOTALS_COLUMNS = ["anio", "file_name", "filas", "sedes", "matricula", "matricula_unica"]
-
-
-def site_partials(batch: DataFrame) -> DataFrame:
-    """Site-level partial facts of the deliveries in one micro-batch."""
-    single = F.col("jornada_codigo") == F.lit(SINGLE_SHIFT)
-    both = F.col("jorntra_cantidad_hombre") + F.col("jorntra_cantidad_mujer")
-    rows = batch.select(
-        file_year("file_name").alias("anio"),
-        "file_name",
-        "delivered_at",
-        site_code("sede_codigo", "sede_codigo_num").alias("sede_codigo"),
-        F.col("sedealum_cantidad").alias("a"),
-        both.alias("b"),
-        single.alias("single"),
-    ).filter(F.col("anio").isNotNull())
-    return rows.groupBy("anio", "file_name", "delivered_at", "sede_codigo").agg(
-        F.count(F.lit(1)).alias("filas"),
-        F.sum("a").alias("sum_a"),
-        F.sum("b").alias("sum_b"),
-        F.sum(F.when(F.col("single"), F.col("a"))).alias("unica_a"),
-        F.sum(F.when(F.col("single"), F.col("b"))).alias("unica_b"),
-        F.max(F.col("a").isNotNull()).alias("has_a"),
-    )
+from shiftpanel.functions.codes import sum_or_zero
+from shiftpanel.operators import landing
+from shiftpanel.session import read_if_there
+
+TOTALS_SCHEMA = ("anio int, file_name string, filas bigint, sedes bigint, matricula double, "
+                 "matricula_unica double")
+TOTALS_COLUMNS = [c.split()[0] for c in TOTALS_SCHEMA.split(", ")]
+FACTS_SCHEMA = ("file_name string, delivered_at timestamp, sede_codigo string, filas bigint, sum_a double, "
+                "sum_b double, unica_a double, unica_b double, has_a boolean, has_b boolean, anio_malo bigint, "
+                "batch bigint, anio int")
 
 
-def year_totals(partials: DataFrame) -> DataFrame:
-    """Totals of each year's latest delivery, from the site-level partials of those years."""
-    per_delivery = partials.groupBy("anio", "file_name", "delivered_at").agg(F.max("has_a").alias("layout_a"))
-    latest = per_delivery.groupBy("anio").agg(F.max("delivered_at").alias("delivered_at"))
-    current = per_delivery.join(latest, ["anio", "delivered_at"], "left_semi")
-    rows = partials.join(broadcast_if_small(current), ["anio", "file_name", "delivered_at"], "inner")
-    total = F.when(F.col("layout_a"), F.col("sum_a")).otherwise(F.col("sum_b"))
-    unica = F.when(F.col("layout_a"), F.col("unica_a")).otherwise(F.col("unica_b"))
-    return rows.groupBy("anio", "file_name").agg(
-        F.sum("filas").cast("bigint").alias("filas"),
+def year_totals(facts: DataFrame) -> DataFrame:
+    """Totals of each year's latest delivery, from the site facts of those years."""
+    current = landing.site_totals(facts, landing.ledger(facts)).filter("actual")
+    return current.groupBy("anio", "file_name").agg(
+        F.sum("filas").alias("filas"),
         F.count_distinct("sede_codigo").alias("sedes"),
-        sum_or_zero(total).alias("matricula"),
-        sum_or_zero(unica).alias("matricula_unica"),
+        sum_or_zero("matricula").alias("matricula"),
+        sum_or_zero("matricula_unica").alias("matricula_unica"),
     ).select(*TOTALS_COLUMNS)
 
 
-def latest_totals(spark: SparkSession, sink: str) -> DataFrame:
-    """The totals written by the newest batch."""
-    versions = spark.read.parquet(f"{sink}/totals")
+def latest_totals(spark: SparkSession, sink: str, before: int | None = None) -> DataFrame:
+    """The totals written by the newest batch, or by the newest one before batch ``before``."""
+    versions = read_if_there(spark, f"{sink}/totals", f"{TOTALS_SCHEMA}, batch bigint")
+    if before is not None:
+        versions = versions.filter(F.col("batch") < before)
     newest = versions.agg(F.max("batch")).first()[0]
     return versions.filter(F.col("batch") == F.lit(newest)).select(*TOTALS_COLUMNS)
 
 
 def fold_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state: str, sink: str) -> None:
-    """Fold one micro-batch into the partials and rewrite the touched years' totals."""
-    partials = site_partials(batch)
-    partials.write.mode("overwrite").partitionBy("anio").parquet(f"{state}/partials/batch={batch_id}")
-    stored = spark.read.option("basePath", f"{state}/partials").parquet(f"{state}/partials")
-    stored = stored.filter(F.col("batch") <= F.lit(batch_id)).drop("batch")
-    touched = [r[0] for r in spark.read.parquet(f"{state}/partials/batch={batch_id}")
-               .select("anio").distinct().collect()]
-    fresh = year_totals(stored.filter(F.col("anio").isin(touched)))
-    if batch_id == 0:
-        out = fresh
-    else:
-        try:
-            previous = latest_totals(spark, sink).filter(~F.col("anio").isin(touched))
-            out = previous.unionByName(fresh)
-        except AnalysisException:
-            out = fresh
-    out.write.mode("overwrite").parquet(f"{sink}/totals/batch={batch_id}")
+    """Fold one micro-batch into the facts and rewrite the touched years' totals."""
+    new = landing.site_facts(batch).filter(F.col("anio").isNotNull())
+    new.write.mode("overwrite").partitionBy("anio").parquet(f"{state}/facts/batch={batch_id}")
+    facts = read_if_there(spark, f"{state}/facts", FACTS_SCHEMA).filter(F.col("batch") <= batch_id)
+    touched = [r.anio for r in facts.filter(F.col("batch") == batch_id).select("anio").distinct().collect()]
+    inside = landing.in_years(touched)
+    totals = latest_totals(spark, sink, before=batch_id).filter(~inside).unionByName(
+        year_totals(facts.filter(inside).drop("batch")))
+    totals.coalesce(1).write.mode("overwrite").parquet(f"{sink}/totals/batch={batch_id}")
 
 
 def start(spark: SparkSession, source: str, schema: StructType, state: str, sink: str,
           available_now: bool = True) -> StreamingQuery:
     """Start the stream over ``source``; one delivered file per micro-batch, in arrival order.
 
-    ``state`` holds the stream checkpoint and the partial facts; both belong
+    ``state`` holds the stream checkpoint and the site facts; both belong
     on the cluster's shared storage.
     """
     stream = (

@@ -123,8 +123,8 @@ def test_file_without_department_still_reported(spark):
         {"file_name": "2015_a.csv", "sede_codigo": "199001000001", "sedealum_cantidad": 5.0},
     ]
     enrol = builders.enrolment(spark, rows)
-    typed = landing.typed_rows(landing.with_delivery(enrol, landing.deliveries(enrol)))
-    got = {r.file_name: (r.sedes, r.matricula) for r in anomalies.raw_department_by_file(typed, "05").collect()}
+    totals = landing.site_totals(*landing.stored_facts(enrol))
+    got = {r.file_name: (r.sedes, r.matricula) for r in anomalies.raw_department_by_file(totals, "05").collect()}
     assert got == {"2014_a.csv": (1, 5.0), "2015_a.csv": (0, 0.0)}
 
 
@@ -135,26 +135,40 @@ def test_mass_balance_holds(spark):
     ]
     dirs = [{"file_name": "2014_d.csv", "sede_codigo": SITE_A, "codigointernomuni": "05001"}]
     enrol = builders.enrolment(spark, rows)
-    sites = linkage.site_years(landing.current_enrolment(enrol))
+    sites = linkage.site_years(landing.site_totals(*landing.stored_facts(enrol)))
     linked = linkage.link(sites, landing.clean_directory(builders.directory(spark, dirs),
                                                          builders.crosswalk(spark, [])))
     r = linkage.mass_balance(sites, linked, linkage.municipal_panel(linked)).first()
     assert (r.matricula, r.matricula_panel, r.matricula_sin_mpio, r.cuadra) == (12.0, 5.0, 7.0, True)
 
 
-def test_ledger_join_path_matches_literal_predicates(spark):
-    """Past the literal-predicate limit the ledger is stored and joined; the rows are the same."""
-    from shiftpanel.sources.tables import Inputs
-    from tests.conftest import data_dir
-
-    enrolment = Inputs(spark, data_dir("odd")).enrolment
-    listed = landing.Ledger(landing.deliveries(enrolment))
-    joined = landing.Ledger(landing.deliveries(enrolment), limit=0)
-    assert listed.rows is not None and joined.rows is None
-    assert joined.years() == listed.years()
-
-    def rows(ledger):
-        return sorted(landing.current_enrolment(enrolment, ledger).collect(), key=repr)
-
-    expected = rows(listed)
-    assert expected and rows(joined) == expected
+def test_changes_split_by_what_sites_did(spark):
+    """Five sites, made up for the test: one stays, one opens, one closes, two swap municipalities."""
+    def site(n):
+        return f"10500100000{n}"
+
+    pupils = {2014: {1: 10.0, 3: 7.0, 4: 5.0, 5: 2.0}, 2016: {1: 13.0, 2: 4.0, 4: 6.0, 5: 3.0}}
+    places = {2014: {1: "05001", 3: "05001", 4: "05001", 5: "05002"},
+              2016: {1: "05001", 2: "05001", 4: "05002", 5: "05001"}}
+    enrol = builders.enrolment(spark, [
+        {"file_name": f"{y}_a.csv", "sede_codigo": site(s), "sedealum_cantidad": n}
+        for y, sites in pupils.items() for s, n in sites.items()])
+    dirs = builders.directory(spark, [
+        {"file_name": f"{y}_d.csv", "sede_codigo": site(s), "codigointernomuni": m}
+        for y, sites in places.items() for s, m in sites.items()])
+    sites = linkage.site_years(landing.site_totals(*landing.stored_facts(enrol)))
+    linked = linkage.link(sites, landing.clean_directory(dirs, builders.crosswalk(spark, [])))
+    got = {r[0]: tuple(r[1:]) for r in linkage.change_sources(sites, linked).collect()}
+    assert got == {"05001": (2016, 2014, -2.0, 3.0, 4.0, 3.0, -7.0, -5.0),
+                   "05002": (2016, 2014, 4.0, 0.0, 0.0, 6.0, 0.0, -2.0)}
+
+
+def test_panel_reads_enrolment_once(spark, tmp_path):
+    """The panel's plan starts from the stored facts, not from the enrolment."""
+    enrol = builders.enrolment(spark, [
+        {"file_name": "2014_a.csv", "sede_codigo": SITE_A, "sedealum_cantidad": 5.0}])
+    enrol.write.parquet(str(tmp_path / "enrolment"))
+    dirs = builders.directory(spark, [{"file_name": "2014_d.csv", "sede_codigo": SITE_A, "codigointernomuni": "5001"}])
+    panel = linkage.municipal_panel(linkage.linked_sites(
+        spark.read.parquet(str(tmp_path / "enrolment")), dirs, builders.crosswalk(spark, [])))
+    assert not [f for f in panel.inputFiles() if str(tmp_path) in f]

@@ -94,34 +94,29 @@ def test_raise_lists_every_failure(spark):
     assert len(err.value.failures) == 3
 
 
-def test_checks_from_site_years_match_row_checks(spark):
-    from shiftpanel.operators import landing, linkage
-    from shiftpanel.sources.tables import Inputs
-    from tests.conftest import data_dir
-
-    i = Inputs(spark, data_dir("odd"))
-    direct = {tuple(r) for r in quality.violations(i.enrolment, i.site_directory, i.code_crosswalk,
-                                                   i.municipality_codes).collect()}
-    ledger = landing.Ledger(landing.deliveries(i.enrolment))
-    facts = linkage.site_years(landing.current_enrolment(i.enrolment, ledger), with_checks=True)
-    via_facts = {tuple(r) for r in quality.rule_rows(ledger, quality.checks_from_site_years(ledger, facts),
-                                                     i.site_directory, i.code_crosswalk,
-                                                     i.municipality_codes).collect()}
-    assert direct and direct == via_facts
-
-
-def test_code_check_counts_all_and_quotes_the_first(spark):
+def test_every_unknown_code_is_reported(spark):
     from shiftpanel.plans import evaluation
 
     evaluation.check_codes(spark.createDataFrame([], "cod_mpio string"))
-    many = spark.range(evaluation.SHOWN_FAILURES + 7).select(F.format_string("%05d", "id").alias("cod_mpio"))
-    with pytest.raises(evaluation.UnknownCodeError) as err:
+    many = spark.range(60).select(F.format_string("%05d", "id").alias("cod_mpio"))
+    with pytest.raises(evaluation.UnknownCodeError, match="^60 panel code") as err:
         evaluation.check_codes(many)
-    message = str(err.value)
-    assert message.startswith(f"{evaluation.SHOWN_FAILURES + 7} panel code(s)")
-    assert "('00000',)" in message and f"'{evaluation.SHOWN_FAILURES:05d}'" not in message
-    with pytest.raises(evaluation.UnknownCodeError, match="^2 panel code"):
-        evaluation.check_codes(many.limit(2))
+    assert spark.read.parquet(err.value.report).count() == 60
+
+
+def test_year_checks_agree_on_files_without_a_year(spark):
+    enrol = builders.enrolment(spark, [{"file_name": "notas.csv", "periodo_anio": 2014},
+                                       {"file_name": "notas.csv", "periodo_anio": None}])
+    row = quality.enrolment_year_check(enrol).first()
+    assert (row.anio, row.filas, row.sin_anio, row.otro_anio, row.vigente) == (None, 2, 1, 1, False)
+    listed = quality.directory_year_check(builders.directory(spark, [{"file_name": "notas.csv", "periodo_anio": 2014}]))
+    assert (listed.first().filas_otro_anio, listed.first().ok) == (1, False)
+
+
+def test_blank_municipality_counts_as_a_value(spark):
+    rows = [{"file_name": "2014_d.csv", "sede_codigo": SITE, "codigointernomuni": m} for m in ("05001", "  ", None)]
+    found = quality.directory_duplicate_sites(builders.directory(spark, rows)).first()
+    assert (found.veces, found.municipios) == (3, 2)
 
 
 def test_rules_of_one_table_keep_only_positive_counts(spark):

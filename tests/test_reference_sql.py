@@ -88,4 +88,9 @@ FOLDERS = ("sf0.001", "sf0.01", "odd")
 def test_query_matches_reference_sql(spark, name, folder):
     job, sql = CASES[name]
     path = data_dir(folder)
+    if name == "land_site_directory" and folder == "odd":
+        # Its directories repeat sites, so landing has to stop.
+        with pytest.raises(quality.QualityError, match="caratula_repetida"):
+            job(spark, path)
+        return
     assert_same(job(spark, path), duck(path), sql)

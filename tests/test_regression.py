@@ -120,3 +120,15 @@ def test_no_adopting_cohort_gives_empty_event_study(spark):
     assert regression.sun_abraham(panel(spark, never)).count() == 0
     got = regression.twfe_effect(panel(spark, never)).collect()[0]
     assert got.estimate is None and got.std_error is None
+
+
+def test_effects_that_the_panel_cannot_tell_are_null(spark):
+    """One cohort and no other units: adoption cannot be told from the years (made-up figures)."""
+    rows = [(f"0500{u}", y, 10.0 * u + y % 7 + (8.0 if y >= 2016 else 0.0), 2016)
+            for u in range(1, 5) for y in (2014, 2015, 2016, 2018)]
+    panel = spark.createDataFrame(rows, "cod_mpio string, anio int, matricula_total double, gname int")
+    one = regression.twfe_effect(panel).first()
+    assert (one.estimate, one.std_error, one.t_stat, one.n_obs) == (None, None, None, 16)
+    event = regression.sun_abraham(panel).collect()
+    assert len(event) == 3
+    assert all(r.catt is None and r.iw_att is None for r in event)
