@@ -139,14 +139,15 @@ def _described(blocks: DataFrame, k: int) -> DataFrame:
     return stored(blocks.select("block", "rows").mapInArrow(run, "doc long, doc_id long, n_shingles long, one long, two long, sample binary"), "sets")
 
 
-def _pairs(sigs: np.ndarray, docs: np.ndarray, labels: np.ndarray, probes: np.ndarray | None, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _pairs(sigs: np.ndarray, docs: np.ndarray, labels: np.ndarray, sizes: np.ndarray | None, probes: np.ndarray | None, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pairs of documents with a common signature and different labels; and the rows whose signature is popular.
 
     A signature is popular if more than ``most`` labels have it. Its documents, and those of
     labels too large to pair, are paired with the first of the first label and of the label
     before theirs: no more pairs than rows, which join what belongs together, so that the
-    next look finds fewer labels. With ``probes``, no signature is popular, and a pair has at
-    least one probe.
+    next look finds fewer labels. With ``probes``, no signature is popular, a pair has at least
+    one probe, and documents also meet the smallest set of their signature: of sets that have
+    a passage in common and little else, it is the most similar to every other.
     """
     order = np.lexsort((docs, labels, sigs))
     sigs, labels = sigs[order], labels[order]
@@ -175,6 +176,11 @@ def _pairs(sigs: np.ndarray, docs: np.ndarray, labels: np.ndarray, probes: np.nd
     after = start[np.minimum(group[~later] + 1, len(start) - 1)]
     a.append(order[after])
     b.append(order[rows[~later]])
+    if sizes is not None:
+        smallest = np.lexsort((sizes[order], np.repeat(begin, size)))[np.repeat(begin, size)[rows]]
+        other = labels[smallest] != labels[rows]
+        a.append(order[smallest[other]])
+        b.append(order[rows[other]])
     a, b = np.concatenate(a), np.concatenate(b)
     if probes is not None:
         wanted = probes[a] | probes[b]
@@ -233,9 +239,9 @@ def _verified(blocks: DataFrame, pairs: DataFrame, t: float, k: int) -> DataFram
 CANDIDATES = "a long, b long, sig long"
 
 
-def _candidates(sigs: np.ndarray, docs: np.ndarray, labels: np.ndarray, probes: np.ndarray | None, most: int) -> pa.Table:
+def _candidates(sigs: np.ndarray, docs: np.ndarray, labels: np.ndarray, sizes: np.ndarray | None, probes: np.ndarray | None, most: int) -> pa.Table:
     """Pairs (a, b), and (a, null, signature) for popular ones."""
-    a, b, popular = _pairs(sigs, docs, labels, probes, most)
+    a, b, popular = _pairs(sigs, docs, labels, sizes, probes, most)
     return pa.table(
         {
             "a": np.concatenate([a, docs[popular]]),
@@ -267,7 +273,7 @@ def near_copies(docs: DataFrame, t: float = 0.75, k: int = 5, most: int = POPULA
         right = right.sort_by("doc")
         wanted = right.column("doc").to_numpy()
         known = "label" in right.column_names
-        who = np.stack([right.column("label").to_numpy(), right.column("probe").to_numpy()]).astype(np.int64).tobytes() if known else b""
+        who = np.stack([right.column(c).to_numpy() for c in ("label", "size", "probe")]).astype(np.int64).tobytes() if known else b""
         sigs, owner, _ = signatures(*_sets(rows, wanted & 0xFFFF, k), t, known)
         owner = owner if known else wanted[owner] & 0xFFFF
         made = [(g, s.tobytes() + o.astype(np.uint16).tobytes()) for g, s, o in B.split_by((sigs % np.uint64(parts)).astype(np.int64), sigs, owner)]
@@ -275,22 +281,24 @@ def near_copies(docs: DataFrame, t: float = 0.75, k: int = 5, most: int = POPULA
         return pa.table({"part": pa.array([g for g, _ in made], pa.int64()), "block": [int(wanted[0]) >> 16] * len(made), "keys": pa.array([x for _, x in made], pa.binary()), "docs": pa.array([docs] * len(made), pa.binary()), "who": pa.array([who] * len(made), pa.binary())})
 
     def match(table: pa.Table) -> pa.Table:
-        sigs, docs, labels, probes = [], [], [], []
+        sigs, docs, labels, sizes, probes = [], [], [], [], []
         for block, keys, known, who in zip(table.column("block").to_pylist(), *(([x.as_buffer() for x in table.column(c)]) for c in ("keys", "docs", "who"))):
             n = keys.size // 10
             sigs.append(np.frombuffer(keys, np.uint64, n))
             owner = np.frombuffer(keys, np.uint16, offset=8 * n).astype(np.int64)
             docs.append(np.frombuffer(known, np.int64)[owner] if who.size else (block << 16) + owner)
             if who.size:
-                label, probe = np.frombuffer(who, np.int64).reshape(2, -1)
+                label, size, probe = np.frombuffer(who, np.int64).reshape(3, -1)
                 labels.append(label[owner])
+                sizes.append(size[owner])
                 probes.append(probe[owner] > 0)
         sigs, docs = np.concatenate(sigs), np.concatenate(docs)
-        return _candidates(sigs, docs, np.concatenate(labels) if labels else docs, np.concatenate(probes) if probes else None, most)
+        known = [np.concatenate(x) for x in (labels, sizes, probes)] if labels else [docs, None, None]
+        return _candidates(sigs, docs, *known, most)
 
     def rematch(table: pa.Table) -> pa.Table:
         sigs, docs, label = (table.column(c).to_numpy() for c in ("sig", "doc", "label"))
-        return _candidates(sigs.view(np.uint64), docs, label, None, 4 * most)
+        return _candidates(sigs.view(np.uint64), docs, label, None, None, 4 * most)
 
     def labelled(rows: DataFrame) -> DataFrame:
         """``rows`` with the label of their doc, by default the doc itself."""
@@ -337,7 +345,7 @@ def near_copies(docs: DataFrame, t: float = 0.75, k: int = 5, most: int = POPULA
         if near:
             shared = popular.join(rest.where("probe = 1"), "doc", "left_semi").select("sig").distinct()
             partners = popular.join(shared, "sig", "left_semi").select("doc").distinct()
-            link(matched(labelled(rest.where(band.isin(near)).join(partners, "doc", "left_semi")).select("doc", "label", "probe")))
+            link(matched(labelled(rest.where(band.isin(near)).join(partners, "doc", "left_semi")).select("doc", "label", "size", "probe")))
     members = described.join(classes.select(*key, F.col("doc").alias("class"), "least_id"), key, "left")
     if labels is None:
         return members.select("doc_id", "n_shingles", F.coalesce("least_id", "doc_id").alias("component_id"))
