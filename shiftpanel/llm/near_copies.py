@@ -14,8 +14,10 @@ second index, of half as many segments with their one-deletion neighbourhoods: t
 segment that differs in at most one shingle is enough, and signatures are twice as long.
 
 Candidates are verified on the whole sets. Equal sets are joined once, as a class, and pairs
-already known to be connected are not verified again: no link between different components
-is lost, and the work does not grow with the square of a group of copies.
+already known to be connected are not verified again, so the work does not grow with the
+square of a group of copies. Every link reported is exact. A link can be missed only between
+sets whose common signatures are all popular, if neither meets the other's group through its
+first or its smallest set.
 """
 
 from __future__ import annotations
@@ -259,7 +261,7 @@ def near_copies(docs: DataFrame, t: float = 0.75, k: int = 5, most: int = POPULA
     smallest doc_id that links reach. Null, empty and blank texts have no shingles and are
     their own component; rows that repeat a doc_id count as separate documents; an empty
     table gives an empty result; other columns are ignored. ``most`` labels may share a
-    signature before it is popular; it changes the work, not the result.
+    signature before it is popular: more cost work, and leave fewer links to the paths above.
     """
     blocks = B.blocks_of(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")))
     described = _described(blocks, k)

@@ -63,6 +63,18 @@ def test_near_copies_are_those_of_all_pairs(docs, empty, most):
     assert near_copies.near_copies(empty).count() == 0
 
 
+def test_texts_that_share_a_passage_meet_through_the_shortest(spark):
+    """Own parts of 2 to 31 words behind one passage: a text belongs to the group if the shortest is similar."""
+    passage = [f"p{i}" for i in range(80)]
+    texts = [" ".join(passage + [f"own{i}_{j}" for j in range(2 + (7 * i) % 30)]) for i in range(60)]
+    sets = [shingle_set(t) for t in texts]
+    shortest = min(sets, key=len)
+    near = {i for i, s in enumerate(sets) if 100 * len(s & shortest) >= 75 * len(s | shortest)}
+    got = near_copies.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert 0 < len(near) < len(texts)
+    assert {r.doc_id: r.component_id for r in got} == {i: min(near) if i in near else i for i in range(len(texts))}
+
+
 def test_repeats_leave_what_occurs_once(docs, empty):
     rows = [(r.doc_id, (r.text or "").encode().split()) for r in docs.collect()]
     seen = collections.Counter(tuple(w[i : i + 35]) for _, w in rows for i in range(len(w) - 34))
