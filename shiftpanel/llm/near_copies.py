@@ -8,16 +8,16 @@ if a partner may be smaller than that, in the one below. A set that fills too fe
 adds another partition of the universe, as its partners of that kind do.
 
 What a segment holds is its signature. Popular signatures (shared passages) would join
-everything with everything, so they are charged against the allocation: a set that keeps
-enough rare signatures needs no others. Only sets that popular content dominates pay for a
-second index, of half as many segments with their one-deletion neighbourhoods: there, one
-segment that differs in at most one shingle is enough, and signatures are twice as long.
+everything with everything, so their documents are first joined with a few of the others,
+again and again, as long as that connects groups. A signature stays open until all its
+pairs between different groups are compared or its documents are one group. A set that
+keeps enough other signatures needs no open ones. Every other set chooses as many of its
+least popular open ones as a similar set cannot lack altogether, and meets all that hold
+them: sizes and sketches rule out most of these pairs.
 
 Candidates are verified on the whole sets. Equal sets are joined once, as a class, and pairs
 already known to be connected are not verified again, so the work does not grow with the
-square of a group of copies. Every link reported is exact. A link can be missed only between
-sets whose common signatures are all popular, if neither meets the other's group through its
-first or its smallest set.
+square of a group of copies. Every link reported is exact.
 """
 
 from __future__ import annotations
@@ -54,12 +54,12 @@ def _differ(size: np.ndarray, t: float) -> np.ndarray:
     return np.floor(2 * size * (1 - t) / (1 + t) + 1e-9).astype(np.int64)
 
 
-def _segments(bands: np.ndarray, t: float, share: int) -> np.ndarray:
-    """Segments by band: as many as its largest sets fill, with some to spare, to exceed the difference / share."""
+def _segments(bands: np.ndarray, t: float) -> np.ndarray:
+    """Segments by band: as many as its largest sets fill, with some to spare, to exceed the difference."""
     out = []
     for upper in np.append(bands[1:], bands[-1] * 2):
         size = max(1.0, (upper - 1) / t)
-        need = 2 * size * (1 - t) / (1 + t) / share + 1
+        need = 2 * size * (1 - t) / (1 + t) + 1
         m = max(1.0, need)
         while m * -math.expm1(-size / m) < need + 1.5 * math.sqrt(0.06 * m) and m < 4 * need + 8:
             m *= 1.03
@@ -67,22 +67,18 @@ def _segments(bands: np.ndarray, t: float, share: int) -> np.ndarray:
     return np.array(out)
 
 
-def signatures(sets: np.ndarray, first: np.ndarray, t: float, deletions: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def signatures(sets: np.ndarray, first: np.ndarray, t: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Signatures of every set: the signature, its set, and the band that it decides for.
 
     That is 1 for the set's own band, 2 for the one below and 0 for a partition that the set
     leaves too empty to rely on. Where the last column is 1 (or 2) often enough, a similar
     set, not larger, shares one of these signatures.
-
-    ``deletions`` takes half as many segments, each with what is left of it after leaving out
-    any one shingle.
     """
     bands, size = _bands(t), np.diff(first)
-    share = 2 if deletions else 1
-    segments = _segments(bands, t, share)
+    segments = _segments(bands, t)
     own = np.searchsorted(bands, size, "right") - 1
     below = np.searchsorted(bands, np.ceil(t * size - 1e-9).astype(np.int64), "right") - 1
-    needed = _differ(size, t) // share + 1
+    needed = _differ(size, t) + 1
     out: list[tuple] = []
     for which, band, rows in ((1, own, np.flatnonzero(size > 0)), (2, below, np.flatnonzero((size > 0) & (below < own)))):
         for seed in range(64):
@@ -98,16 +94,10 @@ def signatures(sets: np.ndarray, first: np.ndarray, t: float, deletions: bool =
             held = np.bincount(place, minlength=offset[-1])
             owner = np.repeat(np.arange(len(rows)), m)
             tag = mixed((np.arange(offset[-1]) - offset[owner]).astype(np.uint64) * np.uint64(1 << 20) + (band[rows][owner] * 64 + seed).astype(np.uint64))
-            usable = held >= share
-            full = np.add.reduceat(usable, offset[:-1])
-            enough = (full >= needed[rows]) | (seed == 63)
-            filled = np.flatnonzero(held > 0)
-            parts = [(mixed(total[filled] ^ tag[filled]), rows[owner[filled]], which * (enough[owner] & usable)[filled])]
-            if deletions:
-                several = usable[place]
-                where = place[several]
-                parts.append((mixed((total[where] - tokens[several]) ^ tag[where]), rows[owner[where]], np.zeros(len(where), np.int64)))
-            out += parts
+            filled = held > 0
+            enough = (np.add.reduceat(filled, offset[:-1], dtype=np.int64) >= needed[rows]) | (seed == 63)
+            filled = np.flatnonzero(filled)
+            out.append((mixed(total[filled] ^ tag[filled]), rows[owner[filled]], which * enough[owner[filled]]))
             rows = rows[~enough]
     if not out:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -118,11 +108,22 @@ def _sets(rows: pa.RecordBatch, index: np.ndarray, k: int) -> tuple[np.ndarray,
     return shingle_sets(words(rows.column("text").take(pa.array(index)), lower=True), k)
 
 
-def _described(blocks: DataFrame, k: int) -> DataFrame:
-    """One row per document: doc (its number), doc_id, n_shingles, a 128-bit digest of its set, and a sample.
+def _sketch(own: np.ndarray) -> bytes:
+    """A bit for each of at least four places a shingle: whether an odd number of shingles fall there.
 
-    The sample has the quarter of the set in a fixed part of the universe, as 16-bit images.
+    Sets differ in at least as many shingles as their sketches in bits.
     """
+    places = 1 << max(6, (4 * len(own) - 1).bit_length())
+    return np.packbits(np.bincount((own & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1).tobytes()
+
+
+def _folded(sketches: np.ndarray, width: int) -> np.ndarray:
+    """The same sets' sketches of ``width`` 64-bit words."""
+    return np.bitwise_xor.reduce(sketches.reshape(*sketches.shape[:-1], -1, width), -2)
+
+
+def _described(blocks: DataFrame, k: int) -> DataFrame:
+    """One row per document: doc (its number), doc_id, n_shingles, a 128-bit digest of its set, and its sketch."""
 
     def run(batches):
         for batch in batches:
@@ -133,23 +134,19 @@ def _described(blocks: DataFrame, k: int) -> DataFrame:
                 np.cumsum(mixed(sets), out=sums[0][1:])
                 np.cumsum(mixed(sets ^ np.uint64(0x5851F42D4C957F2D)), out=sums[1][1:])
                 one, two = ((s[first[1:]] - s[first[:-1]]).view(np.int64) for s in sums)
-                low = sets >> np.uint64(62) == 0
-                image, ends = (sets[low] >> np.uint64(40)).astype(np.uint16), np.concatenate([[0], np.cumsum(low)])[first]
-                samples = pa.array([np.unique(image[a:b]).tobytes() for a, b in zip(ends, ends[1:])], pa.binary())
-                yield pa.RecordBatch.from_pydict({"doc": (block << 16) + np.arange(rows.num_rows), "doc_id": rows.column("doc_id"), "n_shingles": np.diff(first), "one": one, "two": two, "sample": samples})
+                sketches = pa.array([_sketch(sets[a:b]) for a, b in zip(first, first[1:])], pa.binary())
+                yield pa.RecordBatch.from_pydict({"doc": (block << 16) + np.arange(rows.num_rows), "doc_id": rows.column("doc_id"), "n_shingles": np.diff(first), "one": one, "two": two, "sketch": sketches})
 
-    return stored(blocks.select("block", "rows").mapInArrow(run, "doc long, doc_id long, n_shingles long, one long, two long, sample binary"), "sets")
+    return stored(blocks.select("block", "rows").mapInArrow(run, "doc long, doc_id long, n_shingles long, one long, two long, sketch binary"), "sets")
 
 
-def _pairs(sigs: np.ndarray, docs: np.ndarray, labels: np.ndarray, sizes: np.ndarray | None, probes: np.ndarray | None, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of documents with a common signature and different labels; and the rows whose signature is popular.
+def _pairs(sigs: np.ndarray, docs: np.ndarray, labels: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of documents with a common signature and different labels; the rows whose signature stays open, and how many hold it.
 
-    A signature is popular if more than ``most`` labels have it. Its documents, and those of
-    labels too large to pair, are paired with the first of the first label and of the label
-    before theirs: no more pairs than rows, which join what belongs together, so that the
-    next look finds fewer labels. With ``probes``, no signature is popular, a pair has at least
-    one probe, and documents also meet the smallest set of their signature: of sets that have
-    a passage in common and little else, it is the most similar to every other.
+    A signature stays open if more than ``most`` labels or eight times as many documents have
+    it. Its documents are paired with the first of the first label and of the label before
+    theirs: no more pairs than rows, which join what belongs together, so that the next look
+    finds fewer labels. All other signatures are paired in full.
     """
     order = np.lexsort((docs, labels, sigs))
     sigs, labels = sigs[order], labels[order]
@@ -158,8 +155,7 @@ def _pairs(sigs: np.ndarray, docs: np.ndarray, labels: np.ndarray, sizes: np.nda
     begin = np.flatnonzero(new)
     size = np.diff(np.append(begin, len(sigs)))
     distinct = np.add.reduceat(new_label, begin, dtype=np.int64)
-    popular = (distinct > most) & (probes is None)
-    few = (distinct > 1) & ~popular & (size <= (8 * most if probes is None else 16))
+    few = (distinct > 1) & (distinct <= most) & (size <= 8 * most)
     linear = (distinct > 1) & ~few
     a, b = [], []
     for i in range(1, size[few].max(initial=0)):
@@ -178,38 +174,69 @@ def _pairs(sigs: np.ndarray, docs: np.ndarray, labels: np.ndarray, sizes: np.nda
     after = start[np.minimum(group[~later] + 1, len(start) - 1)]
     a.append(order[after])
     b.append(order[rows[~later]])
-    if sizes is not None:
-        smallest = np.lexsort((sizes[order], np.repeat(begin, size)))[np.repeat(begin, size)[rows]]
-        other = labels[smallest] != labels[rows]
-        a.append(order[smallest[other]])
-        b.append(order[rows[other]])
-    a, b = np.concatenate(a), np.concatenate(b)
-    if probes is not None:
-        wanted = probes[a] | probes[b]
-        a, b = a[wanted], b[wanted]
-    low, high = np.minimum(docs[a], docs[b]), np.maximum(docs[a], docs[b])
+    return *_distinct(docs[np.concatenate(a)], docs[np.concatenate(b)]), order[rows], np.repeat(size, size)[rows]
+
+
+def _distinct(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every pair once, its smaller end first."""
+    low, high = np.minimum(a, b), np.maximum(a, b)
     by = np.lexsort((high, low))
     low, high = low[by], high[by]
     kept = np.concatenate([[True], (low[1:] != low[:-1]) | (high[1:] != high[:-1])])[: len(low)]
-    return low[kept], high[kept], order[np.repeat(popular, size)]
+    return low[kept], high[kept]
 
 
-def _possible(pairs: DataFrame, described: DataFrame, t: float) -> DataFrame:
-    """The pairs that sizes and samples don't rule out.
+def _across(table: pa.Table, t: float, nearest: bool) -> pa.Table:
+    """Pairs of a document that chose a signature and one, not larger, that holds it, with different labels.
 
-    Samples of similar sets differ in no more values than the sets themselves may.
+    Sizes and sketches leave out pairs that cannot be similar. With ``nearest``, only the pair
+    with the most similar sketch is returned for each document and signature.
     """
-    of = lambda end: described.select(F.col("doc").alias(end), F.col("n_shingles").alias(f"n_{end}"), F.col("sample").alias(f"sample_{end}"))
+    docs, sigs, labels, sizes, chose = (table.column(c).to_numpy() for c in ("doc", "sig", "label", "n_shingles", "chose"))
+    sketches = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("sketch")]
+    widths = np.array([len(x) for x in sketches])
+    a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    order = np.lexsort((docs, sigs))
+    for rows in np.split(order, np.flatnonzero(np.diff(sigs[order])) + 1):
+        if not chose[rows].any() or (labels[rows] == labels[rows[0]]).all():
+            continue
+        for width in np.unique(widths[rows[chose[rows]]]):
+            x = rows[chose[rows] & (widths[rows] == width)]
+            for narrow in np.unique(widths[rows[(widths[rows] <= width) & (2 * widths[rows] >= width)]]):
+                y = rows[widths[rows] == narrow]
+                left, right = _folded(np.stack([sketches[i] for i in x]), narrow), np.stack([sketches[i] for i in y])
+                step = max(1, (1 << 20) // len(y))
+                for at in range(0, len(x), step):
+                    size = sizes[x[at : at + step], None]
+                    i, j = np.nonzero((labels[x[at : at + step], None] != labels[y]) & (sizes[y] <= size) & (sizes[y] >= t * size - 1e-9))
+                    apart = np.zeros(len(i), np.int64)
+                    for word in range(narrow):
+                        apart += np.bitwise_count(left[at + i, word] ^ right[j, word])
+                    possible = apart <= np.floor((1 - t) / (1 + t) * (sizes[x[at + i]] + sizes[y[j]]) + 1e-6)
+                    i, j, apart = i[possible], j[possible], apart[possible]
+                    if nearest:
+                        by = np.lexsort((j, apart, i))
+                        by = by[np.concatenate([[True], np.diff(i[by]) > 0])[: len(by)]]
+                        i, j = i[by], j[by]
+                    a.append(docs[x[at + i]])
+                    b.append(docs[y[j]])
+    a, b = _distinct(np.concatenate(a), np.concatenate(b))
+    return pa.table({"a": a, "b": b})
+
+
+def _possible(pairs: DataFrame, described: DataFrame, t: float) -> DataFrame:
+    """The pairs that sizes and sketches don't rule out."""
+    of = lambda end: described.select(F.col("doc").alias(end), F.col("n_shingles").alias(f"n_{end}"), F.col("sketch").alias(f"sketch_{end}"))
     allowed = F.floor(F.lit((1 - t) / (1 + t)) * (F.col("n_a") + F.col("n_b")) + 1e-6)
 
     def run(batches):
         for batch in batches:
-            samples = [[np.frombuffer(x.as_buffer(), np.uint16) for x in batch.column(c)] for c in ("sample_a", "sample_b")]
-            apart = np.array([len(x) + len(y) - 2 * len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*samples)])
+            sketches = ([np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column(c)] for c in ("sketch_a", "sketch_b"))
+            apart = np.array([np.bitwise_count(_folded(x, n) ^ _folded(y, n)).sum(dtype=np.int64) for x, y in zip(*sketches) for n in [min(len(x), len(y))]], np.int64)
             yield batch.select(["a", "b"]).filter(pa.array(apart <= batch.column("allowed").to_numpy()))
 
     sized = pairs.join(of("a"), "a").join(of("b"), "b").where(F.least("n_a", "n_b") >= F.lit(t - 1e-9) * F.greatest("n_a", "n_b"))
-    return stored(sized.select("a", "b", "sample_a", "sample_b", allowed.alias("allowed")).mapInArrow(run, "a long, b long"), "possible")
+    return stored(sized.select("a", "b", "sketch_a", "sketch_b", allowed.alias("allowed")).mapInArrow(run, "a long, b long"), "possible")
 
 
 def _verified(blocks: DataFrame, pairs: DataFrame, t: float, k: int) -> DataFrame:
@@ -238,17 +265,19 @@ def _verified(blocks: DataFrame, pairs: DataFrame, t: float, k: int) -> DataFram
     return stored(B.with_rows(blocks, sent, compare, "a long, b long"), "verified")
 
 
-CANDIDATES = "a long, b long, sig long"
+CANDIDATES = "a long, b long, sig long, held long"
 
 
-def _candidates(sigs: np.ndarray, docs: np.ndarray, labels: np.ndarray, sizes: np.ndarray | None, probes: np.ndarray | None, most: int) -> pa.Table:
-    """Pairs (a, b), and (a, null, signature) for popular ones."""
-    a, b, popular = _pairs(sigs, docs, labels, sizes, probes, most)
+def _candidates(sigs: np.ndarray, docs: np.ndarray, labels: np.ndarray, most: int) -> pa.Table:
+    """Pairs (a, b), and (a, null, signature, documents that hold it) for open ones."""
+    a, b, left, held = _pairs(sigs, docs, labels, most)
+    none = np.zeros(len(a), np.int64)
     return pa.table(
         {
-            "a": np.concatenate([a, docs[popular]]),
-            "b": pa.array(np.concatenate([b, popular]), mask=np.arange(len(a) + len(popular)) >= len(a)),
-            "sig": np.concatenate([np.zeros(len(a), np.int64), sigs[popular].view(np.int64)]),
+            "a": np.concatenate([a, docs[left]]),
+            "b": pa.array(np.concatenate([b, left]), mask=np.arange(len(a) + len(left)) >= len(a)),
+            "sig": np.concatenate([none, sigs[left].view(np.int64)]),
+            "held": np.concatenate([none, held]),
         }
     )
 
@@ -261,7 +290,7 @@ def near_copies(docs: DataFrame, t: float = 0.75, k: int = 5, most: int = POPULA
     smallest doc_id that links reach. Null, empty and blank texts have no shingles and are
     their own component; rows that repeat a doc_id count as separate documents; an empty
     table gives an empty result; other columns are ignored. ``most`` labels may share a
-    signature before it is popular: more cost work, and leave fewer links to the paths above.
+    signature before it is popular; the result does not depend on it.
     """
     blocks = B.blocks_of(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")))
     described = _described(blocks, k)
@@ -271,36 +300,24 @@ def near_copies(docs: DataFrame, t: float = 0.75, k: int = 5, most: int = POPULA
     labels = links = None
 
     def emit(rows: pa.RecordBatch, right: pa.Table) -> pa.Table:
-        """Signatures of the wanted documents by group; ``who`` has what is known about these, if anything."""
-        right = right.sort_by("doc")
-        wanted = right.column("doc").to_numpy()
-        known = "label" in right.column_names
-        who = np.stack([right.column(c).to_numpy() for c in ("label", "size", "probe")]).astype(np.int64).tobytes() if known else b""
-        sigs, owner, _ = signatures(*_sets(rows, wanted & 0xFFFF, k), t, known)
-        owner = owner if known else wanted[owner] & 0xFFFF
-        made = [(g, s.tobytes() + o.astype(np.uint16).tobytes()) for g, s, o in B.split_by((sigs % np.uint64(parts)).astype(np.int64), sigs, owner)]
-        docs = wanted.tobytes() if known else b""
-        return pa.table({"part": pa.array([g for g, _ in made], pa.int64()), "block": [int(wanted[0]) >> 16] * len(made), "keys": pa.array([x for _, x in made], pa.binary()), "docs": pa.array([docs] * len(made), pa.binary()), "who": pa.array([who] * len(made), pa.binary())})
+        """Signatures of the wanted documents by group."""
+        wanted = np.sort(right.column("doc").to_numpy())
+        sigs, owner, _ = signatures(*_sets(rows, wanted & 0xFFFF, k), t)
+        made = [(g, s.tobytes() + o.astype(np.uint16).tobytes()) for g, s, o in B.split_by((sigs % np.uint64(parts)).astype(np.int64), sigs, wanted[owner] & 0xFFFF)]
+        return pa.table({"part": pa.array([g for g, _ in made], pa.int64()), "block": [int(wanted[0]) >> 16] * len(made), "keys": pa.array([x for _, x in made], pa.binary())})
 
     def match(table: pa.Table) -> pa.Table:
-        sigs, docs, labels, sizes, probes = [], [], [], [], []
-        for block, keys, known, who in zip(table.column("block").to_pylist(), *(([x.as_buffer() for x in table.column(c)]) for c in ("keys", "docs", "who"))):
+        sigs, docs = [], []
+        for block, keys in zip(table.column("block").to_pylist(), (x.as_buffer() for x in table.column("keys"))):
             n = keys.size // 10
             sigs.append(np.frombuffer(keys, np.uint64, n))
-            owner = np.frombuffer(keys, np.uint16, offset=8 * n).astype(np.int64)
-            docs.append(np.frombuffer(known, np.int64)[owner] if who.size else (block << 16) + owner)
-            if who.size:
-                label, size, probe = np.frombuffer(who, np.int64).reshape(3, -1)
-                labels.append(label[owner])
-                sizes.append(size[owner])
-                probes.append(probe[owner] > 0)
-        sigs, docs = np.concatenate(sigs), np.concatenate(docs)
-        known = [np.concatenate(x) for x in (labels, sizes, probes)] if labels else [docs, None, None]
-        return _candidates(sigs, docs, *known, most)
+            docs.append((block << 16) + np.frombuffer(keys, np.uint16, offset=8 * n).astype(np.int64))
+        docs = np.concatenate(docs)
+        return _candidates(np.concatenate(sigs), docs, docs, most)
 
     def rematch(table: pa.Table) -> pa.Table:
         sigs, docs, label = (table.column(c).to_numpy() for c in ("sig", "doc", "label"))
-        return _candidates(sigs.view(np.uint64), docs, label, None, None, 4 * most)
+        return _candidates(sigs.view(np.uint64), docs, label, 4 * most)
 
     def labelled(rows: DataFrame) -> DataFrame:
         """``rows`` with the label of their doc, by default the doc itself."""
@@ -308,46 +325,58 @@ def near_copies(docs: DataFrame, t: float = 0.75, k: int = 5, most: int = POPULA
             return rows.withColumn("label", F.col("doc"))
         return rows.join(labels.select(F.col("node").alias("doc"), "label"), "doc", "left").withColumn("label", F.coalesce("label", "doc"))
 
-    def link(found: DataFrame) -> DataFrame:
-        """Verifies the pairs found and updates the components; returns the popular signatures."""
+    def link(pairs: DataFrame) -> None:
+        """Verifies the pairs and updates the components."""
         nonlocal labels, links
-        pairs = found.where("b is not null").select("a", "b").distinct()
-        new = _verified(blocks, _possible(pairs, described, t), t, k)
+        new = _verified(blocks, _possible(pairs.distinct(), described, t), t, k)
         if not new.isEmpty():
             links = new if links is None else links.union(new)
             labels = components(links)
-        return found.where("b is null").select(F.col("a").alias("doc"), "sig")
 
-    def matched(wanted: DataFrame) -> DataFrame:
-        sent = B.with_rows(blocks, wanted.withColumn("block", F.shiftright("doc", 16)), emit, "part long, block long, keys binary, docs binary, who binary")
-        return stored(sent.groupBy("part").applyInArrow(match, CANDIDATES), "candidates")
+    def looked(found: DataFrame) -> DataFrame:
+        """Links the pairs found; returns the open signatures."""
+        found = stored(found, "candidates")
+        link(found.where("b is not null").select("a", "b"))
+        return found.where("b is null").select(F.col("a").alias("doc"), "sig", "held")
 
-    def dominated(rows: pa.RecordBatch, right: pa.Table) -> pa.Table:
-        """Of documents with popular signatures, the set size, and whether the others are too few."""
-        docs, at = np.unique(right.column("doc").to_numpy(), return_inverse=True)
+    def choose(rows: pa.RecordBatch, right: pa.Table) -> pa.Table:
+        """The open signatures of which a similar set, not larger, has one if it has none of the others."""
+        docs = np.unique(right.column("doc").to_numpy())
         sets, first = _sets(rows, docs & 0xFFFF, k)
         sigs, owner, band = signatures(sets, first, t)
-        common = np.unique(right.column("sig").to_numpy().view(np.uint64))
-        rare = common[np.minimum(np.searchsorted(common, sigs), len(common) - 1)] != sigs
-        size = np.diff(first)
-        counts = [(np.bincount(owner[band == b], minlength=len(docs)), np.bincount(owner[(band == b) & rare], minlength=len(docs))) for b in (1, 2)]
-        few = np.any([(every > 0) & (left <= _differ(size, t)) for every, left in counts], axis=0)
-        return pa.table({"doc": docs, "size": size, "probe": few.astype(np.int64)})
-
-    popular = link(matched(classes.select("doc")))
+        common, at = np.unique(right.column("sig").to_numpy().view(np.uint64), return_index=True)
+        place = np.minimum(np.searchsorted(common, sigs), len(common) - 1)
+        held = np.where(common[place] == sigs, right.column("held").to_numpy()[at][place], 0)
+        chosen = []
+        for b in (1, 2):
+            own = np.flatnonzero(band == b)
+            own = own[np.lexsort((sigs[own], held[own], owner[own]))]
+            rank = np.arange(len(own)) - np.searchsorted(owner[own], owner[own])
+            chosen.append(own[(rank <= _differ(np.diff(first), t)[owner[own]]) & (held[own] > 0)])
+        chosen = np.concatenate(chosen)
+        return pa.table({"doc": docs[owner[chosen]], "sig": sigs[chosen].view(np.int64)})
+
+    sent = B.with_rows(blocks, classes.select("doc", F.shiftright("doc", 16).alias("block")), emit, "part long, block long, keys binary")
+    left = looked(sent.groupBy("part").applyInArrow(match, CANDIDATES))
     before = None
-    while labels is not before and not popular.isEmpty():  # as long as new links join labels
+    while labels is not before and not left.isEmpty():  # as long as new links join labels
         before = labels
-        again = labelled(popular).withColumn("part", F.pmod("sig", F.lit(parts)))
-        popular = link(stored(again.groupBy("part").applyInArrow(rematch, CANDIDATES), "candidates"))
-    if not popular.isEmpty():
-        rest = stored(B.with_rows(blocks, popular.withColumn("block", F.shiftright("doc", 16)), dominated, "doc long, size long, probe long"), "popular")
-        band = F.floor(F.log2("size"))
-        near = [r[0] + d for r in rest.where("probe = 1").select(band).distinct().collect() for d in (-1, 0, 1)]  # one row for each power of two
-        if near:
-            shared = popular.join(rest.where("probe = 1"), "doc", "left_semi").select("sig").distinct()
-            partners = popular.join(shared, "sig", "left_semi").select("doc").distinct()
-            link(matched(labelled(rest.where(band.isin(near)).join(partners, "doc", "left_semi")).select("doc", "label", "size", "probe")))
+        again = labelled(left.drop("held")).withColumn("part", F.pmod("sig", F.lit(parts)))
+        left = looked(again.groupBy("part").applyInArrow(rematch, CANDIDATES))
+    if not left.isEmpty():
+        chosen = stored(B.with_rows(blocks, left.withColumn("block", F.shiftright("doc", 16)), choose, "doc long, sig long"), "chosen")
+        holders = left.select("doc", "sig").join(chosen.select("sig").distinct(), "sig", "left_semi").join(chosen.withColumn("chose", F.lit(True)), ["doc", "sig"], "left")
+        holders = stored(holders.withColumn("chose", F.coalesce("chose", F.lit(False))), "holders")
+
+        def across(nearest: bool) -> DataFrame:
+            whole = labelled(holders).join(described.select("doc", "n_shingles", "sketch"), "doc").withColumn("part", F.pmod("sig", F.lit(parts)))
+            return stored(whole.groupBy("part").applyInArrow(lambda table: _across(table, t, nearest), "a long, b long"), "across")
+
+        before = None
+        while labels is not before:
+            before = labels
+            link(across(True))
+        link(across(False))
     members = described.join(classes.select(*key, F.col("doc").alias("class"), "least_id"), key, "left")
     if labels is None:
         return members.select("doc_id", "n_shingles", F.coalesce("least_id", "doc_id").alias("component_id"))

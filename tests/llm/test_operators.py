@@ -75,6 +75,20 @@ def test_texts_that_share_a_passage_meet_through_the_shortest(spark):
     assert {r.doc_id: r.component_id for r in got} == {i: min(near) if i in near else i for i in range(len(texts))}
 
 
+def test_families_meet_through_one_pair_behind_a_passage(spark):
+    """Two families of 100 texts hold one passage; only member 17 of one and 23 of the other are similar."""
+    texts = []
+    for family, link in (("a", 17), ("b", 23)):
+        for member in range(100):
+            own = [] if member == link else [f"{family}{member}_{j}" for j in range(12)]
+            texts.append(" ".join([f"p{i}" for i in range(80)] + [f"{family}{i}" for i in range(10)] + own))
+    sets = [shingle_set(x) for x in texts]
+    across = {(i, j) for i in range(100) for j in range(100, 200) if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])}
+    assert across == {(17, 123)}
+    got = near_copies.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.component_id for r in got} == {0}
+
+
 def test_repeats_leave_what_occurs_once(docs, empty):
     rows = [(r.doc_id, (r.text or "").encode().split()) for r in docs.collect()]
     seen = collections.Counter(tuple(w[i : i + 35]) for _, w in rows for i in range(len(w) - 34))
