@@ -4,7 +4,8 @@ Minhash signatures tell the similarity of sets, which says little about an item
 long document. So items are dealt by size, and for every size band the documents are read
 in overlapping stretches of about that size: an item lies whole in one of them and is
 similar to it. One common minimum makes a candidate; the exact share of the item's
-shingles that the whole document contains decides.
+shingles that the whole document contains decides. Items of a few shingles are too small a
+part of any stretch for that; each of their shingles is looked up in the documents instead.
 """
 
 from __future__ import annotations
@@ -17,25 +18,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftpanel.llm.blocks import pieces
-from shiftpanel.llm.words import shingle_sets, shingles, words
+from shiftpanel.llm.words import ranges, shingle_sets, shingles, words
 
 #: Minimum values in a signature.
 PERMUTATIONS = 40
+#: Shingles of the largest items that are looked up directly.
+SHORT = 4
 #: Items searched in one pass over the documents.
 ITEMS = 20_000
 
 _FACTORS = np.random.default_rng(11).integers(1, 2**63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def _index(items: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray, list[tuple[int, np.ndarray, np.ndarray]]]:
-    """The items' sets, where each begins, and for every band its stretch, the minima and their items."""
+def _index(items: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray, list[tuple[int, np.ndarray, np.ndarray]], np.ndarray, np.ndarray]:
+    """The items' sets, where each begins, for every band its stretch, the minima and their items; and the short items' shingles in order, with their items."""
     sets, first = shingle_sets(words(items.column("text").combine_chunks(), lower=True), k)
     size, bands = np.diff(first), []
-    for band in np.unique(np.ceil(np.log2(size[size > 0]))):
-        own = np.flatnonzero((size > 0) & (np.ceil(np.log2(np.maximum(size, 1))) == band))
+    for band in np.unique(np.ceil(np.log2(size[size > SHORT]))):
+        own = np.flatnonzero((size > SHORT) & (np.ceil(np.log2(np.maximum(size, 1))) == band))
         minima = np.array([[(sets[first[i] : first[i + 1]] * f).min() for i in own] for f in _FACTORS])
         bands.append((max(8, 2 ** int(band)), minima, own))
-    return sets, first, bands
+    short = np.flatnonzero(size <= SHORT)
+    keys, owner = sets[ranges(first[short], size[short])], np.repeat(short, size[short])
+    order = np.argsort(keys)
+    return sets, first, bands, keys[order], owner[order]
 
 
 def contained_items(docs: DataFrame, items: DataFrame, containment: float = 0.75, k: int = 5) -> DataFrame:
@@ -58,11 +64,13 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = 0.75
 
 
 def _pass(docs: DataFrame, items: pa.Table, containment: float, k: int) -> DataFrame:
-    item_sets, item_first, bands = _index(items, k)
+    item_sets, item_first, bands, short, short_items = _index(items, k)
     ids = items.column("item_id").to_pylist()
 
     def candidates(every: np.ndarray, first: np.ndarray) -> set[tuple[int, int]]:
-        found: set[tuple[int, int]] = set()
+        a, b = np.searchsorted(short, every), np.searchsorted(short, every, "right")
+        hits = np.flatnonzero(b > a)
+        found = {(int(doc), int(i)) for s, doc in zip(hits, np.searchsorted(first, hits, "right") - 1) for i in short_items[a[s] : b[s]]}
         for stretch, minima, own in bands:
             counts = -(-np.diff(first) // stretch)
             before = np.cumsum(counts) - counts

@@ -129,6 +129,15 @@ def test_leaks_are_those_of_exact_containment(spark, docs, empty):
     assert decontamination.contained_items(empty, bench).count() == decontamination.contained_items(df, bench.limit(0)).count() == 0
 
 
+def test_shortest_items_are_found_wherever_they_stand(spark):
+    rng = random.Random(4)
+    items = [" ".join(f"i{n}_{j}" for j in range(5 + n // 40)) for n in range(80)]
+    texts = [" ".join(prose(rng, 150) + [items[i % 80]] + prose(rng, 150)) for i in range(800)]
+    df, bench = (spark.createDataFrame(list(enumerate(x)), f"{key} long, text string") for x, key in ((texts, "doc_id"), (items, "item_id")))
+    got = decontamination.contained_items(df, bench).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(i, i % 80) for i in range(800)]
+
+
 def test_private_data_by_plain_patterns(spark, empty):
     # Addresses and numbers made up for the test.
     rows = ["a@b.c_d@e.f a@b..c x@y.z-1", "1.2.3.4.5.6.7.8 256.1.1.1", "é😀 +1 (555) 123-4567. +1 2", "4111 1111-1111 1111, 4111111111111112", None, "", "1 " * 9000 + "a@b.co"]
