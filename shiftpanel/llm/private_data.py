@@ -30,7 +30,7 @@ STRICT = (
 #: Kind and pattern of the proposals.
 GENEROUS = (
     ("number", r"(?<![A-Za-z0-9])\+?\(?[0-9](?:[\x20().-]{0,2}[0-9]){6,24}(?![A-Za-z0-9])"),
-    ("secret", r"(?<![A-Za-z0-9_])(?=[A-Za-z_-]{0,64}[0-9])[A-Za-z0-9_-]{16,128}(?![A-Za-z0-9_])"),
+    ("secret", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{16,}+"),
 )
 #: What stands before a value that the text itself calls secret; such proposals count as checked.
 ASSIGNED = r"(?i)(token|key|secret|password)\s?[=:]\s?[\"']?$"

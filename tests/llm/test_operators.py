@@ -154,6 +154,15 @@ def test_private_data_by_plain_patterns(spark, empty):
     assert private_data.with_spans(empty, private_data.learned(empty)).count() == 0
 
 
+def test_secrets_of_any_length(spark):
+    # Keys made up for the test.
+    keys = ["k9" * 20, "Ab3" * 60, "x" * 80 + "7" + "Q" * 40, "eyJ" + "a1-_" * 300]
+    df = spark.createDataFrame([(i, f'token="{k}" and more') for i, k in enumerate(keys)], "doc_id long, text string")
+    found = private_data.with_spans(df, private_data.learned(df))
+    clean = found.orderBy("doc_id").select(private_data.redacted(F.col("text"), F.col("spans"))).collect()
+    assert [r[0] for r in clean] == ['token="<secret>" and more'] * len(keys)
+
+
 def test_mix_meets_targets(docs, empty):
     rows = mixing.mixed(docs, share=1.0).collect()
     assert all(0 <= r.copies <= 2 for r in rows) and len(rows) == docs.count()
