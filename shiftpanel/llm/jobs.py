@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftpanel.llm import decontamination, language_model, licences, mixing, near_copies, private_data, quality, repeats
+from shiftpanel.llm import decontamination, language_model, licences, minhash_groups, mixing, near_copies, private_data, quality, repeats, token_alignment, whitening
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,3 +63,23 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """The licence families that documents name."""
     return licences.notices_found(table(spark, folder, "documents"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its group of near duplicates by word pairs, and whether it is the one to keep."""
+    found = minhash_groups.near_duplicates(table(spark, folder, "documents"))
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the eight leading principal components, at unit variance."""
+    return whitening.whitened(table(spark, folder, "embeddings"))
+
+
+def token_alignment_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document, how a byte-level and a sentencepiece tokenizer line up, and how common their token pairs are.
+
+    ``tokenizer_dir`` (by default that of the environment variable TOKENIZER_DIR) holds both vocabularies.
+    """
+    files = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return token_alignment.alignment_counts(table(spark, folder, "documents"), f"{files}/byte_bpe_50k.tiktoken", f"{files}/piece_bpe_32k.model")
