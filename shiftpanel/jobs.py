@@ -18,6 +18,8 @@ from shiftpanel.operators import (
     anomalies,
     cohorts,
     effects,
+    hazard,
+    inference,
     landing,
     linkage,
     profiling,
@@ -305,9 +307,41 @@ def survey_outcome_panel(spark: SparkSession, folder: str) -> DataFrame:
     return survey.outcome_panel(i.survey_persons, i.survey_work, _shared_panel(i))
 
 
-def mothers_labour_effects(spark: SparkSession, folder: str) -> DataFrame:
-    """Effect of single-shift adoption on each outcome of mothers, by cohort and year."""
-    return survey.adoption_effects(materialize(survey_outcome_panel(spark, folder), "outcomes"))
+def _shared_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return materialize(survey_outcome_panel(spark, folder), "outcomes")
+
+
+def mothers_labour_effects(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Effect of single-shift adoption on each outcome of mothers, by cohort and year.
+
+    The effects by years since adoption are written as Parquet to ``target``, which must not
+    exist yet; by default to a new folder under the shared checkpoint folder.
+    """
+    outcomes = _shared_outcomes(spark, folder)
+    inference.event_effects(outcomes).write.mode("error").parquet(target or scratch_dir(spark, "event_effects"))
+    return survey.adoption_effects(outcomes)
+
+
+def mothers_event_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Effect of adoption on each outcome of mothers by years since adoption, with standard errors."""
+    return inference.event_effects(_shared_outcomes(spark, folder))
+
+
+def pre_trend_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Joint test for each outcome of mothers that nothing changed before adoption."""
+    return inference.pre_trend_test(_shared_outcomes(spark, folder))
+
+
+def two_stage_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Effect of adoption on each outcome of mothers against what untreated rows lead to expect."""
+    return inference.two_stage_effects(_shared_outcomes(spark, folder))
+
+
+def early_adoption_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether larger or richer municipalities, or those where more mothers work, adopted earlier."""
+    i = Inputs(spark, folder)
+    panel = _shared_panel(i)
+    return hazard.early_adoption_model(panel, materialize(survey.outcome_panel(i.survey_persons, i.survey_work, panel), "outcomes"))
 
 
 # Effects --------------------------------------------------------------------------

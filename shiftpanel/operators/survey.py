@@ -1,7 +1,7 @@
 """Labour outcomes of mothers from the household survey, linked to the treatment panel.
 
-A mother is a woman who heads a household, or is the head's partner, where a
-child of the head of school age lives. Outcomes are weighted by the expansion
+A mother is a woman of working age who heads a household, or is the head's
+partner, where a child of the head of school age lives. Outcomes are weighted by the expansion
 factor, so each municipality and year stands for its people and not for its
 interviews. People are joined by household and by person, never by municipality.
 """
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from shiftpanel.operators import effects
 
-SCHOOL_AGES = (5, 17)
+SCHOOL_AGES = (6, 17)
+MOTHER_AGES = (18, 55)
 OUTCOMES = ("participacion", "informalidad", "horas", "ingreso")
 
 
@@ -32,8 +33,8 @@ def outcome_panel(persons: DataFrame, work: DataFrame, panel: DataFrame) -> Data
     working whose job is informal; horas, ingreso: means over those who report them.
     """
     pupils = persons.filter((F.col("parentesco") == 3) & F.col("edad").between(*SCHOOL_AGES))
-    mothers = persons.filter((F.col("sexo") == 2) & F.col("parentesco").isin(1, 2)).join(
-        pupils.select("hogar_id"), "hogar_id", "left_semi")
+    women = persons.filter((F.col("sexo") == 2) & F.col("edad").between(*MOTHER_AGES) & F.col("parentesco").isin(1, 2))
+    mothers = women.join(pupils.select("hogar_id"), "hogar_id", "left_semi")
     answers = mothers.join(work, "persona_id")
     outcomes = answers.groupBy("cod_mpio", "anio").agg(
         F.count(F.lit(1)).alias("madres"),

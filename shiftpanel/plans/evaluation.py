@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from shiftpanel.operators import cohorts, landing, linkage, quality
 from shiftpanel.session import checkpoint_dir, materialize, read_if_there, scratch_dir
+from shiftpanel.sources.input_check import require_inputs
 from shiftpanel.sources.tables import Inputs
 
 OUTPUTS = ("panel_municipal", "panel_departamento", "auditoria", "sedes_sin_municipio", "recodificados")
@@ -153,6 +154,7 @@ def evaluation_run(spark: SparkSession, folder: str, output: str | None = None,
     Without ``output`` they go to a new folder under the shared checkpoint
     folder. Returns one row per output: (salida, filas).
     """
+    require_inputs(spark, folder)
     _, counts = evaluate(Inputs(spark, folder), output or scratch_dir(spark, "evaluation"), threshold)
     return spark.createDataFrame([(k, counts[k]) for k in OUTPUTS], "salida string, filas bigint")
 
