@@ -5,15 +5,18 @@ Two sets r and s (s the smaller) of Jaccard similarity t or more differ in at mo
 leaves some segment in which they agree as soon as r fills more segments than that. The
 number of segments is fitted to a band of set sizes; a set takes part in its own band and,
 if a partner may be smaller than that, in the one below. A set that fills too few segments
-adds another partition of the universe, as its partners of that kind do.
+adds another partition of the universe; sets of few shingles take part in several, so that
+a partner that adds one meets them there.
 
 What a segment holds is its signature. Popular signatures (shared passages) would join
 everything with everything, so their documents are first joined with a few of the others,
 again and again, as long as that connects groups. A signature stays open until all its
-pairs between different groups are compared or its documents are one group. A set that
-keeps enough other signatures needs no open ones. Every other set chooses as many of its
-least popular open ones as a similar set cannot lack altogether, and meets all that hold
-them: sizes and sketches rule out most of these pairs.
+pairs between different groups are compared or its documents are one group. Of the open
+ones, documents outside the group of a signature's first document are compared with that
+whole group, whose members travel once and not for every signature. Among themselves they meet through
+signatures: a set that keeps enough other signatures needs no open ones, every other set
+chooses as many of its least popular open ones as a similar set cannot lack altogether.
+Sizes and sketches rule out most of these pairs.
 
 Candidates are verified on the whole sets. Equal sets are joined once, as a class, and pairs
 already known to be connected are not verified again, so the work does not grow with the
@@ -39,6 +42,10 @@ POPULAR = 3
 #: Text bytes behind a group of signatures.
 GROUP_BYTES = 8 << 20
 BAND = 1.6
+#: Sets of up to so many shingles take part in so many partitions of the universe.
+SMALL, PARTITIONS = 32, 6
+#: Documents of a group that one task compares with those outside it.
+CHUNK = 4096
 
 
 def _bands(t: float) -> np.ndarray:
@@ -71,7 +78,7 @@ def signatures(sets: np.ndarray, first: np.ndarray, t: float) -> tuple[np.ndarra
     """Signatures of every set: the signature, its set, and the band that it decides for.
 
     That is 1 for the set's own band, 2 for the one below and 0 for a partition that the set
-    leaves too empty to rely on. Where the last column is 1 (or 2) often enough, a similar
+    doesn't rely on: it leaves it too empty, or relies on an earlier one. Where the last column is 1 (or 2) often enough, a similar
     set, not larger, shares one of these signatures.
     """
     bands, size = _bands(t), np.diff(first)
@@ -81,6 +88,7 @@ def signatures(sets: np.ndarray, first: np.ndarray, t: float) -> tuple[np.ndarra
     needed = _differ(size, t) + 1
     out: list[tuple] = []
     for which, band, rows in ((1, own, np.flatnonzero(size > 0)), (2, below, np.flatnonzero((size > 0) & (below < own)))):
+        settled = np.zeros(len(size), bool)
         for seed in range(64):
             if not len(rows):
                 break
@@ -97,8 +105,10 @@ def signatures(sets: np.ndarray, first: np.ndarray, t: float) -> tuple[np.ndarra
             filled = held > 0
             enough = (np.add.reduceat(filled, offset[:-1], dtype=np.int64) >= needed[rows]) | (seed == 63)
             filled = np.flatnonzero(filled)
-            out.append((mixed(total[filled] ^ tag[filled]), rows[owner[filled]], which * enough[owner[filled]]))
-            rows = rows[~enough]
+            relied = enough & ~settled[rows]
+            out.append((mixed(total[filled] ^ tag[filled]), rows[owner[filled]], which * relied[owner[filled]]))
+            settled[rows[enough]] = True
+            rows = rows[~settled[rows] | ((n <= SMALL) & (seed + 1 < PARTITIONS))]
     if not out:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     return tuple(np.concatenate(x) for x in zip(*out))
@@ -140,22 +150,25 @@ def _described(blocks: DataFrame, k: int) -> DataFrame:
     return stored(blocks.select("block", "rows").mapInArrow(run, "doc long, doc_id long, n_shingles long, one long, two long, sketch binary"), "sets")
 
 
-def _pairs(sigs: np.ndarray, docs: np.ndarray, labels: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _pairs(sigs: np.ndarray, docs: np.ndarray, labels: np.ndarray, most: int, held: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Pairs of documents with a common signature and different labels; the rows whose signature stays open, and how many hold it.
 
     A signature stays open if more than ``most`` labels or eight times as many documents have
     it. Its documents are paired with the first of the first label and of the label before
     theirs: no more pairs than rows, which join what belongs together, so that the next look
-    finds fewer labels. All other signatures are paired in full.
+    finds fewer labels. Of the first document's label, only that document is returned: others
+    are compared with the whole label in the end. All other signatures are paired in full.
+    ``held`` says how many documents had the signature at first.
     """
     order = np.lexsort((docs, labels, sigs))
-    sigs, labels = sigs[order], labels[order]
+    sigs, labels, docs_in_order = sigs[order], labels[order], docs[order]
     new = np.concatenate([[True], sigs[1:] != sigs[:-1]])
     new_label = new | np.concatenate([[True], labels[1:] != labels[:-1]])
     begin = np.flatnonzero(new)
     size = np.diff(np.append(begin, len(sigs)))
     distinct = np.add.reduceat(new_label, begin, dtype=np.int64)
-    few = (distinct > 1) & (distinct <= most) & (size <= 8 * most)
+    all_held = size if held is None else held[order][begin]
+    few = (distinct > 1) & (distinct <= most) & (size <= 8 * most) & (size == all_held)
     linear = (distinct > 1) & ~few
     a, b = [], []
     for i in range(1, size[few].max(initial=0)):
@@ -174,7 +187,10 @@ def _pairs(sigs: np.ndarray, docs: np.ndarray, labels: np.ndarray, most: int) ->
     after = start[np.minimum(group[~later] + 1, len(start) - 1)]
     a.append(order[after])
     b.append(order[rows[~later]])
-    return *_distinct(docs[np.concatenate(a)], docs[np.concatenate(b)]), order[rows], np.repeat(size, size)[rows]
+    lead = np.lexsort((docs_in_order, sigs))[begin]
+    follows = (labels == np.repeat(labels[lead], size)) & (docs_in_order != np.repeat(docs_in_order[lead], size))
+    left = rows[~follows[rows]]
+    return *_distinct(docs[np.concatenate(a)], docs[np.concatenate(b)]), order[left], np.repeat(all_held, size)[left]
 
 
 def _distinct(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -268,9 +284,9 @@ def _verified(blocks: DataFrame, pairs: DataFrame, t: float, k: int) -> DataFram
 CANDIDATES = "a long, b long, sig long, held long"
 
 
-def _candidates(sigs: np.ndarray, docs: np.ndarray, labels: np.ndarray, most: int) -> pa.Table:
+def _candidates(sigs: np.ndarray, docs: np.ndarray, labels: np.ndarray, most: int, before: np.ndarray | None = None) -> pa.Table:
     """Pairs (a, b), and (a, null, signature, documents that hold it) for open ones."""
-    a, b, left, held = _pairs(sigs, docs, labels, most)
+    a, b, left, held = _pairs(sigs, docs, labels, most, before)
     none = np.zeros(len(a), np.int64)
     return pa.table(
         {
@@ -316,8 +332,8 @@ def near_copies(docs: DataFrame, t: float = 0.75, k: int = 5, most: int = POPULA
         return _candidates(np.concatenate(sigs), docs, docs, most)
 
     def rematch(table: pa.Table) -> pa.Table:
-        sigs, docs, label = (table.column(c).to_numpy() for c in ("sig", "doc", "label"))
-        return _candidates(sigs.view(np.uint64), docs, label, 4 * most)
+        sigs, docs, label, held = (table.column(c).to_numpy() for c in ("sig", "doc", "label", "held"))
+        return _candidates(sigs.view(np.uint64), docs, label, 4 * most, held)
 
     def labelled(rows: DataFrame) -> DataFrame:
         """``rows`` with the label of their doc, by default the doc itself."""
@@ -361,17 +377,31 @@ def near_copies(docs: DataFrame, t: float = 0.75, k: int = 5, most: int = POPULA
     before = None
     while labels is not before and not left.isEmpty():  # as long as new links join labels
         before = labels
-        again = labelled(left.drop("held")).withColumn("part", F.pmod("sig", F.lit(parts)))
+        again = labelled(left).withColumn("part", F.pmod("sig", F.lit(parts)))
         left = looked(again.groupBy("part").applyInArrow(rematch, CANDIDATES))
-    if not left.isEmpty():
-        chosen = stored(B.with_rows(blocks, left.withColumn("block", F.shiftright("doc", 16)), choose, "doc long, sig long"), "chosen")
-        holders = left.select("doc", "sig").join(chosen.select("sig").distinct(), "sig", "left_semi").join(chosen.withColumn("chose", F.lit(True)), ["doc", "sig"], "left")
-        holders = stored(holders.withColumn("chose", F.coalesce("chose", F.lit(False))), "holders")
 
-        def across(nearest: bool) -> DataFrame:
-            whole = labelled(holders).join(described.select("doc", "n_shingles", "sketch"), "doc").withColumn("part", F.pmod("sig", F.lit(parts)))
-            return stored(whole.groupBy("part").applyInArrow(lambda table: _across(table, t, nearest), "a long, b long"), "across")
+    def across(nearest: bool) -> DataFrame:
+        """Pairs of documents of different groups that an open signature joins."""
+        rows = labelled(left)
+        lead = rows.groupBy("sig").agg(F.min_by("label", "doc").alias("main"))
+        outside = stored(rows.join(lead, "sig").where("label <> main").select("doc", "sig", "held", "main"), "outside")
+        wanted = left.join(outside.select("doc").distinct(), "doc", "left_semi").withColumn("block", F.shiftright("doc", 16))
+        chosen = stored(B.with_rows(blocks, wanted, choose, "doc long, sig long"), "chosen")
+        holders = outside.select("doc", "sig").join(chosen.select("sig").distinct(), "sig", "left_semi").join(chosen.withColumn("chose", F.lit(True)), ["doc", "sig"], "left")
+        holders = holders.select("doc", "sig", F.coalesce("chose", F.lit(False)).alias("chose"))
+
+        asked = outside.select("main").distinct()
+        group = labelled(classes.select("doc")).join(asked, F.col("label") == F.col("main"), "left_semi")
+        chunks = group.groupBy(F.col("label").alias("main")).agg(F.ceil(F.count(F.lit(1)) / CHUNK).alias("chunks"))
+        place = lambda chunk: F.xxhash64("main", chunk).alias("sig")
+        asking = outside.select("doc", "main").distinct().join(chunks, "main").select("doc", "main", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).alias("chunk"))
+        there = group.withColumnRenamed("label", "main").join(chunks, "main").select("doc", place(F.pmod(F.xxhash64("doc"), "chunks")))
+        meeting = asking.select("doc", place(F.col("chunk"))).union(there).withColumn("chose", F.lit(True))
+
+        whole = labelled(holders.union(meeting)).join(described.select("doc", "n_shingles", "sketch"), "doc").withColumn("part", F.pmod("sig", F.lit(parts)))
+        return stored(whole.groupBy("part").applyInArrow(lambda table: _across(table, t, nearest), "a long, b long"), "across")
 
+    if not left.isEmpty():
         before = None
         while labels is not before:
             before = labels

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import collections
+import math
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,6 +91,18 @@ def test_families_meet_through_one_pair_behind_a_passage(spark):
     assert {r.component_id for r in got} == {0}
 
 
+def test_short_sets_at_the_threshold_share_a_signature():
+    """A set and three quarters of it, for sizes at which the larger one often adds a partition."""
+    rng = np.random.default_rng(1)
+    for size, n in ((4, 60_000), (5, 20_000), (8, 5000), (20, 5000)):
+        larger, part = rng.integers(0, 2**63, (n, size), dtype=np.uint64), math.ceil(0.75 * size)
+        found = []
+        for some in (larger, larger[:, :part]):
+            sigs, owner, _ = near_copies.signatures(np.sort(some, 1).ravel(), np.arange(n + 1) * some.shape[1], 0.75)
+            found.append((sigs ^ (owner.astype(np.uint64) << np.uint64(40)), owner))
+        assert len(np.unique(found[1][1][np.isin(found[1][0], found[0][0])])) == n
+
+
 def test_repeats_leave_what_occurs_once(docs, empty):
     rows = [(r.doc_id, (r.text or "").encode().split()) for r in docs.collect()]
     seen = collections.Counter(tuple(w[i : i + 35]) for _, w in rows for i in range(len(w) - 34))
