@@ -2,19 +2,21 @@
 
 Every word seated after a context is a customer of that context's restaurant; its tables
 are customers of the parent restaurant that all contexts share, and the parent's tables
-draw from a uniform distribution over the vocabulary and one unknown word. The seating of
-a dish is sampled again and again given the rest of its restaurant, and the predictive
-probabilities are averaged over the samples: they are linear in the numbers of tables, so
-the means of those are all that has to be kept.
-
-Word pairs are spread evenly by their fingerprint, whatever their context, so a frequent
-context burdens no task. Blocks send each of their pairs once, with its count and the
-weight that a new table has among the block's own documents; then the numbers of tables by
-context and by word are summed in the same way.
+draw from a uniform distribution over the vocabulary and one unknown word. All customers of
+a dish are taken out and seated again a number of times, given what the training tokens of
+the whole corpus lead to expect of the rest, and the predictive probabilities are averaged
+over these samples: they are linear in the numbers of tables, so the means of those are all
+that has to be kept.
+
+Words are counted first, in training texts only. Word pairs are spread evenly by their
+fingerprint, whatever their context, so a frequent context burdens no task. Blocks send each
+of their pairs once, with its count and the weight that a new table has by the counts of
+both words; then the numbers of tables by context and by word are summed in the same way.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -30,7 +32,9 @@ from shiftpanel.llm.words import mixed, words
 #: The token after the last word of a text, and the context of the first.
 END = np.uint64(0x2545F4914F6CDD1D)
 #: Text bytes behind a group of word pairs, and behind a group of words.
-PAIR_BYTES, WORD_BYTES = 12 << 20, 96 << 20
+PAIR_BYTES, WORD_BYTES = 8 << 20, 64 << 20
+#: Text bytes that a training token stands for when groups are sized.
+TOKEN_BYTES = 6
 
 RESULT = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
@@ -45,6 +49,12 @@ class Seating(NamedTuple):
     sweeps: int = 5
 
 
+def expected_tables(customers: np.ndarray, discount: float, strength: float) -> np.ndarray:
+    """The tables that so many customers of one restaurant are expected to fill."""
+    grown = (customers + strength + (discount - 1) / 2) ** discount * math.gamma(strength + 1) / math.gamma(strength + discount)
+    return np.clip((grown - strength) / discount, np.minimum(customers, 1), customers)
+
+
 def _planes(values: np.ndarray) -> bytes:
     """The values' first bytes, then their second ones: equal bytes stand together and compress well."""
     return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
@@ -79,6 +89,12 @@ def tables(customers: np.ndarray, weight: np.ndarray, discount: float, sweeps: i
     return np.where(customers > 1, total / sweeps, customers)
 
 
+def _seed(keys: np.ndarray, customers: np.ndarray) -> int:
+    """A seed that depends on the keys with customers only."""
+    held = keys[customers > 0]
+    return int(held[0] % np.uint64(1 << 31)) if len(held) else 0
+
+
 class _Tokens(NamedTuple):
     """A block's tokens: distinct ones, each position's, its context's, and the distinct pairs."""
 
@@ -114,34 +130,62 @@ def scored(docs: DataFrame, held_out: str, seating: Seating = Seating()) -> Data
     n_tokens, n_known (tokens that occur in training), train_tokens, base_score (of add-one
     smoothed word frequencies) and score. Null and empty texts have the end as their only
     token; rows that repeat a doc_id are separate documents; other columns are ignored; an
-    empty table gives an empty result. The same rows give the same scores.
+    empty table gives an empty result. The same rows give the same scores, but for rounding,
+    however they are dealt over partitions; a held-out text changes no other score.
     """
     text = F.col("text").cast("string").alias("text")
     blocks = B.blocks_of(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text, F.coalesce(F.expr(held_out), F.lit(False)).alias("held_out")))
-    size = B.corpus_bytes(blocks)
-    pair_parts, word_parts = (np.uint64(size // n + 1) for n in (PAIR_BYTES, WORD_BYTES))
+    count_parts = np.uint64(B.corpus_bytes(blocks) // WORD_BYTES + 1)
     d, strength = seating.discount, seating.strength
 
-    def ask_pairs(rows: pa.RecordBatch) -> Iterator[tuple[int, bytes]]:
+    def ask_counts(rows: pa.RecordBatch) -> Iterator[tuple[int, bytes]]:
+        t = _tokens(rows)
+        count = np.bincount(t.word, t.train, len(t.distinct)).astype(np.uint32)
+        for part, keys, counts in B.split_by((t.distinct % count_parts).astype(np.int64), t.distinct, count):
+            yield part, _planes(keys) + _planes(counts)
+
+    def add_counts(asked: list) -> list[bytes]:
+        sizes = [x.size // 12 for x in asked]
+        keys, counts = (np.concatenate([_from_planes(memoryview(x)[a * n : b * n], kind) for x, n in zip(asked, sizes)]) for a, b, kind in ((0, 8, np.uint64), (8, 12, np.uint32)))
+        _, at = np.unique(keys, return_inverse=True)
+        total = np.bincount(at, counts)
+        cuts = np.cumsum([0, *sizes])
+        return [_planes(total[at[a:b]].astype(np.float32)) for a, b in zip(cuts, cuts[1:])] + [np.array([total.sum(), (total > 0).sum()]).tobytes()]
+
+    count_answers = stored(B.answered(B.asked(blocks, ask_counts), add_counts), "counts")
+    if count_answers.isEmpty():
+        return docs.sparkSession.createDataFrame([], RESULT)
+    totals = count_answers.where("block = -1").select("found").toLocalIterator()  # one row for each group of words
+    train_tokens, vocabulary = np.sum([np.frombuffer(r.found, float) for r in totals], 0)
+    pair_parts, word_parts = (np.uint64(int(train_tokens) * TOKEN_BYTES // n + 1) for n in (PAIR_BYTES, WORD_BYTES))
+
+    def counted(t: _Tokens, answers: dict[int, memoryview]) -> np.ndarray:
+        """How often the block's distinct words occur in all training texts."""
+        count = np.zeros(len(t.distinct))
+        for part, at in B.split_by((t.distinct % count_parts).astype(np.int64), np.arange(len(t.distinct))):
+            count[at] = _from_planes(answers[part], np.float32)
+        return count
+
+    def ask_pairs(rows: pa.RecordBatch, right: pa.Table) -> pa.Table:
         t = _tokens(rows)
+        words_counted = counted(t, dict(zip(right.column("part").to_pylist(), (memoryview(x.as_buffer()) for x in right.column("found")))))
         count = np.bincount(t.pair, t.train, len(t.pairs)).astype(np.uint32)
-        follow = np.bincount(t.context[t.sample], minlength=len(t.distinct))
-        often = np.bincount(t.word, minlength=len(t.distinct)) / len(t.word)
-        weight = (strength + d * follow[t.context[t.sample]]) * often[t.word[t.sample]]
+        filled = expected_tables(words_counted, d, strength)
+        weight = (strength + d * filled[t.context[t.sample]]) * ((words_counted + 1) / (train_tokens + vocabulary + 1))[t.word[t.sample]]
         level = np.clip(np.round(8 * np.log2(weight)) + 192, 0, 255).astype(np.uint8)
-        for part, keys, counts, levels in B.split_by((t.pairs % pair_parts).astype(np.int64), t.pairs, count, level):
-            yield part, keys.tobytes() + _planes(counts) + levels.tobytes()
+        made = [(part, _planes(keys) + _planes(counts) + levels.tobytes()) for part, keys, counts, levels in B.split_by((t.pairs % pair_parts).astype(np.int64), t.pairs, count, level)]
+        return pa.table({"part": [p for p, _ in made], "block": [right.column("block")[0].as_py()] * len(made), "keys": pa.array([k for _, k in made], pa.binary())})
 
     def seat_pairs(asked: list) -> list[bytes]:
         sizes = [x.size // 13 for x in asked]
-        keys = np.concatenate([np.frombuffer(x, np.uint64, n) for x, n in zip(asked, sizes)])
+        keys = np.concatenate([_from_planes(memoryview(x)[: 8 * n], np.uint64) for x, n in zip(asked, sizes)])
         counts = np.concatenate([_from_planes(memoryview(x)[8 * n : 12 * n], np.uint32) for x, n in zip(asked, sizes)])
         levels = np.concatenate([np.frombuffer(x, np.uint8, offset=12 * n) for x, n in zip(asked, sizes)])
         order = np.argsort(keys, kind="stable")
         heads = np.flatnonzero(np.concatenate([[True], np.diff(keys[order]) != 0]))
         customers = np.add.reduceat(counts[order].astype(np.int64), heads)
         weight = np.exp2((np.maximum.reduceat(levels[order], heads).astype(float) - 192) / 8)
-        seated = tables(customers, weight, d, seating.sweeps, int(keys[order[0]] % np.uint64(1 << 31)))
+        seated = tables(customers, weight, d, seating.sweeps, _seed(keys[order[heads]], customers))
         dish = np.empty(len(keys), np.int64)
         dish[order] = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, len(keys))))
         joined = (customers - d * seated).astype(np.float32)[dish]
@@ -161,43 +205,43 @@ def scored(docs: DataFrame, held_out: str, seating: Seating = Seating()) -> Data
         t = _tokens(rows)
         _, own = of_pairs(t, dict(zip(right.column("part").to_pylist(), (memoryview(x.as_buffer()) for x in right.column("found")))))
         n = len(t.distinct)
-        sums = [np.bincount(t.word, t.train, n), np.bincount(t.context[t.sample], own, n), np.bincount(t.word[t.sample], own, n)]
-        made = [(part, k.tobytes() + b"".join(_planes(x.astype(np.float32)) for x in values)) for part, k, *values in B.split_by((t.distinct % word_parts).astype(np.int64), t.distinct, *sums)]
+        sums = [np.bincount(t.context[t.sample], own, n), np.bincount(t.word[t.sample], own, n)]
+        made = [(part, _planes(k) + b"".join(_planes(x.astype(np.float32)) for x in values)) for part, k, *values in B.split_by((t.distinct % word_parts).astype(np.int64), t.distinct, *sums)]
         return pa.table({"part": [p for p, _ in made], "block": [right.column("block")[0].as_py()] * len(made), "keys": pa.array([k for _, k in made], pa.binary())})
 
     def seat_words(asked: list) -> list[bytes]:
-        sizes = [x.size // 20 for x in asked]
-        keys = np.concatenate([np.frombuffer(x, np.uint64, n) for x, n in zip(asked, sizes)])
+        sizes = [x.size // 16 for x in asked]
+        keys = np.concatenate([_from_planes(memoryview(x)[: 8 * n], np.uint64) for x, n in zip(asked, sizes)])
         distinct, at = np.unique(keys, return_inverse=True)
-        count, opened, customers = (
-            np.bincount(at, np.concatenate([_from_planes(memoryview(x)[(8 + 4 * i) * n : (12 + 4 * i) * n], np.float32) for x, n in zip(asked, sizes)])) for i in range(3)
+        opened, customers = (
+            np.bincount(at, np.concatenate([_from_planes(memoryview(x)[(8 + 4 * i) * n : (12 + 4 * i) * n], np.float32) for x, n in zip(asked, sizes)])) for i in range(2)
         )
-        weight = np.full(len(distinct), (seating.parent_strength + seating.parent_discount * len(distinct)) / (len(distinct) + 1))
+        weight = np.full(len(distinct), (seating.parent_strength + seating.parent_discount * vocabulary) / (vocabulary + 1))
         whole = np.ceil(customers).astype(np.int64)
-        seated = tables(whole, weight, seating.parent_discount, seating.sweeps, int(distinct[0] % np.uint64(1 << 31)))
+        seated = tables(whole, weight, seating.parent_discount, seating.sweeps, _seed(distinct, whole))
         seated = np.minimum(seated, customers)
-        totals = np.array([count.sum(), (count > 0).sum(), customers.sum(), seated.sum()])
+        totals = np.array([customers.sum(), seated.sum()])
         cuts = np.cumsum([0, *sizes])
-        values = [x.astype(np.float32)[at] for x in (count, opened, customers - seating.parent_discount * seated)]
+        values = [x.astype(np.float32)[at] for x in (opened, customers - seating.parent_discount * seated)]
         return [b"".join(_planes(x[a:b]) for x in values) for a, b in zip(cuts, cuts[1:])] + [totals.tobytes()]
 
-    pair_answers = stored(B.answered(B.asked(blocks, ask_pairs), seat_pairs), "pairs")
+    own_counts = count_answers.where("block >= 0")
+    pair_answers = stored(B.answered(B.with_rows(blocks, own_counts, ask_pairs, "part long, block long, keys binary"), seat_pairs), "pairs")
     word_answers = stored(B.answered(B.with_rows(blocks, pair_answers, ask_words, "part long, block long, keys binary"), seat_words), "words")
-    if word_answers.isEmpty():
-        return docs.sparkSession.createDataFrame([], RESULT)
     decoded = word_answers.where("block = -1").select("found").toLocalIterator()  # one row for each group of words
-    train_tokens, vocabulary, customers, seated = np.sum([np.frombuffer(r.found, float) for r in decoded], 0)
+    customers, seated = np.sum([np.frombuffer(r.found, float) for r in decoded], 0)
 
     def finish(rows: pa.RecordBatch, right: pa.Table) -> pa.Table:
         t = _tokens(rows)
-        answers: tuple[dict, dict] = ({}, {})
+        answers: tuple[dict, dict, dict] = ({}, {}, {})
         for kind, part, found in zip(right.column("kind").to_pylist(), right.column("part").to_pylist(), right.column("found")):
             answers[kind][part] = memoryview(found.as_buffer())
         joined, _ = of_pairs(t, answers[0])
-        count, opened, parent = np.zeros((3, len(t.distinct)))
+        count = counted(t, answers[2])
+        opened, parent = np.zeros((2, len(t.distinct)))
         for part, at in B.split_by((t.distinct % word_parts).astype(np.int64), np.arange(len(t.distinct))):
             n = 4 * len(at)
-            count[at], opened[at], parent[at] = (_from_planes(answers[1][part][i * n : (i + 1) * n], np.float32) for i in range(3))
+            opened[at], parent[at] = (_from_planes(answers[1][part][i * n : (i + 1) * n], np.float32) for i in range(2))
         fresh = (seating.parent_strength + seating.parent_discount * seated) / (vocabulary + 1)
         shared = (parent + fresh) / (seating.parent_strength + customers)
         u = t.context
@@ -217,5 +261,5 @@ def scored(docs: DataFrame, held_out: str, seating: Seating = Seating()) -> Data
             }
         )
 
-    both = pair_answers.withColumn("kind", F.lit(0)).union(word_answers.where("block >= 0").withColumn("kind", F.lit(1)))
+    both = pair_answers.withColumn("kind", F.lit(0)).union(word_answers.where("block >= 0").withColumn("kind", F.lit(1))).union(own_counts.withColumn("kind", F.lit(2)))
     return B.with_rows(blocks, both, finish, RESULT)

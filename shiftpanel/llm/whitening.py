@@ -49,12 +49,13 @@ def _summed(rows: DataFrame, run: Callable[[np.ndarray], np.ndarray], size: int)
         for batch in batches:
             if batch.num_rows:
                 total += run(_matrix(batch.column("x")))
-        yield pa.RecordBatch.from_pydict({"at": np.arange(size), "value": total})
+        yield pa.RecordBatch.from_arrays([pa.array(total[i : i + 1]) for i in range(size)], names=names)
 
-    out = np.zeros(size)
-    for row in rows.select("x").mapInArrow(partial, "at long, value double").groupBy("at").agg(F.sum("value").alias("value")).collect():
-        out[row["at"]] = row["value"]
-    return out
+    names = [f"v{i}" for i in range(size)]
+    if not size:
+        return np.zeros(0)
+    sums = rows.select("x").mapInArrow(partial, ", ".join(f"{name} double" for name in names)).agg(*(F.sum(name) for name in names))
+    return np.array([value or 0.0 for value in sums.first()])
 
 
 def _orthogonal(vector: np.ndarray, others: list[np.ndarray]) -> np.ndarray:

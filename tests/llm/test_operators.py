@@ -130,6 +130,21 @@ def test_language_model_beats_word_frequencies(spark, empty):
     assert language_model.scored(empty, "false").count() == 0
 
 
+def test_scores_depend_on_training_texts_alone(spark):
+    rng = random.Random(5)
+    texts = [" ".join(prose(rng, rng.randrange(1, 90), 60)) for _ in range(120)]
+    score = lambda some, parts: {r.doc_id: r for r in language_model.scored(spark.createDataFrame(list(enumerate(some)), "doc_id long, text string").repartition(parts), "doc_id % 5 = 0").collect()}
+    one, many = score(texts, 1), score(texts, 7)
+    other = score([t if i % 5 else "other words in " + t for i, t in enumerate(texts)], 3)
+    train = collections.Counter(w for i, t in enumerate(texts) if i % 5 for w in [*t.split(), None])
+    for i, text in enumerate(texts):
+        assert many[i].score == pytest.approx(one[i].score, rel=1e-5)
+        assert i % 5 == 0 or other[i].score == pytest.approx(one[i].score, rel=1e-5)
+        tokens = [*text.split(), None]
+        plain = sum(math.log10((train[w] + 1) / (train.total() + len(train) + 1)) for w in tokens)
+        assert (one[i].base_score, one[i].n_tokens, one[i].train_tokens) == (pytest.approx(plain), len(tokens), train.total())
+
+
 def test_leaks_are_those_of_exact_containment(spark, docs, empty):
     rng = random.Random(9)
     items = [" ".join(prose(rng, n)) for n in (6, 12, 45, 3)] + [None, ""]
