@@ -384,17 +384,21 @@ def near_copies(docs: DataFrame, t: float = 0.75, k: int = 5, most: int = POPULA
         """Pairs of documents of different groups that an open signature joins."""
         rows = labelled(left)
         lead = rows.groupBy("sig").agg(F.min_by("label", "doc").alias("main"))
-        outside = stored(rows.join(lead, "sig").where("label <> main").select("doc", "sig", "held", "main"), "outside")
+        # A lead without links is a group of one: it meets the others through the signature, as they do each other.
+        groups = labels.select(F.col("label").alias("main"), F.lit(True).alias("linked")).distinct() if labels is not None else lead.select("main", F.lit(False).alias("linked")).distinct()
+        led = rows.join(lead.join(groups, "main", "left"), "sig").withColumn("linked", F.coalesce("linked", F.lit(False)))
+        outside = stored(led.where("label <> main or not linked").select("doc", "sig", "held", "main", "linked"), "outside")
         wanted = left.join(outside.select("doc").distinct(), "doc", "left_semi").withColumn("block", F.shiftright("doc", 16))
         chosen = stored(B.with_rows(blocks, wanted, choose, "doc long, sig long"), "chosen")
         holders = outside.select("doc", "sig").join(chosen.select("sig").distinct(), "sig", "left_semi").join(chosen.withColumn("chose", F.lit(True)), ["doc", "sig"], "left")
         holders = holders.select("doc", "sig", F.coalesce("chose", F.lit(False)).alias("chose"))
 
-        asked = outside.select("main").distinct()
+        asks = outside.where("linked").select("doc", "main").distinct()
+        asked = asks.select("main").distinct()
         group = labelled(classes.select("doc")).join(asked, F.col("label") == F.col("main"), "left_semi")
         chunks = group.groupBy(F.col("label").alias("main")).agg(F.ceil(F.count(F.lit(1)) / CHUNK).alias("chunks"))
         place = lambda chunk: F.xxhash64("main", chunk).alias("sig")
-        asking = outside.select("doc", "main").distinct().join(chunks, "main").select("doc", "main", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).alias("chunk"))
+        asking = asks.join(chunks, "main").select("doc", "main", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).alias("chunk"))
         there = group.withColumnRenamed("label", "main").join(chunks, "main").select("doc", place(F.pmod(F.xxhash64("doc"), "chunks")))
         meeting = asking.select("doc", place(F.col("chunk"))).union(there).withColumn("chose", F.lit(True))
 
