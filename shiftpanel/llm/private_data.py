@@ -36,24 +36,51 @@ GENEROUS = (
 ASSIGNED = r"(?i)(token|key|secret|password)\s?[=:]\s?[\"']?$"
 #: Characters of context before a proposal.
 CONTEXT = 12
+#: Spans handled together; see ``_running``.
+PART = 256
 
 
 def _digits(m: Column) -> Column:
     return F.length(F.regexp_replace(m, "[^0-9]", ""))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once even where ``use`` reads it for every item."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running(items: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """What ``step(last result, item)`` gives for every item in turn.
+
+    Arrays are copied whenever they grow, so results are gathered by part and the parts
+    put together at the end; the time is then about linear in the number of items.
+    """
+    last = lambda results: F.element_at(results, -1)
+    within = lambda part, before: F.aggregate(part, F.array(before), lambda done, item: F.concat(done, F.array(step(last(done), item))))
+    parts = F.aggregate(_parts(items), F.array(F.array(start)), lambda done, part: F.concat(done, F.array(within(part, last(last(done))))))
+    return F.flatten(F.transform(parts, lambda part: F.slice(part, 2, F.size(part))))
+
+
+def _parts(items: Column) -> Column:
+    """``items`` in arrays of up to PART."""
+
+    def split(all_items: Column) -> Column:
+        starts = F.when(F.size(all_items) > 0, F.sequence(F.lit(1), F.size(all_items), F.lit(PART))).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: F.slice(all_items, i, F.lit(PART)))
+
+    return _once(items, split)
+
+
 def _spans(gaps: Column, matches: Column, kind: str, rank: int) -> Column:
     """All matches as (start, rank, end, kind, match, before); positions count code points."""
     pairs = F.arrays_zip(F.slice(gaps, 1, F.size(matches)).alias("gap"), matches.alias("match"))
-    empty = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,match:string,before:string>>")
+    ends = _running(pairs, F.lit(0), lambda end, pair: end + F.length(pair["gap"]) + F.length(pair["match"]))
 
-    def step(done: Column, pair: Column) -> Column:
-        start = done["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["match"])
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), pair["match"].alias("match"), F.right(pair["gap"], F.lit(CONTEXT)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+    def span(pair: Column, end: Column) -> Column:
+        start = end - F.length(pair["match"])
+        return F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), pair["match"].alias("match"), F.right(pair["gap"], F.lit(CONTEXT)).alias("before"))
 
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("spans")), step, lambda done: done["spans"])
+    return F.zip_with(pairs, ends, span)
 
 
 def _features(s: Column) -> dict[str, Column]:
@@ -152,14 +179,33 @@ def _proposals(docs: DataFrame) -> DataFrame:
     return searched.select(*docs.columns, F.array_sort(F.concat(*strict)).alias("base_spans"), F.concat(*spans[len(STRICT) :]).alias("proposals"))
 
 
-def _meets(spans: Column, s: Column) -> Column:
-    return F.exists(spans, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
+def _reach(spans: Column) -> Column:
+    """For spans in order, how far each and those before it extend."""
+    return _running(spans, F.lit(0), lambda reach, s: F.greatest(reach, s["end"]))
+
+
+def _beside_base(use: Callable[[Callable[[Column], Column]], Column]) -> Column:
+    """``use(meets)``, where ``meets(span)`` tells whether a span overlaps one of base_spans."""
+
+    def with_known(known: Column) -> Column:
+        base, n = known["base"], F.size(known["base"])
+
+        def meets(s: Column) -> Column:  # the last that starts before its end is found by bisection
+            later = lambda at, half: F.when((at + half <= n) & (F.get(base, at + half - 1)["start"] < s["end"]), at + half).otherwise(at)
+            return F.coalesce(F.get(known["reach"], F.aggregate(known["halves"], F.lit(0), later) - 1) > s["start"], F.lit(False))
+
+        return use(meets)
+
+    base = F.col("base_spans")
+    halves = F.transform(F.sequence(F.ceil(F.log2(F.size(base) + 1)).cast("int"), F.lit(0)), lambda i: F.call_function("shiftleft", F.lit(1), i))
+    return _once(F.struct(base.alias("base"), _reach(base).alias("reach"), halves.alias("halves")), with_known)
 
 
 def learned(docs: DataFrame) -> Trees:
     """Trees fitted to the proposals of all ``docs``."""
     found = _proposals(docs.select("text")).where("size(proposals) > 0")
-    rows = found.select(F.explode(F.transform("proposals", lambda s: F.struct(s.alias("s"), (_meets(F.col("base_spans"), s) | s["before"].rlike(ASSIGNED)).alias("good")))).alias("p"))
+    judged = _beside_base(lambda meets: F.transform("proposals", lambda s: F.struct(s.alias("s"), (meets(s) | s["before"].rlike(ASSIGNED)).alias("good"))))
+    rows = found.select(F.explode(judged).alias("p"))
     features = _features(F.col("p.s"))
     cells = rows.select(*(F.floor(v).cast("int").alias(k) for k, v in features.items()), "p.good").groupBy(*features).agg(F.count(F.lit(1)).alias("n"), F.count_if("good").alias("k"))
     return boosted(sorted((tuple(r[:-2]), r.n, r.k) for r in cells.collect()), list(features))  # as many rows as feature values
@@ -173,18 +219,24 @@ def with_spans(docs: DataFrame, model: Trees) -> DataFrame:
     columns of those names are replaced.
     """
     found = _proposals(docs.drop("base_spans", "spans", "proposals"))
-    added = F.filter("proposals", lambda s: ~_meets(F.col("base_spans"), s) & _selected(s, model))
+    added = _beside_base(lambda meets: F.filter("proposals", lambda s: ~meets(s) & _selected(s, model)))
     return found.withColumn("spans", F.array_sort(F.concat("base_spans", added))).drop("proposals")
 
 
 def redacted(text: Column, spans: Column) -> Column:
-    """``text`` with every span replaced by its kind in angle brackets; null stays null."""
+    """``text`` with every span replaced by its kind in angle brackets; null stays null.
+
+    Of spans that overlap, the first gives its kind and all are taken out.
+    """
+    cut = lambda s, at: F.struct(at.alias("at"), s["start"].alias("start"), s["kind"].alias("kind"))
+
+    def piece(part: Column) -> Column:
+        first, last = F.get(part, F.lit(0))["at"], F.element_at(part, -1)["start"]
+        own = F.array(F.struct(first.alias("first"), text.substr(first + 1, last - first).alias("text")))  # so that no cut reads the whole text
+        return F.array_join(F.flatten(F.transform(own, lambda o: F.transform(part, lambda c: F.concat(o["text"].substr(c["at"] - o["first"] + 1, c["start"] - c["at"]), F.lit("<"), c["kind"], F.lit(">"))))), "")
 
-    def step(done: Column, s: Column) -> Column:
-        out = F.concat(done["out"], text.substr(done["at"] + 1, s["start"] - done["at"]), F.lit("<"), s["kind"], F.lit(">"))
-        inside = s["start"] < done["at"]
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.when(inside, done["out"]).otherwise(out).alias("out"))
+    def put_together(reach: Column) -> Column:
+        cuts = F.filter(F.zip_with(spans, F.slice(reach, 1, F.size(spans)), cut), lambda c: c["start"] >= c["at"])
+        return F.concat(F.array_join(F.transform(_parts(cuts), piece), ""), text.substr(F.element_at(reach, -1) + 1, F.length(text)))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rest = lambda done: F.concat(done["out"], text.substr(done["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+    return F.when(F.size(spans) > 0, _once(F.concat(F.array(F.lit(0)), _reach(spans)), put_together)).otherwise(text)

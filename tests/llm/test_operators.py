@@ -192,6 +192,51 @@ def test_secrets_of_any_length(spark):
     assert [r[0] for r in clean] == ['token="<secret>" and more'] * len(keys)
 
 
+def plain_finds(text):
+    """Strict finds of a text by plain loops."""
+    digits = lambda m: re.sub("[^0-9]", "", m)
+    luhn = lambda d: sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
+    kinds = (
+        ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: max(map(int, m.split("."))) <= 255),
+        ("card", r"[0-9]([\x20-]?[0-9])+", lambda m: 14 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 10 <= len(digits(m)) <= 15),
+    )
+    found = [(m.start(), i, m.end(), kind) for i, (kind, pattern, good) in enumerate(kinds) for m in re.finditer(pattern, text) if good(m[0])]
+    return sorted(found)
+
+
+def test_long_texts_full_of_numbers(spark):
+    """All kinds of finds against plain loops, with thousands of matches in one text."""
+    # Numbers and addresses made up for the test.
+    rng = random.Random(8)
+    makers = (
+        lambda: ".".join(str(rng.randrange(290)) for _ in range(rng.choice((4, 4, 5)))),
+        lambda: f"é{rng.randrange(99)}@mail{rng.randrange(9)}.example",
+        lambda: rng.choice(("4111 1111 1111 1111", "4111-1111-1111-1112", "5500000000000004")),
+        lambda: f"+{rng.randrange(99)} ({rng.randrange(999)}) {rng.randrange(10**6, 10**7)}",
+        lambda: str(rng.randrange(10**7, 10**9)),
+        lambda: rng.choice(("word", "+", "1.2", "token=", "a1b2c3d4e5f6a7b8c9")),
+    )
+    texts = [rng.choice((" ", ", ", "\n")).join(rng.choice(makers)() for _ in range(n)) for n in (3, 40, 255, 256, 257, 600, 40_000)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = private_data.with_spans(df, private_data.learned(df))
+    for r in found.withColumn("clean", private_data.redacted(F.col("text"), F.col("spans"))).collect():
+        assert [(s.start, s.rank, s.end, s.kind) for s in r.base_spans] == plain_finds(r.text)
+        ends, out = 0, []
+        for s in r.spans:
+            assert r.text[s.start : s.end] == s.match
+            if s.start >= ends:
+                out += [r.text[ends : s.start], f"<{s.kind}>"]
+            ends = max(ends, s.end)
+        assert r.clean == "".join(out) + r.text[ends:]
+        added = set(r.spans) - set(r.base_spans)
+        taken = np.zeros(len(r.text) + 1, bool)
+        for s in r.base_spans:
+            taken[s.start : s.end] = True
+        assert not any(taken[s.start : s.end].any() for s in added)
+
+
 def test_mix_meets_targets(docs, empty):
     rows = mixing.mixed(docs, share=1.0).collect()
     assert all(0 <= r.copies <= 2 for r in rows) and len(rows) == docs.count()
