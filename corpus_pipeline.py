@@ -25,17 +25,28 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest doc_id."""
-    groups = near_copies.near_copies(docs)
-    first = groups.where("doc_id is null or doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, docs.doc_id.eqNullSafe(first.doc_id), "left_semi")
-    return kept.dropDuplicates(["doc_id", "text"])
+    """One document of each group of near copies: the one with the smallest doc_id.
+
+    Documents without a doc_id are compared like all others, under a number from their text
+    that is larger than any real id; so they stay only where no near copy has an id.
+    """
+    key = "_".join(["key", *docs.columns])  # a name that no column has
+    numbered = docs.withColumn(key, F.coalesce(F.col("doc_id").cast("long"), F.expr("shiftrightunsigned(xxhash64(text), 2) + 4611686018427387904")))
+    groups = near_copies.near_copies(numbered.select(F.col(key).alias("doc_id"), "text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias(key)).distinct()
+    return numbered.join(first, key, "left_semi").dropDuplicates([key, "text"]).select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that contain no item of the folder's benchmark."""
-    leaks = decontamination.contained_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents that contain no item of the folder's benchmark.
+
+    What is found counts for a doc_id together with its text, so it also holds for documents
+    without an id, and not for other texts under the same one.
+    """
+    key = F.xxhash64("doc_id", "text")
+    leaks = decontamination.contained_items(docs.select(key.alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    found = leaks.select(F.col("doc_id").alias("leaking")).distinct()
+    return docs.join(found, F.xxhash64(docs["doc_id"], docs["text"]) == found["leaking"], "left_anti").select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
