@@ -203,9 +203,9 @@ def _beside_base(use: Callable[[Callable[[Column], Column]], Column]) -> Column:
 
 def learned(docs: DataFrame) -> Trees:
     """Trees fitted to the proposals of all ``docs``."""
-    found = _proposals(docs.select("text")).where("size(proposals) > 0")
+    found = _proposals(docs.select("text"))
     judged = _beside_base(lambda meets: F.transform("proposals", lambda s: F.struct(s.alias("s"), (meets(s) | s["before"].rlike(ASSIGNED)).alias("good"))))
-    rows = found.select(F.explode(judged).alias("p"))
+    rows = found.select(F.explode_outer(judged).alias("p")).where("p is not null")  # explode would add a filter that computes all spans again
     features = _features(F.col("p.s"))
     cells = rows.select(*(F.floor(v).cast("int").alias(k) for k, v in features.items()), "p.good").groupBy(*features).agg(F.count(F.lit(1)).alias("n"), F.count_if("good").alias("k"))
     return boosted(sorted((tuple(r[:-2]), r.n, r.k) for r in cells.collect()), list(features))  # as many rows as feature values
