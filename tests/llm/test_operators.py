@@ -277,7 +277,36 @@ def test_fingerprints_estimate_similarity(docs, empty):
 
 
 def test_licences_by_family(spark, empty):
-    rows = ["intro\nReleased under the MIT License.", "Licensed under the Apache License, Version 2.0.", "my driver license is new", None, "", "plain"]
+    """Notices as they stand in files, wrapped over lines, and sentences made up for the test that only sound alike."""
+    mpl = "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n * file, You can obtain one at http://mozilla.org/MPL/2.0/. */\nint x;"
+    gpl = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# GNU General Public License for more details.
+"""
+    rows = ["intro\nReleased under the MIT License.", "Licensed under the Apache License, Version 2.0.", "my driver license is new", None, "", "plain", mpl, gpl,
+            "my driving licence expired yesterday", "Licensed under the Farm Software License, Version 7.1.", "Some words. All rights reserved.\nAll rights reserved."]
     df = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
-    assert {r.doc_id: r.family for r in licences.notices_found(df).collect()} == {0: "mit", 1: "apache-2.0", 2: "unknown"}
+    got = {(r.doc_id, r.family): r.n_paragraphs for r in licences.notices_found(df).collect()}
+    assert got == {(0, "mit"): 1, (1, "apache-2.0"): 1, (6, "mpl-2.0"): 2, (7, "gpl-3.0"): 3, (9, "unknown"): 1, (10, "all-rights-reserved"): 2}
     assert licences.notices_found(empty).count() == 0
+
+
+def test_licence_threshold_parts_sentences_kept_apart():
+    families, grams, weights, threshold = licences.trained()
+    for notice, some in licences.APART.items():
+        for sentence in some:
+            own = [g in licences._grams(sentence) for g in grams]
+            odds = np.exp(np.array(own, float) @ weights[:-1] / np.sqrt(max(sum(own), 1)) + weights[-1])
+            assert (1 - odds[-1] / odds.sum() >= threshold) == notice, sentence
+
+
+def test_every_confirmed_licence_sentence_has_a_cue():
+    cues = set(licences.cues())
+    for _, _, own in licences.templates():
+        assert sum(not cues & set(g.split()) for g in own) < licences.CONFIRMED * len(own)
