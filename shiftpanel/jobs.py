@@ -10,6 +10,7 @@ cohorts) that shape a pivot or a grid.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +21,12 @@ from shiftpanel.operators import (
     effects,
     hazard,
     inference,
+    labour_models,
     landing,
     linkage,
     profiling,
     quality,
-    regression,
+    revisions,
     survey,
 )
 from shiftpanel.plans import landing_run
@@ -151,6 +153,14 @@ def mass_balance_check(spark: SparkSession, folder: str) -> DataFrame:
     return linkage.mass_balance(sites, linked, linkage.municipal_panel(linked))
 
 
+def redelivery_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Municipalities whose enrolment, coverage or adoption year a corrected enrolment file changed."""
+    i = Inputs(spark, folder)
+    facts, files = landing.stored_facts(i.enrolment)
+    directory = landing.clean_directory(i.site_directory, i.code_crosswalk, landing.enrolment_years(files))
+    return revisions.redelivery_changes(facts, files, directory)
+
+
 def enrolment_change_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Each municipality's change of enrolment, by sites that stayed, opened, closed or moved."""
     sites, directory = _sites_and_directory(Inputs(spark, folder))
@@ -337,6 +347,53 @@ def two_stage_effects(spark: SparkSession, folder: str) -> DataFrame:
     return inference.two_stage_effects(_shared_outcomes(spark, folder))
 
 
+def twfe_adoption_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Two-way fixed-effects estimate of adoption on each outcome of mothers (robustness comparison)."""
+    return labour_models.effect_on_each(_shared_outcomes(spark, folder))
+
+
+def sun_abraham_event_study(spark: SparkSession, folder: str) -> DataFrame:
+    """Interaction-weighted event study of each outcome of mothers, by cohort and relative year."""
+    return labour_models.event_study(_shared_outcomes(spark, folder))
+
+
+def spillover_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether coverage in the rest of the department moves mothers' work before their municipality adopts."""
+    i = Inputs(spark, folder)
+    panel = _shared_panel(i)
+    outcomes = survey.outcome_panel(i.survey_persons, i.survey_work, panel)
+    return labour_models.effect_on_each(materialize(labour_models.exposed_rows(outcomes, panel), "exposed"), F.col("exposicion"))
+
+
+def labour_effects_report(spark: SparkSession, folder: str, thresholds: Sequence[float] = (5.0, 10.0),
+                          target: str | None = None) -> DataFrame:
+    """The study's result table: effects on mothers' work by adoption threshold, outcome and estimator.
+
+    Under ``target`` (by default a new folder under the shared checkpoint folder) it writes, for
+    each threshold, the outcome panel, the effects by years since adoption and the test of prior
+    trends, and last the result table, which it returns. Enrolment and survey are read once.
+    """
+    target = (target or scratch_dir(spark, "labour_effects")).rstrip("/")
+    i = Inputs(spark, folder)
+    panel = _shared_panel(i)
+    measured = materialize(survey.outcome_panel(i.survey_persons, i.survey_work, panel), "outcomes")
+    found = []
+    for threshold in map(float, thresholds):
+        def stored(name: str, rows: DataFrame) -> DataFrame:
+            path = f"{target}/{name}/umbral={threshold}"
+            rows.write.mode("error").parquet(path)
+            return spark.read.parquet(path)
+
+        adoption = linkage.adoption_year(panel.drop("anio_adopcion", "gname"), threshold, "cod_mpio")
+        outcomes = stored("outcome_panel", measured.drop("anio_adopcion", "gname").join(
+            adoption.select("cod_mpio", "anio", "anio_adopcion", "gname"), ["cod_mpio", "anio"]))
+        stored("event_effects", inference.event_effects(outcomes))
+        stored("pre_trend_test", inference.pre_trend_test(outcomes))
+        found.append(labour_models.with_left_out_errors(outcomes).select(F.lit(threshold).alias("umbral"), "*"))
+    reduce(DataFrame.unionByName, found).write.mode("error").parquet(f"{target}/result")
+    return spark.read.parquet(f"{target}/result")
+
+
 def early_adoption_model(spark: SparkSession, folder: str) -> DataFrame:
     """Whether larger or richer municipalities, or those where more mothers work, adopted earlier."""
     i = Inputs(spark, folder)
@@ -365,18 +422,6 @@ def att_bootstrap_inference(spark: SparkSession, folder: str, outcome: str = eff
     return effects.bootstrap_att(_shared_panel(Inputs(spark, folder)), outcome, draws, seed)
 
 
-def twfe_adoption_effect(spark: SparkSession, folder: str,
-                         outcome: str = regression.DEFAULT_OUTCOME) -> DataFrame:
-    """Two-way fixed-effects estimate of adoption on a panel outcome (robustness comparison)."""
-    return regression.twfe_effect(_shared_panel(Inputs(spark, folder)), outcome)
-
-
-def sun_abraham_event_study(spark: SparkSession, folder: str,
-                            outcome: str = regression.DEFAULT_OUTCOME) -> DataFrame:
-    """Interaction-weighted event-study estimates by cohort and relative year."""
-    return regression.sun_abraham(_shared_panel(Inputs(spark, folder)), outcome)
-
-
 # Anomalies ----------------------------------------------------------------------
 
 def neighbour_ratio_municipal(spark: SparkSession, folder: str) -> DataFrame:

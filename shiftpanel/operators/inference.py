@@ -140,7 +140,7 @@ def pre_trend_test(outcomes: DataFrame) -> DataFrame:
 
 # Two-stage effects ------------------------------------------------------------------------
 
-def _linked_years(together: np.ndarray) -> np.ndarray:
+def linked_years(together: np.ndarray) -> np.ndarray:
     """A label for every year: the first year that it is linked with through municipalities observed in both."""
     reach = np.eye(len(together)) + together > 0
     for _ in reach:
@@ -178,7 +178,7 @@ def two_stage_effects(outcomes: DataFrame) -> DataFrame:
     for name, x in first.items():
         gram, right, linked = np.split(x, [n_years**2, n_years**2 + n_years])
         inverse = np.linalg.pinv(gram.reshape(n_years, -1), hermitian=True, rcond=1e-10)
-        solved[name] = inverse, inverse @ right, _linked_years(linked.reshape(n_years, -1))
+        solved[name] = inverse, inverse @ right, linked_years(linked.reshape(n_years, -1))
 
     events = np.arange(0, (years[-1] - years[0] if n_years else 0) + 1)
 

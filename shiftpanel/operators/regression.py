@@ -164,14 +164,16 @@ def adopted(cohort: str = COHORT, year: str = YEAR) -> Column:
     return ((F.col(cohort) > 0) & (F.col(year) >= F.col(cohort))).cast("double")
 
 
-def twfe_effect(panel: DataFrame, outcome: str = DEFAULT_OUTCOME) -> DataFrame:
-    """Two-way fixed-effects estimate of adoption on ``outcome``, with unit-clustered standard error.
+def twfe_effect(panel: DataFrame, outcome: str = DEFAULT_OUTCOME, treatment: Column | None = None) -> DataFrame:
+    """Two-way fixed-effects estimate of ``treatment`` on ``outcome``, with unit-clustered standard error.
+
+    The treatment is having adopted by the year of the row unless another column is given.
 
     Columns: outcome, estimate, std_error, t_stat, n_obs, n_units, n_years. The estimate is null
     where the panel does not determine it, as without units that adopt at another time or never.
     """
     years, _ = _years_and_cohorts(panel)
-    fit = fit_fixed_effects(panel, outcome, [("adopted", adopted())], years)
+    fit = fit_fixed_effects(panel, outcome, [("treatment", adopted() if treatment is None else treatment)], years)
     est, var = float(fit.coef[0]), float(fit.cov[0, 0])
     se = float(np.sqrt(var)) if np.isfinite(var) and var >= 0 else None
     est_out = est if np.isfinite(est) else None

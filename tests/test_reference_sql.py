@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from shiftpanel import jobs
-from shiftpanel.operators import anomalies, cohorts, effects, landing, linkage, profiling, quality
+from shiftpanel.operators import anomalies, cohorts, effects, landing, linkage, profiling, quality, revisions
 from tests.conftest import assert_same, data_dir, duck
 
 CASES = {
@@ -21,6 +21,7 @@ CASES = {
     "invalid_codes_report": (jobs.invalid_codes_report, linkage.INVALID_CODES_REPORT_SQL),
     "panel_codes_not_in_list": (jobs.panel_codes_not_in_list, linkage.PANEL_CODES_NOT_IN_LIST_SQL),
     "list_codes_not_in_panel": (jobs.list_codes_not_in_panel, linkage.LIST_CODES_NOT_IN_PANEL_SQL),
+    "redelivery_changes": (jobs.redelivery_changes, revisions.REDELIVERY_CHANGES_SQL),
     "department_panel": (jobs.department_panel, cohorts.DEPARTMENT_PANEL_SQL),
     "adoption_cohorts": (jobs.adoption_cohorts, cohorts.ADOPTION_COHORTS_SQL),
     "department_cohorts": (jobs.department_cohorts, cohorts.DEPARTMENT_COHORTS_SQL),
