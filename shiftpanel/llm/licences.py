@@ -4,7 +4,7 @@ Texts are cut into sentences of paragraphs: comment marks go, and wrapped lines
 logistic regression on word n-grams, trained on the usual notices of each family and on other
 sentences with the same words, tells the family. Its threshold comes from sentences kept apart
 from training. A family is reported if the sentence also contains most of one of the family's
-own notices; what else passes as a notice is unknown.
+own notices; what else passes as a notice and speaks of rights is unknown.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiftpanel.llm.storage import stored
+
 #: Usual notices by licence family, one sentence each; the last family is of sentences that name no licence.
 NOTICES = {
     "apache-2.0": [
@@ -110,6 +112,8 @@ APART = {
         "the program is subject to the approval of the board",
     ],
 }
+#: A text that names a licence or keeps its rights has one of these; others are not cut into sentences.
+SPEAKS_OF_RIGHTS = r"(?i)licen[sc]e|rights reserved|permission|redistribution|copyright"
 WORD = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
 #: What comments put before and after the text of a line.
 MARKS = r"(?m)^[ \t]*(?:<!--|/\*+|\*+/?|//+|#+|;+|--+|%+)[ \t]*|[ \t\r]*(?:\*+/|-->)?[ \t\r]*$"
@@ -155,20 +159,6 @@ def trained(steps: int = 1500, rate: float = 2.0) -> tuple[list[str], list[str],
     return families, grams, w, float((notice[True].min() + notice[False].max()) / 2)
 
 
-def cues() -> list[str]:
-    """Words of which every sentence that contains enough of a notice has at least one.
-
-    They are the longest words of each notice, so many that the n-grams without them are too small a share.
-    """
-    chosen: set[str] = set()
-    for _, grams, own in templates():
-        for word in sorted({w for g in grams for w in g.split()}, key=lambda w: (w not in chosen, -len(w), w)):
-            if all(sum(not chosen & set(g.split()) for g in some) < CONFIRMED * len(some) for some in (grams, own)):
-                break
-            chosen.add(word)
-    return sorted(chosen)
-
-
 def sentences(text: Column) -> Column:
     """The sentences of a text without comment marks; wrapped lines are joined."""
     return F.split(F.regexp_replace(text, MARKS, ""), ENDS)
@@ -177,8 +167,8 @@ def sentences(text: Column) -> Column:
 def notices_found(docs: DataFrame) -> DataFrame:
     """(doc_id, family, probability, n_paragraphs) of the licence families that documents name.
 
-    ``n_paragraphs`` counts the sentences that say so. One that is a notice but fits no family
-    counts as unknown. Documents without notices, null and empty texts give no row; documents
+    ``n_paragraphs`` counts the sentences that say so. One that passes as a notice and speaks of
+    rights but fits no family counts as unknown. Documents without notices, null and empty texts give no row; documents
     that repeat a doc_id are taken together; an empty table gives an empty result.
     """
     spark, (families, grams, weights, threshold) = docs.sparkSession, trained()
@@ -186,10 +176,9 @@ def notices_found(docs: DataFrame) -> DataFrame:
     table = F.broadcast(spark.createDataFrame(known, "gram string, weights array<double>"))
     named = families[:-1]
     compared = [(f, sorted(own), float(len(own))) for f, _, own in templates()]
-    cue = rf"(?i)\b(?:{'|'.join(map(re.escape, cues()))})\b"
     text = F.col("text").cast("string")
-    paragraphs = docs.where(text.rlike(cue)).select("doc_id", F.explode(F.filter(sentences(text), lambda p: p.rlike(cue))).alias("paragraph"))
-    counted = paragraphs.groupBy("doc_id", "paragraph").agg(F.count(F.lit(1)).alias("n"))
+    paragraphs = docs.where(text.rlike(SPEAKS_OF_RIGHTS)).select("doc_id", F.explode(sentences(text)).alias("paragraph"))
+    counted = stored(paragraphs.groupBy("doc_id", "paragraph").agg(F.count(F.lit(1)).alias("n")), "licence_sentences")
     distinct = counted.select("paragraph").distinct()
     found = distinct.select("paragraph", F.regexp_extract_all(F.lower("paragraph"), F.lit(WORD), F.lit(0)).alias("w"))
     pairs = F.zip_with(F.slice("w", 1, F.greatest(F.size("w") - 1, F.lit(0))), F.slice("w", 2, F.greatest(F.size("w") - 1, F.lit(0))), lambda a, b: F.concat_ws(" ", a, b))
@@ -202,6 +191,6 @@ def notices_found(docs: DataFrame) -> DataFrame:
     judged = scored.withColumn("notice", 1 - odds[-1] / total).where(F.col("notice") >= threshold).select("paragraph", "own", "notice", best.alias("best"))
     shares = {f: F.greatest(F.lit(0.0), *(F.size(F.array_intersect("own", F.array(*map(F.lit, g)))) / F.lit(n) for t, g, n in compared if t == f)) for f in named}
     share = F.coalesce(*(F.when(F.col("best.family") == f, s) for f, s in shares.items()))
-    family = F.when((F.col("best.probability") >= F.col("notice") / 2) & (share >= CONFIRMED), F.col("best.family")).otherwise("unknown")
-    result = counted.join(judged.select("paragraph", family.alias("family"), F.col("best.probability").alias("probability")), "paragraph")
+    family = F.when((F.col("best.probability") >= F.col("notice") / 2) & (share >= CONFIRMED), F.col("best.family")).when(F.col("paragraph").rlike(SPEAKS_OF_RIGHTS), "unknown")
+    result = counted.join(judged.select("paragraph", family.alias("family"), F.col("best.probability").alias("probability")).where("family IS NOT NULL"), "paragraph")
     return result.groupBy("doc_id", "family").agg(F.max("probability").alias("probability"), F.sum("n").alias("n_paragraphs"))

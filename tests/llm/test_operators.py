@@ -290,7 +290,7 @@ def test_licences_by_family(spark, empty):
 # GNU General Public License for more details.
 """
     rows = ["intro\nReleased under the MIT License.", "Licensed under the Apache License, Version 2.0.", "my driver license is new", None, "", "plain", mpl, gpl,
-            "my driving licence expired yesterday", "Licensed under the Farm Software License, Version 7.1.", "Some words. All rights reserved.\nAll rights reserved."]
+            "my driving licence expired yesterday", "Licensed under the Farm Software License, Version 7.1.", "Some words. All rights reserved.\nAll rights reserved.", "My license is new. And of the anes, or distributed of the ing."]
     df = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
     got = {(r.doc_id, r.family): r.n_paragraphs for r in licences.notices_found(df).collect()}
     assert got == {(0, "mit"): 1, (1, "apache-2.0"): 1, (6, "mpl-2.0"): 2, (7, "gpl-3.0"): 3, (9, "unknown"): 1, (10, "all-rights-reserved"): 2}
@@ -306,7 +306,5 @@ def test_licence_threshold_parts_sentences_kept_apart():
             assert (1 - odds[-1] / odds.sum() >= threshold) == notice, sentence
 
 
-def test_every_confirmed_licence_sentence_has_a_cue():
-    cues = set(licences.cues())
-    for _, _, own in licences.templates():
-        assert sum(not cues & set(g.split()) for g in own) < licences.CONFIRMED * len(own)
+def test_every_licence_notice_has_ngrams_of_its_own():
+    assert all(own for _, _, own in licences.templates())
