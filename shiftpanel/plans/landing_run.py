@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftpanel.operators import landing, quality
-from shiftpanel.session import materialize, read_if_there
+from shiftpanel.session import materialize, read_if_there, write_parts
 
 LEDGER_COLUMNS = ["file_name", "delivered_at", "filas", "layout_a", "layout_b", "anio"]
 LEDGER_SCHEMA = ("file_name string, delivered_at timestamp, filas bigint, layout_a boolean, layout_b boolean, "
@@ -48,9 +48,7 @@ def land_enrolment_table(spark: SparkSession, enrolment: DataFrame, target: str)
     changed = materialize(merged.filter("actual").join(fresh.select(*landing.DELIVERY_KEY), landing.DELIVERY_KEY,
                                                        "left_semi"), "changed")
     if not changed.isEmpty():
-        rows = landing.current_enrolment(enrolment, changed)
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("anio").parquet(f"{target}/enrolment"))
+        write_parts(landing.current_enrolment(enrolment, changed), "anio", f"{target}/enrolment")
     if not fresh.isEmpty():
         (merged.select(*LEDGER_COLUMNS, "actual").withColumn("version", F.lit(number + 1))
          .write.mode("append").partitionBy("version").parquet(f"{target}/ledger"))
@@ -76,8 +74,7 @@ def land_directory_table(spark: SparkSession, site_directory: DataFrame, crosswa
     quality.raise_if_any(quality.directory_rules(site_directory, years)
                          .unionByName(quality.crosswalk_rules(crosswalk, codes)))
     cleaned = landing.clean_directory(site_directory, crosswalk, years)
-    (cleaned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("anio").parquet(f"{target}/directory"))
+    write_parts(cleaned, "anio", f"{target}/directory")
     landed = read_if_there(spark, f"{target}/directory", "sede_codigo string, cod_caratula string, "
                            "cod_mpio string, anio int")
     return landed.select(*landing.DIRECTORY_COLUMNS)

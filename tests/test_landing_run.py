@@ -44,6 +44,33 @@ def test_later_delivery_replaces_its_year_only(spark):
     assert ledger.count() == 4
 
 
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+@pytest.fixture()
+def open_files(spark, monkeypatch):
+    """By written path: how many files a task may keep open instead of sorting its rows."""
+    seen, writer = {}, type(spark.range(1).write)
+    parquet = writer.parquet
+
+    def watched(self, path, *args, **more):
+        seen[path] = int(spark.conf.get(OPEN_FILES, None) or 0)
+        return parquet(self, path, *args, **more)
+
+    monkeypatch.setattr(writer, "parquet", watched)
+    return seen
+
+
+def test_years_are_written_side_by_side_without_sorting(spark, open_files, tmp_path):
+    before = spark.conf.get(OPEN_FILES, None)
+    rows = [{"file_name": f"{year}_a.csv", "sede_codigo": SITE, "sedealum_cantidad": float(n)}
+            for n in range(20) for year in (2015, 2014, 2016)]
+    landing_run.land_enrolment_table(spark, builders.enrolment(spark, rows).coalesce(1), str(tmp_path))
+    assert open_files[f"{tmp_path}/enrolment"] >= 3
+    assert spark.conf.get(OPEN_FILES, None) == before
+    assert landed(spark, tmp_path) == sorted((int(r["file_name"][:4]), r["file_name"], r["sedealum_cantidad"]) for r in rows)
+
+
 def test_directory_landing_stops_on_bad_rows(spark):
     target = os.path.join(tempfile.mkdtemp(prefix="landing-"), "out")
     good = builders.directory(spark, [{"file_name": "2014_d.csv", "sede_codigo": SITE, "codigointernomuni": "5001"}])
