@@ -7,6 +7,7 @@ import tempfile
 
 import pytest
 
+from shiftpanel import jobs
 from shiftpanel.operators import quality
 from shiftpanel.plans import landing_run
 from tests import builders
@@ -71,6 +72,14 @@ def test_years_are_written_side_by_side_without_sorting(spark, open_files, tmp_p
     assert landed(spark, tmp_path) == sorted((int(r["file_name"][:4]), r["file_name"], r["sedealum_cantidad"]) for r in rows)
 
 
+def test_ledger_job_lands_years_side_by_side(spark, open_files, tmp_path):
+    rows = [{"file_name": f"{year}_a.csv", "sede_codigo": SITE, "sedealum_cantidad": 1.0} for year in (2015, 2014)]
+    builders.enrolment(spark, rows).write.parquet(f"{tmp_path}/enrolment.parquet")
+    ledger = jobs.landing_ledger(spark, str(tmp_path), f"{tmp_path}/out")
+    assert sorted((r.anio, r.filas, r.actual) for r in ledger.collect()) == [(2014, 1, True), (2015, 1, True)]
+    assert open_files[f"{tmp_path}/out/enrolment"] >= 2
+
+
 def test_directory_landing_stops_on_bad_rows(spark):
     target = os.path.join(tempfile.mkdtemp(prefix="landing-"), "out")
     good = builders.directory(spark, [{"file_name": "2014_d.csv", "sede_codigo": SITE, "codigointernomuni": "5001"}])
