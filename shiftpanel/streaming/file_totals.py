@@ -1,7 +1,7 @@
 """Running per-year enrolment totals while delivered files stream in.
 
-The stream reads delivered files (Parquet, enrolment schema) in arrival
-order. Each micro-batch is reduced to facts per delivered file and site and
+The stream reads delivered files (Parquet, enrolment schema) as they arrive; a
+delivery may be many files. Each micro-batch is reduced to facts per delivered file and site and
 written under the state folder at a path named by the batch id: a replayed
 batch overwrites its own facts, so a restart never counts a file twice. The
 totals of the years touched by the batch are then recomputed from the facts of
@@ -67,17 +67,12 @@ def fold_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state: str,
 
 def start(spark: SparkSession, source: str, schema: StructType, state: str, sink: str,
           available_now: bool = True) -> StreamingQuery:
-    """Start the stream over ``source``; one delivered file per micro-batch, in arrival order.
+    """Start the stream over ``source``; a micro-batch takes all files that have arrived since the last.
 
     ``state`` holds the stream checkpoint and the site facts; both belong
     on the cluster's shared storage.
     """
-    stream = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", 1)
-        .option("latestFirst", "false")
-        .parquet(source)
-    )
+    stream = spark.readStream.schema(schema).parquet(source)
     writer = (
         stream.writeStream.foreachBatch(lambda df, bid: fold_batch(spark, df, bid, state, sink))
         .option("checkpointLocation", f"{state}/checkpoint")

@@ -87,3 +87,16 @@ def test_stream_folds_a_repeated_batch_once(spark, tmp_path):
             file_totals.fold_batch(spark, batch, n, state, sink)
     got = sorted(map(tuple, file_totals.latest_totals(spark, sink).collect()))
     assert got == [(2014, "2014_b.csv", 1, 1, 7.0, 7.0), (2015, "2015_a.csv", 1, 1, 4.0, 4.0)]
+
+
+def test_stream_takes_a_delivery_of_many_files_at_once_and_resumes(spark, tmp_path):
+    source, state, sink = (str(tmp_path / name) for name in ("source", "state", "sink"))
+    first = builders.enrolment(spark, rows_of(2014, {A: 1.0, B: 2.0}) + rows_of(2015, {A: 4.0}))
+    late = builders.enrolment(spark, rows_of(2014, {A: 7.0, B: 1.0}, "b", delivered_at=LATE))
+    expected = [(2014, "2014_a.csv", 2, 2, 3.0, 3.0), (2015, "2015_a.csv", 1, 1, 4.0, 4.0)]
+    for batch, delivery in enumerate((first, late)):
+        delivery.repartition(3, "sedealum_cantidad").write.option("maxRecordsPerFile", 1).mode("append").parquet(source)
+        got = file_totals.stream_current_file_totals(spark, source, delivery.schema, state, sink)
+        assert sorted(map(tuple, got.collect())) == expected
+        assert sorted(f.name for f in (tmp_path / "sink" / "totals").iterdir()) == [f"batch={n}" for n in range(batch + 1)]
+        expected[0] = (2014, "2014_b.csv", 2, 2, 8.0, 8.0)
