@@ -21,7 +21,7 @@ import csv
 import io
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -50,7 +50,6 @@ DIRECTORY_TYPES = {
     "depto": "string",
     "muni": "string",
 }
-ROWS_SCHEMA = "file_name string, delivered_at timestamp, cells map<string,string>"
 
 
 def normalise_name(name: str) -> str:
@@ -99,21 +98,25 @@ def file_rows(file_name: str, content: bytes) -> Iterator[list]:
     yield from ([_as_text(v) for v in row] for row in rows if row)
 
 
-def _decoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for name, delivered, content in batch.itertuples(index=False, name=None):
-            rows = file_rows(name, content)
-            header = normalise_names([c or "" for c in next(rows, [])])
-            cells = [dict(zip(header, row + [None] * (len(header) - len(row)))) for row in rows]
-            if cells:
-                yield pd.DataFrame({"file_name": name, "delivered_at": delivered, "cells": cells})
+def _cells(file_name: str, content: bytes) -> list[dict]:
+    """The rows of one file by normalised column name."""
+    rows = file_rows(file_name, content)
+    header = normalise_names([c or "" for c in next(rows, [])])
+    return [dict(zip(header, row + [None] * (len(header) - len(row)))) for row in rows]
 
 
-def _headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        headers = [normalise_names([c or "" for c in next(file_rows(name, content), [])])
-                   for name, content in batch.itertuples(index=False, name=None)]
-        yield pd.DataFrame({"file_name": batch["file_name"], "names": headers})
+def _header(file_name: str, content: bytes) -> list[str]:
+    """The normalised column names of one file."""
+    return normalise_names([c or "" for c in next(file_rows(file_name, content), [])])
+
+
+def _of_file(function: Callable, schema: str) -> Column:
+    """``function`` of each file's name and content.
+
+    Whole files are large values, and an Arrow batch holds thousands of them; without Arrow, a
+    task gets a few at a time.
+    """
+    return F.udf(function, schema, useArrow=False)("file_name", "content")
 
 
 def _is(kind: str) -> Column:
@@ -136,13 +139,14 @@ def _missing(names: Column) -> Column:
 
 def missing_columns(files: DataFrame) -> DataFrame:
     """One row per file and required column that it lacks: (file_name, columna, anio)."""
-    headers = files.select("file_name", "content").mapInPandas(_headers, "file_name string, names array<string>")
+    headers = files.select("file_name", _of_file(_header, "array<string>").alias("names"))
     return headers.select("file_name", F.explode(_missing(F.col("names"))).alias("columna"),
                           file_year("file_name").alias("anio"))
 
 
 def _typed(files: DataFrame, kind: str, types: dict[str, str]) -> DataFrame:
-    rows = files.filter(_is(kind)).select("file_name", "delivered_at", "content").mapInPandas(_decoded, ROWS_SCHEMA)
+    cells = F.explode(_of_file(_cells, "array<map<string,string>>")).alias("cells")
+    rows = files.filter(_is(kind)).select("file_name", "delivered_at", cells)
     complete = rows.filter(F.size(_missing(F.map_keys("cells"))) == 0)
 
     def cell(name: str, to: str) -> Column:

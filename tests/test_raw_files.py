@@ -52,3 +52,11 @@ def test_numeric_codes_of_binaries_become_digits(spark):
     got = raw_files.land_directory_files(files(spark, {"2019_caratula.dta": out.getvalue()})).collect()
     assert [(r.sede_codigo, r.codigointernomuni, r.muni) for r in got] == [
         ("105001000000", "5001", "Bogotá"), (None, None, " ")]
+
+
+def test_files_reach_python_a_few_at_a_time(spark, capsys):
+    table = files(spark, {"2014_matricula.csv": b"periodo_anio\n2014\n"})
+    for read in (raw_files.missing_columns, raw_files.land_enrolment_files, raw_files.land_directory_files):
+        read(table).explain()
+        plan = capsys.readouterr().out
+        assert plan.count("BatchEvalPython") == 1 and "InPandas" not in plan and "Arrow" not in plan
