@@ -91,6 +91,23 @@ def test_families_meet_through_one_pair_behind_a_passage(spark):
     assert {r.component_id for r in got} == {0}
 
 
+def test_texts_behind_a_passage_meet_for_its_first_texts_not_for_each_signature(spark, monkeypatch):
+    """100 texts hold one passage of 200 words and 60 words of their own: none is similar to another."""
+    stored, met = near_copies.stored, []
+
+    def watched(rows, purpose):
+        table = stored(rows, purpose)
+        if purpose == "outside":
+            met.append(table.count())
+        return table
+
+    monkeypatch.setattr(near_copies, "stored", watched)
+    texts = [" ".join([f"p{i}" for i in range(200)] + [f"own{n}_{j}" for j in range(60)]) for n in range(100)]
+    got = near_copies.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {n: n for n in range(100)}
+    assert 0 < sum(met) <= 10 * len(texts)
+
+
 def test_short_sets_at_the_threshold_share_a_signature():
     """A set and three quarters of it, for sizes at which the larger one often adds a partition."""
     rng = np.random.default_rng(1)
