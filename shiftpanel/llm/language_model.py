@@ -55,14 +55,36 @@ def expected_tables(customers: np.ndarray, discount: float, strength: float) ->
     return np.clip((grown - strength) / discount, np.minimum(customers, 1), customers)
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """The values' first bytes, then their second ones: equal bytes stand together and compress well."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+def _packed(*columns: np.ndarray) -> bytes:
+    """The columns' length, then all of them compressed: a column's first bytes stand together, then its second ones."""
+    planes = [np.ascontiguousarray(x.view(np.uint8).reshape(len(x), -1).T).tobytes() for x in columns]
+    return len(columns[0]).to_bytes(8, "little") + pa.compress(b"".join(planes), codec="zstd", asbytes=True)
 
 
-def _from_planes(data: memoryview, dtype: type) -> np.ndarray:
-    width = np.dtype(dtype).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(dtype).ravel()
+def _unpacked(data: pa.Buffer, *kinds: type) -> list[np.ndarray]:
+    """The packed columns, which are of these kinds."""
+    n, widths = int.from_bytes(data[:8], "little"), [np.dtype(kind).itemsize for kind in kinds]
+    planes = np.frombuffer(pa.decompress(data[8:], n * sum(widths), "zstd"), np.uint8).reshape(-1, n)
+    return [np.ascontiguousarray(x.T).view(kind).ravel() for x, kind in zip(np.split(planes, np.cumsum(widths)[:-1]), kinds)]
+
+
+def _steps(keys: np.ndarray, parts: np.uint64) -> np.ndarray:
+    """Ascending keys of one group as the first one and the steps from each to the next.
+
+    All keys of a group leave the same remainder by ``parts``, so steps are counted in parts; they have far fewer bits than keys.
+    """
+    return np.concatenate([keys[:1], np.diff(keys) // parts])
+
+
+def _from_steps(steps: np.ndarray, parts: np.uint64) -> np.ndarray:
+    return np.cumsum(np.concatenate([steps[:1], steps[1:] * parts]))
+
+
+def _asked(questions: list[pa.Buffer], parts: np.uint64, *kinds: type) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """The keys that all blocks ask a group about, the other columns of their questions, and where each block's begin and end."""
+    found = [_unpacked(x, np.uint64, *kinds) for x in questions]
+    keys = np.concatenate([_from_steps(x[0], parts) for x in found])
+    return keys, [np.concatenate(x) for x in list(zip(*found))[1:]], np.cumsum([0, *(len(x[0]) for x in found)])
 
 
 def tables(customers: np.ndarray, weight: np.ndarray, discount: float, sweeps: int, seed: int) -> np.ndarray:
@@ -142,15 +164,13 @@ def scored(docs: DataFrame, held_out: str, seating: Seating = Seating()) -> Data
         t = _tokens(rows)
         count = np.bincount(t.word, t.train, len(t.distinct)).astype(np.uint32)
         for part, keys, counts in B.split_by((t.distinct % count_parts).astype(np.int64), t.distinct, count):
-            yield part, _planes(keys) + _planes(counts)
+            yield part, _packed(_steps(keys, count_parts), counts)
 
     def add_counts(asked: list) -> list[bytes]:
-        sizes = [x.size // 12 for x in asked]
-        keys, counts = (np.concatenate([_from_planes(memoryview(x)[a * n : b * n], kind) for x, n in zip(asked, sizes)]) for a, b, kind in ((0, 8, np.uint64), (8, 12, np.uint32)))
+        keys, (counts,), cuts = _asked(asked, count_parts, np.uint32)
         _, at = np.unique(keys, return_inverse=True)
         total = np.bincount(at, counts)
-        cuts = np.cumsum([0, *sizes])
-        return [_planes(total[at[a:b]].astype(np.float32)) for a, b in zip(cuts, cuts[1:])] + [np.array([total.sum(), (total > 0).sum()]).tobytes()]
+        return [_packed(total[at[a:b]].astype(np.float32)) for a, b in zip(cuts, cuts[1:])] + [np.array([total.sum(), (total > 0).sum()]).tobytes()]
 
     count_answers = stored(B.answered(B.asked(blocks, ask_counts), add_counts), "counts")
     if count_answers.isEmpty():
@@ -159,28 +179,25 @@ def scored(docs: DataFrame, held_out: str, seating: Seating = Seating()) -> Data
     train_tokens, vocabulary = np.sum([np.frombuffer(r.found, float) for r in totals], 0)
     pair_parts, word_parts = (np.uint64(int(train_tokens) * TOKEN_BYTES // n + 1) for n in (PAIR_BYTES, WORD_BYTES))
 
-    def counted(t: _Tokens, answers: dict[int, memoryview]) -> np.ndarray:
+    def counted(t: _Tokens, answers: dict[int, pa.Buffer]) -> np.ndarray:
         """How often the block's distinct words occur in all training texts."""
         count = np.zeros(len(t.distinct))
         for part, at in B.split_by((t.distinct % count_parts).astype(np.int64), np.arange(len(t.distinct))):
-            count[at] = _from_planes(answers[part], np.float32)
+            (count[at],) = _unpacked(answers[part], np.float32)
         return count
 
     def ask_pairs(rows: pa.RecordBatch, right: pa.Table) -> pa.Table:
         t = _tokens(rows)
-        words_counted = counted(t, dict(zip(right.column("part").to_pylist(), (memoryview(x.as_buffer()) for x in right.column("found")))))
+        words_counted = counted(t, dict(zip(right.column("part").to_pylist(), (x.as_buffer() for x in right.column("found")))))
         count = np.bincount(t.pair, t.train, len(t.pairs)).astype(np.uint32)
         filled = expected_tables(words_counted, d, strength)
         weight = (strength + d * filled[t.context[t.sample]]) * ((words_counted + 1) / (train_tokens + vocabulary + 1))[t.word[t.sample]]
         level = np.clip(np.round(8 * np.log2(weight)) + 192, 0, 255).astype(np.uint8)
-        made = [(part, _planes(keys) + _planes(counts) + levels.tobytes()) for part, keys, counts, levels in B.split_by((t.pairs % pair_parts).astype(np.int64), t.pairs, count, level)]
+        made = [(part, _packed(_steps(keys, pair_parts), counts, levels)) for part, keys, counts, levels in B.split_by((t.pairs % pair_parts).astype(np.int64), t.pairs, count, level)]
         return pa.table({"part": [p for p, _ in made], "block": [right.column("block")[0].as_py()] * len(made), "keys": pa.array([k for _, k in made], pa.binary())})
 
     def seat_pairs(asked: list) -> list[bytes]:
-        sizes = [x.size // 13 for x in asked]
-        keys = np.concatenate([_from_planes(memoryview(x)[: 8 * n], np.uint64) for x, n in zip(asked, sizes)])
-        counts = np.concatenate([_from_planes(memoryview(x)[8 * n : 12 * n], np.uint32) for x, n in zip(asked, sizes)])
-        levels = np.concatenate([np.frombuffer(x, np.uint8, offset=12 * n) for x, n in zip(asked, sizes)])
+        keys, (counts, levels), cuts = _asked(asked, pair_parts, np.uint32, np.uint8)
         order = np.argsort(keys, kind="stable")
         heads = np.flatnonzero(np.concatenate([[True], np.diff(keys[order]) != 0]))
         customers = np.add.reduceat(counts[order].astype(np.int64), heads)
@@ -188,42 +205,39 @@ def scored(docs: DataFrame, held_out: str, seating: Seating = Seating()) -> Data
         seated = tables(customers, weight, d, seating.sweeps, _seed(keys[order[heads]], customers))
         dish = np.empty(len(keys), np.int64)
         dish[order] = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, len(keys))))
-        joined = (customers - d * seated).astype(np.float32)[dish]
-        own = np.zeros(len(keys), np.float32)
-        own[order[heads]] = seated
-        cuts = np.cumsum([0, *sizes])
-        return [_planes(joined[a:b]) + _planes(own[a:b]) for a, b in zip(cuts, cuts[1:])]
+        opened = np.rint(seated * seating.sweeps).astype(np.int64)  # in all sweeps: whole numbers compress better than means
+        own = np.zeros(len(keys), np.uint8)
+        own[order[heads]] = 1
+        return [_packed(customers[dish[a:b]], opened[dish[a:b]], own[a:b]) for a, b in zip(cuts, cuts[1:])]
 
-    def of_pairs(t: _Tokens, answers: dict[int, memoryview]) -> tuple[np.ndarray, np.ndarray]:
+    def of_pairs(t: _Tokens, answers: dict[int, pa.Buffer]) -> tuple[np.ndarray, np.ndarray]:
         """For the block's pairs, the customers beyond the discount; and the tables of those it counts for the corpus."""
         joined, own = np.zeros(len(t.pairs), np.float32), np.zeros(len(t.pairs), np.float32)
         for part, at in B.split_by((t.pairs % pair_parts).astype(np.int64), np.arange(len(t.pairs))):
-            joined[at], own[at] = (_from_planes(answers[part][x : x + 4 * len(at)], np.float32) for x in (0, 4 * len(at)))
+            customers, opened, counted_here = _unpacked(answers[part], np.int64, np.int64, np.uint8)
+            seated = opened / seating.sweeps
+            joined[at], own[at] = customers - d * seated, seated * counted_here
         return joined, own
 
     def ask_words(rows: pa.RecordBatch, right: pa.Table) -> pa.Table:
         t = _tokens(rows)
-        _, own = of_pairs(t, dict(zip(right.column("part").to_pylist(), (memoryview(x.as_buffer()) for x in right.column("found")))))
+        _, own = of_pairs(t, dict(zip(right.column("part").to_pylist(), (x.as_buffer() for x in right.column("found")))))
         n = len(t.distinct)
         sums = [np.bincount(t.context[t.sample], own, n), np.bincount(t.word[t.sample], own, n)]
-        made = [(part, _planes(k) + b"".join(_planes(x.astype(np.float32)) for x in values)) for part, k, *values in B.split_by((t.distinct % word_parts).astype(np.int64), t.distinct, *sums)]
+        made = [(part, _packed(_steps(k, word_parts), *(x.astype(np.float32) for x in values))) for part, k, *values in B.split_by((t.distinct % word_parts).astype(np.int64), t.distinct, *sums)]
         return pa.table({"part": [p for p, _ in made], "block": [right.column("block")[0].as_py()] * len(made), "keys": pa.array([k for _, k in made], pa.binary())})
 
     def seat_words(asked: list) -> list[bytes]:
-        sizes = [x.size // 16 for x in asked]
-        keys = np.concatenate([_from_planes(memoryview(x)[: 8 * n], np.uint64) for x, n in zip(asked, sizes)])
+        keys, sums, cuts = _asked(asked, word_parts, np.float32, np.float32)
         distinct, at = np.unique(keys, return_inverse=True)
-        opened, customers = (
-            np.bincount(at, np.concatenate([_from_planes(memoryview(x)[(8 + 4 * i) * n : (12 + 4 * i) * n], np.float32) for x, n in zip(asked, sizes)])) for i in range(2)
-        )
+        opened, customers = (np.bincount(at, x) for x in sums)
         weight = np.full(len(distinct), (seating.parent_strength + seating.parent_discount * vocabulary) / (vocabulary + 1))
         whole = np.ceil(customers).astype(np.int64)
         seated = tables(whole, weight, seating.parent_discount, seating.sweeps, _seed(distinct, whole))
         seated = np.minimum(seated, customers)
         totals = np.array([customers.sum(), seated.sum()])
-        cuts = np.cumsum([0, *sizes])
         values = [x.astype(np.float32)[at] for x in (opened, customers - seating.parent_discount * seated)]
-        return [b"".join(_planes(x[a:b]) for x in values) for a, b in zip(cuts, cuts[1:])] + [totals.tobytes()]
+        return [_packed(*(x[a:b] for x in values)) for a, b in zip(cuts, cuts[1:])] + [totals.tobytes()]
 
     own_counts = count_answers.where("block >= 0")
     pair_answers = stored(B.answered(B.with_rows(blocks, own_counts, ask_pairs, "part long, block long, keys binary"), seat_pairs), "pairs")
@@ -235,13 +249,12 @@ def scored(docs: DataFrame, held_out: str, seating: Seating = Seating()) -> Data
         t = _tokens(rows)
         answers: tuple[dict, dict, dict] = ({}, {}, {})
         for kind, part, found in zip(right.column("kind").to_pylist(), right.column("part").to_pylist(), right.column("found")):
-            answers[kind][part] = memoryview(found.as_buffer())
+            answers[kind][part] = found.as_buffer()
         joined, _ = of_pairs(t, answers[0])
         count = counted(t, answers[2])
         opened, parent = np.zeros((2, len(t.distinct)))
         for part, at in B.split_by((t.distinct % word_parts).astype(np.int64), np.arange(len(t.distinct))):
-            n = 4 * len(at)
-            opened[at], parent[at] = (_from_planes(answers[1][part][i * n : (i + 1) * n], np.float32) for i in range(2))
+            opened[at], parent[at] = _unpacked(answers[1][part], np.float32, np.float32)
         fresh = (seating.parent_strength + seating.parent_discount * seated) / (vocabulary + 1)
         shared = (parent + fresh) / (seating.parent_strength + customers)
         u = t.context

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import collections
 import math
+import os
+import pathlib
 import random
 import re
+import time
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shiftpanel.llm import decontamination, fingerprints, language_model, licences, mixing, near_copies, private_data, quality, repeats
+from shiftpanel.llm import decontamination, fingerprints, language_model, licences, mixing, near_copies, private_data, quality, repeats, storage
 
 SCHEMA = "doc_id long, text string, source string, block string, label string"
 
@@ -162,6 +165,31 @@ def test_scores_depend_on_training_texts_alone(spark):
         assert (one[i].base_score, one[i].n_tokens, one[i].train_tokens) == (pytest.approx(plain), len(tokens), train.total())
 
 
+def bytes_under(folders, pattern):
+    return sum(f.stat().st_size for folder in folders for f in pathlib.Path(folder).rglob(pattern))
+
+
+def test_stored_tables_keep_no_shuffle_files(spark):
+    folders = spark.sparkContext.parallelize([0], 1).map(lambda _: os.environ["SPARK_LOCAL_DIRS"]).first().split(",")
+    before = bytes_under(folders, "shuffle_*.data")
+    df = storage.stored(spark.range(200_000).repartition(5, "id"), "numbers")
+    for _ in range(50):  # Spark removes the files in the background
+        if (left := bytes_under(folders, "shuffle_*.data")) <= before:
+            break
+        time.sleep(0.1)
+    assert left <= before and df.count() == 200_000
+
+
+def test_answers_about_word_pairs_take_little_room(spark):
+    rng = random.Random(8)
+    texts = [" ".join(f"word{int(rng.paretovariate(0.7)) % 50_000}" for _ in range(400)) for _ in range(1500)]
+    folder = [storage.shared_folder(spark).removeprefix("file:")]
+    before = bytes_under(folder, "pairs-*/*.parquet")
+    df = language_model.scored(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3), "doc_id % 7 = 2")
+    assert df.count() == len(texts)
+    assert 0 < bytes_under(folder, "pairs-*/*.parquet") - before < 0.2 * 400 * len(texts)
+
+
 def test_leaks_are_those_of_exact_containment(spark, docs, empty):
     rng = random.Random(9)
     items = [" ".join(prose(rng, n)) for n in (6, 12, 45, 3)] + [None, ""]
